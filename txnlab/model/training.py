@@ -1,0 +1,144 @@
+"""Training a fraud model, for a fixed number of boosting rounds or until it stops improving."""
+
+from __future__ import annotations
+
+import logging
+import math
+from collections.abc import Mapping, Sequence
+from dataclasses import dataclass
+
+from pyspark.ml.classification import GBTClassifier
+from pyspark.sql import DataFrame
+
+from txnlab.model.encoder import VECTOR, FeatureEncoder
+from txnlab.model.fraud_model import FraudModel
+from txnlab.model.settings import BoostingSettings
+from txnlab.operators.metrics import auc
+from txnlab.operators.tables import stack
+from txnlab.runtime import shared_folder
+from txnlab.schema import CATEGORICAL, KEY, LABEL
+
+logger = logging.getLogger(__name__)
+
+# The AUC curve is computed, and logged, this many boosting rounds at a time.
+EVALUATION_BLOCK = 200
+_HORIZON_GROWTH = 4
+
+Curve = Sequence[float | None]
+
+
+def train(
+    rows: DataFrame,
+    features: Sequence[str],
+    settings: BoostingSettings,
+    categorical: Sequence[str] = CATEGORICAL,
+) -> FraudModel:
+    """Fit encodings and ``max_rounds`` trees on ``rows`` and on nothing else."""
+    encoder = FeatureEncoder.fit(rows, features, categorical, settings)
+    return _boost(encoder, rows, settings, settings.max_rounds)
+
+
+def _boost(
+    encoder: FeatureEncoder, rows: DataFrame, settings: BoostingSettings, n_rounds: int
+) -> FraudModel:
+    # MLlib cuts the lineage of its running predictions with checkpoints in the shared folder.
+    shared_folder(rows.sparkSession)
+    learner = GBTClassifier(
+        featuresCol=VECTOR,
+        labelCol=LABEL,
+        maxIter=n_rounds,
+        stepSize=settings.learning_rate,
+        maxDepth=settings.tree_depth,
+        maxBins=settings.max_bins,
+        minInstancesPerNode=settings.min_leaf_rows,
+        featureSubsetStrategy=str(float(settings.feature_share)),
+        subsamplingRate=settings.row_share,
+        seed=settings.seed,
+    )
+    return FraudModel(encoder, learner.fit(encoder.transform(rows, [LABEL])))
+
+
+@dataclass(frozen=True)
+class Stop:
+    """Where patience ends an AUC curve. ``exhausted`` is false if the curve ran out first."""
+
+    best_round: int
+    last_round: int
+    exhausted: bool
+
+
+def apply_patience(curve: Curve, patience: int) -> Stop:
+    """Follow ``curve`` until ``patience`` rounds have passed since the best one.
+
+    The best round is the earliest with the highest value, or the first if none has a value.
+    """
+    best_round, best = 1, -math.inf
+    for round_no, value in enumerate(curve, start=1):
+        if value is not None and value > best:
+            best_round, best = round_no, value
+        if round_no - best_round >= patience:
+            return Stop(best_round, round_no, exhausted=True)
+    return Stop(best_round, len(curve), exhausted=False)
+
+
+def horizons(settings: BoostingSettings) -> list[int]:
+    """The growing numbers of trees to try, ending with ``max_rounds``.
+
+    MLlib can neither stop on AUC nor add trees to a fitted model. Trying a quarter of the trees
+    first saves most of the work when patience runs out early, and adds at most a third otherwise.
+    """
+    lengths = [settings.max_rounds]
+    while lengths[0] // _HORIZON_GROWTH >= 2 * settings.patience:
+        lengths.insert(0, lengths[0] // _HORIZON_GROWTH)
+    return lengths
+
+
+@dataclass(frozen=True)
+class StoppedTraining:
+    """A model cut back to its best round, and the AUC ``curves`` up to where training stopped."""
+
+    model: FraudModel
+    curves: Mapping[str, Curve]
+
+
+def train_with_early_stopping(
+    rows: DataFrame,
+    validation: DataFrame,
+    features: Sequence[str],
+    settings: BoostingSettings,
+    categorical: Sequence[str] = CATEGORICAL,
+    watch_training: bool = False,
+) -> StoppedTraining:
+    """Train on ``rows`` and keep the round with the best exact AUC on ``validation``.
+
+    The curves are named ``valid`` and, with ``watch_training``, ``train``. Because the validation
+    rows choose the round, their AUC is slightly optimistic.
+    """
+    encoder = FeatureEncoder.fit(rows, features, categorical, settings)
+    watched = {"valid": validation, "train": rows} if watch_training else {"valid": validation}
+    for n_rounds in horizons(settings):
+        model = _boost(encoder, rows, settings, n_rounds)
+        curves, stop = _follow_curves(model, watched, settings.patience)
+        if stop.exhausted:
+            break
+    followed = {name: curve[: stop.last_round] for name, curve in curves.items()}
+    return StoppedTraining(model.cut_back(stop.best_round), followed)
+
+
+def _follow_curves(
+    model: FraudModel, watched: Mapping[str, DataFrame], patience: int
+) -> tuple[dict[str, Curve], Stop]:
+    rows = stack(watched, "subset")
+    curves = {name: [] for name in watched}
+    for first in range(1, model.n_rounds + 1, EVALUATION_BLOCK):
+        block = range(first, min(first + EVALUATION_BLOCK, model.n_rounds + 1))
+        scores = model.staged_scores(rows, block, by=["subset", KEY, LABEL])
+        areas = auc(scores, "score", LABEL, ["subset", "round_no"]).collect()
+        by_round = {(area.subset, area.round_no): area.auc for area in areas}
+        for name, curve in curves.items():
+            curve.extend(by_round.get((name, round_no)) for round_no in block)
+            logger.info("%s AUC after %d trees: %s", name, len(curve), curve[-1])
+        stop = apply_patience(curves["valid"], patience)
+        if stop.exhausted:
+            break
+    return curves, stop
