@@ -1,15 +1,14 @@
 """The same aggregation for each of many columns, in one query.
 
-Columns are cut into groups of one type. Each group is unpivoted inside the tasks that read it
-and aggregated there, so only partial results are shuffled, values keep their type, and the number
-of jobs does not depend on the number of rows or statistics.
+The columns of each type are unpivoted inside the tasks that read them and aggregated there. Values
+keep their type, every column is read once, only partial results are shuffled, and the number of
+jobs does not depend on the number of columns.
 """
 
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator, Sequence
-from dataclasses import dataclass
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -18,8 +17,8 @@ from pyspark.sql.types import DataType, FractionalType, IntegralType
 from txnlab.functions.sql_text import array_literal, is_finite_sql, quoted
 from txnlab.operators.tables import require_columns, union_all
 
-# Spark reads and compiles a plan in one piece only up to 100 fields.
-MAX_GROUP_WIDTH = 96
+# Stands for the column at hand in the aggregates of ``column_stats``.
+VALUE = "<value>"
 
 # A counted value sits in the one column that fits its type; null leaves all three empty.
 VALUE_COLUMN_BY_TYPE = {"bigint": "long_value", "double": "double_value", "string": "text_value"}
@@ -27,6 +26,9 @@ VALUE_COLUMNS = tuple(VALUE_COLUMN_BY_TYPE.values())
 IS_NULL_VALUE = "(long_value IS NULL AND double_value IS NULL AND text_value IS NULL)"
 IS_USABLE_VALUE = f"(NOT {IS_NULL_VALUE} AND coalesce({is_finite_sql('double_value')}, true))"
 
+# With 128 groups or more in a task, Spark sorts all input rows before it updates a sketch.
+_MAX_GROUPS = 60
+
 
 def num_value() -> Column:
     """The value of a row of ``value_counts`` as a double, or null if it is text."""
@@ -40,65 +42,64 @@ def cell_type(data_type: DataType) -> str:
     return "double" if isinstance(data_type, FractionalType) else "string"
 
 
-@dataclass(frozen=True)
-class _ColumnGroup:
-    sql_type: str
-    names: Sequence[str]
-
-    def aggregate(
-        self, df: DataFrame, by: Sequence[str], aggregates: Sequence[str], keep: Sequence[str]
-    ) -> DataFrame:
-        values = ", ".join(f"{self.sql_type}({quoted(name)})" for name in self.names)
-        kept = [quoted(name) for name in keep]
-        cells = df.selectExpr(*kept, f"posexplode(array({values})) AS (_position, value)")
-        totals = cells.groupBy("_position", *map(quoted, by)).agg(*map(F.expr, aggregates))
-        name = f"{array_literal(self.names, 'string')}[_position] AS column_name"
-        return totals.selectExpr(name, "* EXCEPT (_position)")
-
-
-def _column_groups(df: DataFrame, columns: Sequence[str]) -> Iterator[_ColumnGroup]:
+def _by_type(df: DataFrame, columns: Sequence[str]) -> dict[str, list[str]]:
     if not columns:
         raise ValueError("At least one column is needed")
     require_columns(df, columns)
     types = {field.name: cell_type(field.dataType) for field in df.schema}
-    for sql_type in VALUE_COLUMN_BY_TYPE:
-        names = [name for name in dict.fromkeys(columns) if types[name] == sql_type]
-        groups = math.ceil(len(names) / MAX_GROUP_WIDTH)
-        for group in range(groups):
-            start, end = group * len(names) // groups, (group + 1) * len(names) // groups
-            yield _ColumnGroup(sql_type, names[start:end])
-
-
-def column_names(df: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """A table with one ``column_name`` per entry of ``columns``."""
-    return df.sparkSession.sql(f"SELECT explode({array_literal(columns, 'string')}) AS column_name")
+    groups: dict[str, list[str]] = {}
+    for name in dict.fromkeys(columns):
+        groups.setdefault(types[name], []).append(name)
+    return groups
 
 
-def for_every_column(stats: DataFrame, columns: Sequence[str], zero: Sequence[str]) -> DataFrame:
-    """Give ``stats`` a row for each of ``columns``, with the counts in ``zero`` 0 where it had none.
-
-    ``stats`` has at most one row per column, which bounds the broadcast.
-    """
-    listed = column_names(stats, columns).join(F.broadcast(stats), "column_name", "left")
-    return listed.fillna(0, subset=list(zero))
+def _unpivot(
+    df: DataFrame, sql_type: str, lanes: Sequence[Sequence[str]], keep: Sequence[str]
+) -> DataFrame:
+    """One row per input row and ``_position``, with that column of lane i as ``_value<i>``."""
+    kept = [quoted(name) for name in keep]
+    entries = [", ".join(f"{sql_type}({quoted(name)})" for name in names) for names in lanes]
+    arrays = [f"array({values}) AS _lane{lane}" for lane, values in enumerate(entries)]
+    # The arrays are never empty. The outer form only stops the optimizer from building each one a
+    # second time to check that.
+    cells = df.selectExpr(*kept, *arrays).selectExpr(
+        "*", "posexplode_outer(_lane0) AS (_position, _value0)"
+    )
+    others = [f"get(_lane{lane}, _position) AS _value{lane}" for lane in range(1, len(lanes))]
+    return cells.selectExpr(*kept, "_position", "_value0", *others)
 
 
 def column_stats(
     df: DataFrame,
     columns: Sequence[str],
-    aggregates: Sequence[str],
+    aggregates: Mapping[str, str],
     by: Sequence[str] = (),
     using: Sequence[str] = (),
 ) -> DataFrame:
-    """Apply SQL ``aggregates`` to each column, which they see under the name ``value``.
+    """Apply named SQL ``aggregates`` to each column, for which they write ``VALUE``.
 
     They may also read the columns in ``using``. The result has ``column_name``, the ``by``
     columns and the aggregates, and no rows if ``df`` has none.
     """
-    return union_all(
-        group.aggregate(df, by, aggregates, keep=[*by, *using])
-        for group in _column_groups(df, columns)
-    )
+    groups = [quoted(name) for name in by]
+    parts = []
+    for sql_type, names in _by_type(df, columns).items():
+        n_lanes = math.ceil(len(names) / _MAX_GROUPS)
+        lanes = [names[lane::n_lanes] for lane in range(n_lanes)]
+        fields = ", ".join(f"{sql} AS {quoted(name)}" for name, sql in aggregates.items())
+        results = ", ".join(
+            f"struct(get({array_literal(lane_names, 'string')}, _position) AS column_name, "
+            f"{fields.replace(VALUE, f'_value{lane}')})"
+            for lane, lane_names in enumerate(lanes)
+        )
+        stats = (
+            _unpivot(df, sql_type, lanes, [*by, *using])
+            .groupBy("_position", *groups)
+            .agg(F.expr(f"array({results}) AS _results"))
+            .selectExpr("inline(_results)", *groups)
+        )
+        parts.append(stats.where("column_name IS NOT NULL"))
+    return union_all(parts).select("column_name", *groups, *map(quoted, aggregates))
 
 
 def value_counts(
@@ -109,16 +110,33 @@ def value_counts(
     With a 0/1 column ``flag`` there is also ``n_flagged``, the rows where it is 1. Null is a
     value, NaN is another, -0.0 counts as 0.0 and text compares exactly.
     """
-    aggregates, keep = ["count(*) AS n"], list(by)
+    groups = [quoted(name) for name in by]
+    counts, keep = {"n": "count(*)"}, list(by)
     if flag:
-        aggregates.append(f"count_if({quoted(flag)} = 1) AS n_flagged")
+        counts["n_flagged"] = f"count_if({quoted(flag)} = 1)"
         keep.append(flag)
     parts = []
-    for group in _column_groups(df, columns):
+    for sql_type, names in _by_type(df, columns).items():
         values = [
-            f"{sql_type}({'value' if sql_type == group.sql_type else 'NULL'}) AS {name}"
-            for sql_type, name in VALUE_COLUMN_BY_TYPE.items()
+            f"{kind}({'_value0' if kind == sql_type else 'NULL'}) AS {name}"
+            for kind, name in VALUE_COLUMN_BY_TYPE.items()
         ]
-        counts = group.aggregate(df, [*by, "value"], aggregates, keep)
-        parts.append(counts.selectExpr("* EXCEPT (value)", *values))
+        column_name = f"{array_literal(names, 'string')}[_position] AS column_name"
+        parts.append(
+            _unpivot(df, sql_type, [names], keep)
+            .groupBy("_position", *groups, "_value0")
+            .agg(*(F.expr(f"{sql} AS {name}") for name, sql in counts.items()))
+            .selectExpr(column_name, *groups, *values, *counts)
+        )
     return union_all(parts)
+
+
+def for_every_column(stats: DataFrame, columns: Sequence[str], zero: Sequence[str]) -> DataFrame:
+    """Give ``stats`` a row for each of ``columns``; where it had none, ``zero`` names the zeros.
+
+    ``stats`` has at most one row per column, which bounds the broadcast.
+    """
+    names = stats.sparkSession.range(1, numPartitions=1).selectExpr(
+        f"explode({array_literal(dict.fromkeys(columns), 'string')}) AS column_name"
+    )
+    return names.join(F.broadcast(stats), "column_name", "left").fillna(0, subset=list(zero))

@@ -14,7 +14,13 @@ from pyspark.sql import functions as F
 
 from txnlab.functions.numeric import ratio
 from txnlab.functions.sql_text import is_finite_sql, is_infinite_sql
-from txnlab.operators.cells import IS_NULL_VALUE, column_stats, for_every_column, value_counts
+from txnlab.operators.cells import (
+    IS_NULL_VALUE,
+    VALUE,
+    column_stats,
+    for_every_column,
+    value_counts,
+)
 from txnlab.operators.tables import float_columns, stack
 from txnlab.runtime import materialize
 
@@ -52,8 +58,8 @@ def profile(df: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:
 
 def null_counts(df: DataFrame) -> DataFrame:
     """``n_rows``, ``n_null`` and ``null_share`` of each column. No values are shuffled."""
-    stats = column_stats(df, df.columns, ["count(*) AS n_rows", "count_if(value IS NULL) AS n_null"])
-    listed = for_every_column(stats, df.columns, zero=["n_rows", "n_null"])
+    counts = {"n_rows": "count(*)", "n_null": f"count_if({VALUE} IS NULL)"}
+    listed = for_every_column(column_stats(df, df.columns, counts), df.columns, zero=list(counts))
     return listed.withColumn("null_share", ratio("n_null", "n_rows"))
 
 
@@ -62,10 +68,10 @@ def find_constant(df: DataFrame) -> DataFrame:
 
     Comparing the extremes settles this without counting or shuffling distinct values.
     """
-    aggregates = [
-        "count(value) AS n_present",
-        "count(value) = count(*) AND min(value) = max(value) AS one_value",
-    ]
+    aggregates = {
+        "n_present": f"count({VALUE})",
+        "one_value": f"count({VALUE}) = count(*) AND min({VALUE}) = max({VALUE})",
+    }
     stats = for_every_column(column_stats(df, df.columns, aggregates), df.columns, ["n_present"])
     constant = stats.where("n_present = 0 OR one_value")
     return constant.selectExpr("column_name", "n_present = 0 AS all_null")
@@ -95,14 +101,13 @@ def infinity_report(df: DataFrame) -> DataFrame:
     column once they are cleared.
     """
     counts = {
-        "n_replaced": is_infinite_sql("value"),
-        "n_null": f"value IS NULL OR {is_infinite_sql('value')}",
-        "n_nan": "isnan(value)",
-        "n_finite": is_finite_sql("value"),
+        "n_replaced": f"count_if({is_infinite_sql(VALUE)})",
+        "n_null": f"count_if({VALUE} IS NULL OR {is_infinite_sql(VALUE)})",
+        "n_nan": f"count_if(isnan({VALUE}))",
+        "n_finite": f"count_if({is_finite_sql(VALUE)})",
     }
     columns = float_columns(df)
-    stats = column_stats(df, columns, [f"count_if({sql}) AS {n}" for n, sql in counts.items()])
-    return for_every_column(stats, columns, zero=list(counts))
+    return for_every_column(column_stats(df, columns, counts), columns, zero=list(counts))
 
 
 @dataclass(frozen=True)

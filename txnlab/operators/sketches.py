@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from txnlab.functions.sql_text import is_finite_sql
-from txnlab.operators.cells import column_stats, for_every_column
+from txnlab.operators.cells import VALUE, column_stats, for_every_column
 from txnlab.operators.profile import MAX_SHARE
 from txnlab.operators.summary import QUARTILES
 
@@ -23,8 +23,8 @@ _HLL_PRECISION = 14
 _FREQUENT_ITEMS_ERROR = 3.5
 
 # Spark's hash already takes -0.0 for 0.0 and all NaNs for one; the flag sets null apart.
-_VALUE_HASH = "xxhash64(value, value IS NULL)"
-_FINITE_VALUE = f"if({is_finite_sql('value')}, double(value), NULL)"
+_VALUE_HASH = f"xxhash64({VALUE}, {VALUE} IS NULL)"
+_FINITE_VALUE = f"if({is_finite_sql(VALUE)}, double({VALUE}), NULL)"
 
 
 def _tracked_items(error: float) -> int:
@@ -34,7 +34,10 @@ def _tracked_items(error: float) -> int:
 def estimate_cardinality(df: DataFrame) -> DataFrame:
     """The exact ``n_null`` and an estimate of ``n_distinct``, null included, for each column."""
     sketch = f"hll_sketch_agg({_VALUE_HASH}, {_HLL_PRECISION})"
-    aggregates = ["count_if(value IS NULL) AS n_null", f"hll_sketch_estimate({sketch}) AS n_distinct"]
+    aggregates = {
+        "n_null": f"count_if({VALUE} IS NULL)",
+        "n_distinct": f"hll_sketch_estimate({sketch})",
+    }
     stats = column_stats(df, df.columns, aggregates)
     return for_every_column(stats, df.columns, zero=["n_null", "n_distinct"])
 
@@ -52,7 +55,7 @@ def quantile_grid(
     """
     wanted = ", ".join(f"{level!r}D" for level in levels)
     sketch = f"percentile_approx({_FINITE_VALUE}, array({wanted}), {math.ceil(1 / rank_error)})"
-    return column_stats(df, columns, [f"count({_FINITE_VALUE}) AS n", f"{sketch} AS quantiles"], by)
+    return column_stats(df, columns, {"n": f"count({_FINITE_VALUE})", "quantiles": sketch}, by)
 
 
 def estimate_quartiles(df: DataFrame, columns: Sequence[str], rank_error: float = 0.0005) -> DataFrame:
@@ -73,9 +76,9 @@ def estimate_frequent_values(
     if not 0 < 2 * error < min_share:
         raise ValueError("The error must be positive and below half of the minimum share")
     candidates = math.ceil(1 / (min_share - 2 * error))
-    sketch = f"approx_top_k(value, {candidates}, {max(candidates, _tracked_items(error))})"
-    entries = f"CAST({sketch} AS array<struct<category: string, n: bigint>>) AS entries"
-    stats = column_stats(df, columns, ["count(*) AS n_rows", entries])
+    sketch = f"approx_top_k({VALUE}, {candidates}, {max(candidates, _tracked_items(error))})"
+    entries = f"CAST({sketch} AS array<struct<category: string, n: bigint>>)"
+    stats = column_stats(df, columns, {"n_rows": "count(*)", "entries": entries})
     heavy = stats.selectExpr("column_name", "n_rows", "inline(entries)").where(
         F.col("category").isNotNull() & (F.col("n") >= (min_share - error) * F.col("n_rows"))
     )
@@ -88,7 +91,7 @@ def estimate_dominated(df: DataFrame, max_share: float = MAX_SHARE, error: float
     Shares are off by at most ``error``, so only columns that close to the limit can be misjudged.
     """
     top_count = f"get(approx_top_k({_VALUE_HASH}, 1, {_tracked_items(error)}), 0).count"
-    stats = column_stats(df, df.columns, [f"{top_count} / count(*) AS share"])
+    stats = column_stats(df, df.columns, {"share": f"{top_count} / count(*)"})
     dominated = F.col("share") > max_share
     return for_every_column(stats, df.columns, zero=["share"]).select(
         "column_name",

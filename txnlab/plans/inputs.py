@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from txnlab.operators.joins import enrich
 from txnlab.operators.tables import normalize_names, stack
-from txnlab.runtime import map_concurrently
+from txnlab.runtime import map_concurrently, spread
 from txnlab.schema import INPUT_TABLES, KEY, SPLITS
 from txnlab.sources.csv_files import read_payment_csv
 from txnlab.sources.csv_lines import FEEDS
@@ -38,6 +38,11 @@ class Payments:
         names = [name for name in INPUT_TABLES if name.partition("_")[0] in splits]
         return cls.of(read_tables(spark, data_dir, names), splits)
 
+    def spread(self) -> Payments:
+        """The same tables, laid out for work on all their columns; see ``runtime.spread``."""
+        transactions = {split: spread(table, KEY) for split, table in self.transactions.items()}
+        return Payments(transactions, self.identity)
+
     @cached_property
     def joined(self) -> dict[str, DataFrame]:
         """Each split's transactions with their readings: one row per reading, or one without."""
@@ -69,10 +74,17 @@ def read_by_split(spark: SparkSession, data_dir: str, kind: str) -> dict[str, Da
 
 
 def read_joined(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
-    """The wide table of each split."""
+    """The wide table of each split, for jobs that use a few of its columns."""
     return Payments.read(spark, data_dir).joined
 
 
+def read_wide(
+    spark: SparkSession, data_dir: str, splits: Sequence[str] = SPLITS
+) -> dict[str, DataFrame]:
+    """The wide table of each split, for jobs that use many of its columns."""
+    return Payments.read(spark, data_dir, splits).spread().joined
+
+
 def read_joined_train(spark: SparkSession, data_dir: str) -> DataFrame:
     """The wide table of the labelled split."""
     return Payments.read(spark, data_dir, ["train"]).joined["train"]

@@ -19,6 +19,8 @@ Item = TypeVar("Item")
 Result = TypeVar("Result")
 
 _CHECKPOINT_SETUP = threading.Lock()
+_MIN_TASK_BYTES = 640 * 1024
+_FULL_TASK_BYTES = 128 * 1024 * 1024
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -55,6 +57,19 @@ def estimated_bytes(df: DataFrame) -> int:
     return int(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
 
 
+def spread(table: DataFrame, key: str) -> DataFrame:
+    """Deal a table stored in too few files out to all cores, ahead of costly work per row.
+
+    One Parquet row group is read by one task. A table large enough to fill the cores by itself is
+    returned as it is, so this adds no shuffle at scale.
+    """
+    cores, size = table.sparkSession.sparkContext.defaultParallelism, estimated_bytes(table)
+    tasks = min(cores, size // _MIN_TASK_BYTES)
+    if size >= cores * _FULL_TASK_BYTES or len(table.inputFiles()) >= tasks:
+        return table
+    return table.repartition(tasks, key)
+
+
 def literal_table(
     spark: SparkSession, rows: Iterable[Sequence], schema: StructType | str
 ) -> DataFrame:
