@@ -7,7 +7,7 @@ import math
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
-from pyspark.ml.classification import GBTClassifier
+from pyspark.ml.classification import GBTClassificationModel, GBTClassifier
 from pyspark.sql import DataFrame
 
 from txnlab.model.encoder import VECTOR, FeatureEncoder
@@ -15,34 +15,38 @@ from txnlab.model.fraud_model import FraudModel
 from txnlab.model.settings import BoostingSettings
 from txnlab.operators.metrics import auc
 from txnlab.operators.tables import stack
-from txnlab.runtime import shared_folder
-from txnlab.schema import CATEGORICAL, KEY, LABEL
+from txnlab.runtime import materialize
+from txnlab.schema import KEY, LABEL
 
 logger = logging.getLogger(__name__)
 
 # The AUC curve is computed, and logged, this many boosting rounds at a time.
 EVALUATION_BLOCK = 200
 _HORIZON_GROWTH = 4
+_MIN_TASK_CELLS = 4_000_000
 
 Curve = Sequence[float | None]
 
 
-def train(
-    rows: DataFrame,
-    features: Sequence[str],
-    settings: BoostingSettings,
-    categorical: Sequence[str] = CATEGORICAL,
-) -> FraudModel:
-    """Fit encodings and ``max_rounds`` trees on ``rows`` and on nothing else."""
-    encoder = FeatureEncoder.fit(rows, features, categorical, settings)
-    return _boost(encoder, rows, settings, settings.max_rounds)
-
-
-def _boost(
-    encoder: FeatureEncoder, rows: DataFrame, settings: BoostingSettings, n_rounds: int
-) -> FraudModel:
-    # MLlib cuts the lineage of its running predictions with checkpoints in the shared folder.
-    shared_folder(rows.sparkSession)
+def train(rows: DataFrame, encoder: FeatureEncoder, settings: BoostingSettings) -> FraudModel:
+    """Fit ``max_rounds`` trees on ``rows``."""
+    return FraudModel(encoder, _boost(_training_set(rows, encoder), settings, settings.max_rounds))
+
+
+def _training_set(rows: DataFrame, encoder: FeatureEncoder) -> DataFrame:
+    """Labels and feature vectors, laid out for one short Spark job per tree level.
+
+    Behind a checkpoint, those jobs need not carry the wide encoding plan, and a lost executor's
+    share is read again rather than recomputed. Tasks too small to be worth starting are merged.
+    """
+    cells = rows.count() * len(encoder.features)
+    if not cells:
+        raise ValueError("There are no rows to train on")
+    vectors = materialize(encoder.transform(rows, [LABEL]))
+    return vectors.coalesce(math.ceil(cells / _MIN_TASK_CELLS))
+
+
+def _boost(vectors: DataFrame, settings: BoostingSettings, n_rounds: int) -> GBTClassificationModel:
     learner = GBTClassifier(
         featuresCol=VECTOR,
         labelCol=LABEL,
@@ -55,7 +59,7 @@ def _boost(
         subsamplingRate=settings.row_share,
         seed=settings.seed,
     )
-    return FraudModel(encoder, learner.fit(encoder.transform(rows, [LABEL])))
+    return learner.fit(vectors)
 
 
 @dataclass(frozen=True)
@@ -104,9 +108,8 @@ class StoppedTraining:
 def train_with_early_stopping(
     rows: DataFrame,
     validation: DataFrame,
-    features: Sequence[str],
+    encoder: FeatureEncoder,
     settings: BoostingSettings,
-    categorical: Sequence[str] = CATEGORICAL,
     watch_training: bool = False,
 ) -> StoppedTraining:
     """Train on ``rows`` and keep the round with the best exact AUC on ``validation``.
@@ -114,10 +117,10 @@ def train_with_early_stopping(
     The curves are named ``valid`` and, with ``watch_training``, ``train``. Because the validation
     rows choose the round, their AUC is slightly optimistic.
     """
-    encoder = FeatureEncoder.fit(rows, features, categorical, settings)
+    vectors = _training_set(rows, encoder)
     watched = {"valid": validation, "train": rows} if watch_training else {"valid": validation}
     for n_rounds in horizons(settings):
-        model = _boost(encoder, rows, settings, n_rounds)
+        model = FraudModel(encoder, _boost(vectors, settings, n_rounds))
         curves, stop = _follow_curves(model, watched, settings.patience)
         if stop.exhausted:
             break

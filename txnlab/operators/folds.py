@@ -83,10 +83,11 @@ def expanding_splits(df: DataFrame, time: str, key: str, n_splits: int = N_FOLDS
     )
 
 
-def fold_split(df: DataFrame, fold: int, past_only: bool = False) -> tuple[DataFrame, DataFrame]:
-    """The training and the validation rows of one fold.
+def trains_fold(fold: int, past_only: bool = False) -> Column:
+    """True for the rows of all other folds or, with ``past_only``, of the earlier ones."""
+    return F.col(FOLD) < fold if past_only else F.col(FOLD) != fold
 
-    Training rows are those of all other folds or, with ``past_only``, of the earlier ones.
-    """
-    trains = F.col(FOLD) < fold if past_only else F.col(FOLD) != fold
-    return df.where(trains), df.where(F.col(FOLD) == fold)
+
+def fold_split(df: DataFrame, fold: int, past_only: bool = False) -> tuple[DataFrame, DataFrame]:
+    """The training and the validation rows of one fold."""
+    return df.where(trains_fold(fold, past_only)), df.where(F.col(FOLD) == fold)

@@ -11,6 +11,7 @@ from pyspark.sql.types import StructType
 from txnlab.functions.numeric import SECONDS_PER_DAY, period_number
 from txnlab.operators.cells import VALUE_COLUMNS, value_counts
 from txnlab.operators.profile import profile_of_counts
+from txnlab.plans.inputs import read_train
 from txnlab.plans.profiling import PROFILE_COLUMNS
 from txnlab.schema import TIME
 from txnlab.sources.commits import CommitLog
@@ -52,3 +53,13 @@ def batches_by_period(payments: DataFrame, days: int = 30) -> Iterator[tuple[int
     length = days * SECONDS_PER_DAY
     for (period,) in sorted(periods):
         yield period, payments.where(F.col(TIME).between(period * length, (period + 1) * length - 1))
+
+
+def update_column_profile(
+    spark: SparkSession, data_dir: str, out_dir: str, batch_no: int
+) -> DataFrame:
+    """Merge one delivered batch of labelled payments into the profile stored in ``out_dir``."""
+    batch = read_train(spark, data_dir)
+    stored = StoredProfile(spark, f"{out_dir}/profile", batch.columns)
+    stored.merge(batch_no, batch)
+    return stored.read()
