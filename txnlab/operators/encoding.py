@@ -66,11 +66,19 @@ class Codebook:
         """Put codes in place of the categories. A value without a code becomes null."""
         require_columns(df, self.columns)
         types = {field.name: cell_type(field.dataType) for field in df.schema}
-        encoded = rewrite_columns(df, {name: self._lookup(name, types[name]) for name in self._inline})
-        for name in self.columns:
-            if name not in self._inline:
-                encoded = self._join(encoded, name, types[name])
-        return encoded
+        lookups = {name: self._lookup(name, types[name]) for name in self._inline}
+        encoded = rewrite_columns(df, lookups)
+        large = [name for name in self.columns if name not in lookups]
+        if not large:
+            return encoded
+        # As one struct, a wide row passes through a join as a block of bytes, not field by field.
+        others = ", ".join(quoted(name) for name in df.columns if name not in large)
+        packed = encoded.selectExpr(f"struct({others}) AS _row", *map(quoted, large))
+        for name in large:
+            packed = self._join(packed, name, types[name])
+        return packed.selectExpr(
+            *(quoted(name) if name in large else f"_row.{quoted(name)}" for name in df.columns)
+        )
 
     def _lookup(self, name: str, sql_type: str) -> str:
         pairs = [(entry[VALUE_COLUMN_BY_TYPE[sql_type]], entry.code) for entry in self._entries[name]]
