@@ -25,6 +25,12 @@ def test_a_value_beside_null_is_not_constant(table):
     assert_rows(find_constant(df), expected)
 
 
+def test_one_late_row_is_enough_to_vary(spark):
+    df = spark.range(50_000).selectExpr("if(id < 49999, 1, 2) AS late", "nullif(id < 49999, false) AS gap", "1 AS flat")
+    assert_rows(find_constant(df), [("flat", False)])
+    assert_rows(find_constant(spark.range(2)), [])
+
+
 @pytest.mark.parametrize(("nulls", "flagged"), [(9, 0), (10, 1)])
 def test_exactly_nine_rows_in_ten_is_not_enough(table, nulls, flagged):
     df = table("x int", [None] * nulls + [1])

@@ -6,6 +6,7 @@ exactly. NaN and empty text are never counted as missing.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
@@ -26,6 +27,7 @@ from txnlab.runtime import materialize
 
 # A column is uninformative when strictly more than this share of its rows look alike.
 MAX_SHARE = 0.9
+_GLIMPSE_ROWS = 500
 
 _PROFILE = {
     "n_rows": "sum(n)",
@@ -66,15 +68,18 @@ def null_counts(df: DataFrame) -> DataFrame:
 def find_constant(df: DataFrame) -> DataFrame:
     """The columns with at most one distinct value, and whether they are ``all_null``.
 
-    Comparing the extremes settles this without counting or shuffling distinct values.
+    Any two different values clear a column, and nearly all columns show two within a few rows.
+    Only the others are then read and profiled over the whole table, so the answer is exact.
     """
-    aggregates = {
-        "n_present": f"count({VALUE})",
-        "one_value": f"count({VALUE}) = count(*) AND min({VALUE}) = max({VALUE})",
-    }
-    stats = for_every_column(column_stats(df, df.columns, aggregates), df.columns, ["n_present"])
-    constant = stats.where("n_present = 0 OR one_value")
-    return constant.selectExpr("column_name", "n_present = 0 AS all_null")
+    glimpse = df.limit(_GLIMPSE_ROWS).toArrow()
+    suspects = [name for name in df.columns if not _surely_varies(glimpse[name].to_pylist())]
+    constant = profile(df, suspects or df.columns[:1]).where("n_distinct <= 1")
+    return constant.selectExpr("column_name", "n_null = n_rows AS all_null")
+
+
+def _surely_varies(values: Sequence) -> bool:
+    """Python holds each NaN to be different from the next, so they prove nothing here."""
+    return len({value for value in values if not (isinstance(value, float) and math.isnan(value))}) > 1
 
 
 def find_sparse(df: DataFrame, max_share: float = MAX_SHARE) -> DataFrame:

@@ -21,6 +21,8 @@ from txnlab.operators.summary import QUARTILES
 _HLL_PRECISION = 14
 # A frequent-items sketch that tracks m items miscounts by at most this many n / m.
 _FREQUENT_ITEMS_ERROR = 3.5
+# For a KLL sketch of size k, a rank error of this many n / k is seven standard errors.
+_KLL_ERROR = 8
 
 # Spark's hash already takes -0.0 for 0.0 and all NaNs for one; the flag sets null apart.
 _VALUE_HASH = f"xxhash64({VALUE}, {VALUE} IS NULL)"
@@ -54,11 +56,13 @@ def quantile_grid(
     Each quantile occurs in the column, at most ``rank_error * n`` positions from its place.
     """
     wanted = ", ".join(f"{level!r}D" for level in levels)
-    sketch = f"percentile_approx({_FINITE_VALUE}, array({wanted}), {math.ceil(1 / rank_error)})"
-    return column_stats(df, columns, {"n": f"count({_FINITE_VALUE})", "quantiles": sketch}, by)
+    sketch = f"kll_sketch_agg_double({_FINITE_VALUE}, {math.ceil(_KLL_ERROR / rank_error)})"
+    n = f"count({_FINITE_VALUE})"
+    quantiles = f"if({n} > 0, kll_sketch_get_quantile_double({sketch}, array({wanted})), NULL)"
+    return column_stats(df, columns, {"n": n, "quantiles": quantiles}, by)
 
 
-def estimate_quartiles(df: DataFrame, columns: Sequence[str], rank_error: float = 0.0005) -> DataFrame:
+def estimate_quartiles(df: DataFrame, columns: Sequence[str], rank_error: float = 0.001) -> DataFrame:
     """``n``, ``q25``, ``q50`` and ``q75`` of each column's finite values; see ``quantile_grid``."""
     grid = quantile_grid(df, columns, list(QUARTILES.values()), rank_error)
     quartiles = [f"quantiles[{index}] AS {name}" for index, name in enumerate(QUARTILES)]

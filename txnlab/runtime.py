@@ -12,6 +12,7 @@ from typing import TypeVar
 import pyarrow as pa
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -58,16 +59,17 @@ def estimated_bytes(df: DataFrame) -> int:
 
 
 def spread(table: DataFrame, key: str) -> DataFrame:
-    """Deal a table stored in too few files out to all cores, ahead of costly work per row.
+    """Deal a table stored in too few pieces out to all cores, ahead of costly work per row.
 
-    One Parquet row group is read by one task. A table large enough to fill the cores by itself is
+    One Parquet row group is read by one task. A table whose scan fills the cores by itself is
     returned as it is, so this adds no shuffle at scale.
     """
     cores, size = table.sparkSession.sparkContext.defaultParallelism, estimated_bytes(table)
     tasks = min(cores, size // _MIN_TASK_BYTES)
-    if size >= cores * _FULL_TASK_BYTES or len(table.inputFiles()) >= tasks:
+    if tasks < 2 or size >= cores * _FULL_TASK_BYTES:
         return table
-    return table.repartition(tasks, key)
+    reading_tasks = table.select(F.spark_partition_id()).distinct().count()
+    return table if 2 * reading_tasks > tasks else table.repartition(tasks, key)
 
 
 def literal_table(
