@@ -12,7 +12,9 @@ from pyspark.sql.pandas.types import to_arrow_schema
 
 from txnlab.schema import KEY, LABEL, SCHEMAS, SPLITS, TIME
 
-NUMBERS = [None, math.nan, math.inf, -math.inf, -0.0, 0.0, 1.0, 2.0, 10.0, -1.0, -2.5, 0.1, 1e-7, 5e8]
+NUMBERS = [
+    None, math.nan, math.inf, -math.inf, -0.0, 0.0, 1.0, 2.0, 10.0, -1.0, -2.5, 0.1, 1e-7, 5e8
+]
 TEXTS = [
     *(None, "", " ", "null", "NaN", "a", "A", " a", "a ", "a  b c", "a/b/c", "a/", "/", "a..b"),
     *("x.edu", "x.EDU", "x-edu", "x.edu ", ".edu", "a.b.c.d", "#x", "it's", "${env:HOME}"),
@@ -39,7 +41,9 @@ def write_awkward_tables(folder: Path, n_payments: int) -> str:
         ids = [-5 - i if i % 7 == 0 else 2**53 + i for i in range(number, n_payments + number)]
         payments = _random_rows(f"{split}_transaction", ids, draw)
         for row in payments:
-            row[TIME] = draw.choice([86_400, draw.randrange(-200_000, 6_000_000), 2_592_000 * number])
+            row[TIME] = draw.choice(
+                [86_400, draw.randrange(-200_000, 6_000_000), 2_592_000 * number]
+            )
             if LABEL in row:
                 row[LABEL] = int(draw.random() < 0.2)
         read = [*ids[::2], *ids[::10], *ids[4:5] * (n_payments // 3), *range(n_payments // 50)]

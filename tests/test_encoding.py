@@ -18,18 +18,29 @@ def limits(request, configure):
 def test_codes_follow_sorted_order_with_null_last(table, limits, many_partitions):
     df = table(
         SCHEMA,
-        [(1, 10.0, "b"), (2, 2.0, "a"), (3, NAN, None), (4, None, "b"), (5, INF, ""), (6, -0.0, "B")],
+        [
+            (1, 10.0, "b"),
+            (2, 2.0, "a"),
+            (3, NAN, None),
+            (4, None, "b"),
+            (5, INF, ""),
+            (6, -0.0, "B"),
+        ],
     )
     codebook = Codebook(learn_codes(df, ["x", "s"]), ["x", "s"], *limits)
     assert codebook.encode(df).columns == df.columns
-    assert_rows(codebook.encode(df), [(1, 2, 3), (2, 1, 2), (3, 4, 4), (4, 5, 3), (5, 3, 0), (6, 0, 1)])
+    assert_rows(
+        codebook.encode(df), [(1, 2, 3), (2, 1, 2), (3, 4, 4), (4, 5, 3), (5, 3, 0), (6, 0, 1)]
+    )
 
 
 def test_missing_and_unseen_values_get_no_code(table, limits):
     train = table(SCHEMA, [(1, 5.0, None), (2, -INF, None), (3, 0.0, None), (4, NAN, None)])
     test = table(SCHEMA, [(1, 5.0, "new"), (2, 1.0, None), (3, -0.0, None), (4, NAN, None)] * 2)
     codebook = Codebook(learn_codes(train, ["x", "s"], code_missing=False), ["x", "s"], *limits)
-    assert_rows(codebook.encode(test), [(1, 1, None), (2, None, None), (3, 0, None), (4, None, None)] * 2)
+    assert_rows(
+        codebook.encode(test), [(1, 1, None), (2, None, None), (3, 0, None), (4, None, None)] * 2
+    )
 
 
 def test_a_feature_array_holds_only_finite_numbers(table):

@@ -33,7 +33,9 @@ def test_log_scale_is_null_from_minus_one_down(table):
 
 
 def test_row_mean_skips_missing_values(table):
-    rows = table("a double, b double, c long", [(1.0, None, 3), (NAN, 5.0, None), (None, NAN, None)])
+    rows = table(
+        "a double, b double, c long", [(1.0, None, 3), (NAN, 5.0, None), (None, NAN, None)]
+    )
     assert_rows(rows.select(row_mean(["a", "b", "c"])), [(2.0,), (5.0,), (None,)])
 
 

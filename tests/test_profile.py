@@ -26,7 +26,9 @@ def test_a_value_beside_null_is_not_constant(table):
 
 
 def test_one_late_row_is_enough_to_vary(spark):
-    df = spark.range(50_000).selectExpr("if(id < 49999, 1, 2) AS late", "nullif(id < 49999, false) AS gap", "1 AS flat")
+    df = spark.range(50_000).selectExpr(
+        "if(id < 49999, 1, 2) AS late", "nullif(id < 49999, false) AS gap", "1 AS flat"
+    )
     assert_rows(find_constant(df), [("flat", False)])
     assert_rows(find_constant(spark.range(2)), [])
 
@@ -72,7 +74,9 @@ def test_a_stored_profile_equals_that_of_the_whole_table(spark, table, tmp_path)
     assert list(batches) == [-1, 0, 1]
 
     for batch_no in (1, -1, 0):
-        assert StoredProfile(spark, str(tmp_path), payments.columns).merge(batch_no, batches[batch_no])
+        assert StoredProfile(spark, str(tmp_path), payments.columns).merge(
+            batch_no, batches[batch_no]
+        )
     reopened = StoredProfile(spark, str(tmp_path), payments.columns)
     assert not reopened.merge(1, batches[1])
     assert_rows(reopened.read(), rows_of(profile(payments).select(*PROFILE_COLUMNS)))

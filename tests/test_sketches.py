@@ -83,7 +83,9 @@ def test_frequent_cards_domains_and_devices(spark, small_dir):
     joined = read_joined_train(spark, small_dir)
     n_rows = joined.count()
     for name in ("card1", "P_emaildomain", "R_emaildomain", "DeviceInfo"):
-        counts = dict(joined.selectExpr(f"string({name}) AS v").dropna().groupBy("v").count().collect())
+        counts = dict(
+            joined.selectExpr(f"string({name}) AS v").dropna().groupBy("v").count().collect()
+        )
         estimates = {row.category: row.n for row in reported if row.column_name == name}
         assert {value for value, n in counts.items() if n >= 0.01 * n_rows} <= estimates.keys()
         for value, n in estimates.items():
@@ -101,7 +103,9 @@ def test_quartiles_of_every_column(spark, awkward_dir):
 
 @pytest.mark.parametrize("partitions", [1, 50])
 def test_quartiles_of_many_distinct_values(spark, partitions):
-    df = spark.range(N, numPartitions=partitions).selectExpr("id AS sorted", "exp(randn(1)) AS skewed")
+    df = spark.range(N, numPartitions=partitions).selectExpr(
+        "id AS sorted", "exp(randn(1)) AS skewed"
+    )
     values = df.toArrow().to_pandas()
     for row in estimate_quartiles(df, df.columns).collect():
         assert_quartiles_in_place(row, values[row.column_name].to_numpy(float))

@@ -1,14 +1,23 @@
 """What the batch jobs leave in their output folders, also when they are run twice."""
 
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import functions as F
 
 from tests.support import assert_matches_sql, assert_rows, rows_of
 from txnlab.operators.profile import infinity_report
-from txnlab.plans import enrichment, evaluation, exploration, features, ingestion, profiling
+from txnlab.plans import (
+    enrichment,
+    evaluation,
+    exploration,
+    features,
+    fraud_rates,
+    ingestion,
+    profiling,
+)
 from txnlab.plans.inputs import read_joined
 from txnlab.schema import KEY, LABEL, SCHEMAS, SPLITS, TIME
-from txnlab.sources.parquet import read_table, read_tables
+from txnlab.sources.parquet import read_table, read_tables, write_table
 
 
 def test_loading_feeds_again_adds_no_rows(spark, awkward_dir, tmp_path):
@@ -19,7 +28,9 @@ def test_loading_feeds_again_adds_no_rows(spark, awkward_dir, tmp_path):
         assert read_table(spark, str(tmp_path), name).select(*schema.names).schema == schema
     quarantine = read_table(spark, str(tmp_path), "quarantine")
     delivered = read_table(spark, awkward_dir, "csv_lines")
-    assert quarantine.join(delivered, delivered.columns).count() == account.agg(F.sum("n_bad")).first()[0]
+    assert quarantine.join(delivered, delivered.columns).count() == account.agg(
+        F.sum("n_bad")
+    ).first()[0]
 
 
 def test_enriched_tables_hold_every_column_unchanged(spark, tiny_dir, awkward_dir, tmp_path):
@@ -30,13 +41,31 @@ def test_enriched_tables_hold_every_column_unchanged(spark, tiny_dir, awkward_di
         assert_matches_sql(read_table(spark, str(tmp_path), split), sql, awkward_dir)
 
 
-def test_prepared_tables_agree_and_training_rows_are_in_time_order(spark, tiny_dir, tmp_path, many_partitions):
+def test_jobs_accept_the_enriched_tables_in_place_of_the_inputs(spark, tiny_dir, tmp_path):
+    enrichment.build_enriched_tables(spark, tiny_dir, str(tmp_path))
+    for job in (profiling.sparse_columns, fraud_rates.fraud_rate_by_email_domain):
+        assert_rows(job(spark, str(tmp_path)), rows_of(job(spark, tiny_dir)))
+
+
+def test_repeated_payments_stop_the_mail_domain_report(spark, tiny_dir, tmp_path):
+    for name in ("train_transaction", "train_identity"):
+        rows = read_table(spark, tiny_dir, name).select(KEY)
+        write_table(rows.union(rows), str(tmp_path), name)
+    with pytest.raises(ValueError, match="not unique"):
+        fraud_rates.email_fraud_rate_report(spark, str(tmp_path))
+
+
+def test_prepared_tables_agree_and_training_rows_are_in_time_order(
+    spark, tiny_dir, tmp_path, many_partitions
+):
     features.prepare_features(spark, tiny_dir, str(tmp_path))
     stored = read_tables(spark, str(tmp_path), [*SPLITS, "dropped_columns"])
     assert stored["train"].columns[:3] == [KEY, TIME, LABEL]
     assert stored["train"].drop(LABEL).dtypes == stored["test"].dtypes
     dropped = [row.column_name for row in stored["dropped_columns"].collect()]
-    assert sorted(dropped + stored["train"].columns) == sorted(read_joined(spark, tiny_dir)["train"].columns)
+    assert sorted(dropped + stored["train"].columns) == sorted(
+        read_joined(spark, tiny_dir)["train"].columns
+    )
     parts = sorted((tmp_path / "train.parquet").glob("part-*"))
     times = [time for part in parts for time in pq.read_table(part)[TIME].to_pylist()]
     assert len(parts) > 1
@@ -68,7 +97,9 @@ def test_coded_tables_use_each_code_as_often_as_reported(spark, awkward_dir, tmp
 
 def test_the_exploration_stores_every_report_even_without_rows(spark, empty_dir, tmp_path):
     figures = dict(exploration.exploration_report(spark, empty_dir, str(tmp_path)).collect())
-    assert {path.stem for path in tmp_path.iterdir()} == {job.__name__ for job in exploration.REPORTS}
+    assert {path.stem for path in tmp_path.iterdir()} == {
+        job.__name__ for job in exploration.REPORTS
+    }
     undefined = {metric for metric, figure in figures.items() if figure is None}
     assert undefined == {"fraud_rate", "amount_mean", "gap_days"}
     counted = {metric: figure for metric, figure in figures.items() if figure}
@@ -80,7 +111,9 @@ def test_a_submission_replaces_the_last_and_keeps_all_digits(table, tmp_path):
     requests = table(f"{KEY} long, {LABEL} double", [(1, 0.5), (2, 0.5)])
     schema = f"{KEY} long, score double"
     evaluation.submit_scores(requests, table(schema, [(2, 0.9)]), str(tmp_path))
-    written = evaluation.submit_scores(requests, table(schema, [(1, 1 / 3), (3, 1.0)]), str(tmp_path))
+    written = evaluation.submit_scores(
+        requests, table(schema, [(1, 1 / 3), (3, 1.0)]), str(tmp_path)
+    )
     assert rows_of(written) == [(1, 1 / 3), (2, None)]
     headers = {part.read_text().splitlines()[0] for part in tmp_path.glob("submission.csv/part-*")}
     assert headers == {f"{KEY},{LABEL}"}

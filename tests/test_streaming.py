@@ -10,9 +10,8 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from tests.support import NAN, assert_rows, rows_of
-from txnlab.model.encoder import fit_encoder
+from txnlab.model.fraud_model import FraudModel
 from txnlab.model.settings import BoostingSettings
-from txnlab.model.training import train
 from txnlab.operators.joins import enrich
 from txnlab.schema import AMOUNT, KEY, LABEL, PRODUCT, SCHEMAS, TIME, declared_schema
 from txnlab.sources import files
@@ -36,7 +35,9 @@ class Site:
 
     def land(self, name, columns, rows):
         schema = columns if isinstance(columns, StructType) else declared_schema(columns)
-        content = pa.Table.from_pylist([dict(zip(schema.names, row)) for row in rows], to_arrow_schema(schema))
+        content = pa.Table.from_pylist(
+            [dict(zip(schema.names, row)) for row in rows], to_arrow_schema(schema)
+        )
         pq.write_table(content, self.inbox / name / f"{next(self._numbers)}.parquet")
 
     def run(self, job, *arguments):
@@ -60,7 +61,9 @@ def crash(request, site, monkeypatch):
         raise OSError("power cut")
 
     def run(job, *arguments):
-        with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="power cut"):
+        with monkeypatch.context() as patch, pytest.raises(
+            StreamingQueryException, match="power cut"
+        ):
             patch.setattr(files, "write_json", dying)
             site.run(job, *arguments)
 
@@ -74,10 +77,14 @@ def test_each_line_is_stored_once_or_quarantined(spark, site):
     record = "7,100" + "," * (len(SCHEMAS["test_transaction"]) - 2)
     schema = StructType.fromDDL(LINE_SCHEMA)
     assert site.run(landing.follow_csv_feed).isEmpty()
-    site.land("csv_lines", schema, [line(3, record), line(4, "7,cut short"), line(5, record, "other")])
+    site.land(
+        "csv_lines", schema, [line(3, record), line(4, "7,cut short"), line(5, record, "other")]
+    )
     site.run(landing.follow_csv_feed)
     site.land("csv_lines", schema, [line(1, "header"), line(2, record)])
-    assert_rows(site.run(landing.follow_csv_feed).select("line_id", KEY, TIME), [(2, 7, 100), (3, 7, 100)])
+    assert_rows(
+        site.run(landing.follow_csv_feed).select("line_id", KEY, TIME), [(2, 7, 100), (3, 7, 100)]
+    )
     assert_rows(spark.read.parquet(str(site.out / "quarantine")).select("line_id"), [(4,)])
 
 
@@ -106,7 +113,9 @@ def test_rows_from_before_a_domain_had_support_count_too(site):
     site.land("train_transaction", columns, [(1, "a.test", None)] * 10 + [(0, "a.test", "")] * 39)
     assert site.run(landing.follow_domain_fraud_rates).isEmpty()
     site.land("train_transaction", columns, [(0, "a.test", "a.test")])
-    assert_rows(site.run(landing.follow_domain_fraud_rates), [("P_emaildomain", "a.test", 50, 10, 20.0)])
+    assert_rows(
+        site.run(landing.follow_domain_fraud_rates), [("P_emaildomain", "a.test", 50, 10, 20.0)]
+    )
 
 
 def test_a_late_row_updates_its_own_day_exactly_once(site, crash):
@@ -116,11 +125,15 @@ def test_a_late_row_updates_its_own_day_exactly_once(site, crash):
     site.land("train_transaction", columns, [(6, None, 1)])
     crash(landing.follow_daily_fraud_rates)
     site.land("train_transaction", columns, [(7, None, 1), (8, None, 1)])
-    assert_rows(site.run(landing.follow_daily_fraud_rates), [(0, None, 4, 3, 0.75), (300, "A", 1, 1, 1.0)])
+    assert_rows(
+        site.run(landing.follow_daily_fraud_rates), [(0, None, 4, 3, 0.75), (300, "A", 1, 1, 1.0)]
+    )
 
 
 def test_a_job_can_keep_running(spark, site):
-    stream = landing_stream(spark, str(site.inbox / "train_transaction"), SCHEMAS["train_transaction"])
+    stream = landing_stream(
+        spark, str(site.inbox / "train_transaction"), SCHEMAS["train_transaction"]
+    )
     job = DailyFraudRates(stream, str(site.out))
     (query,) = job.start(processingTime="0 seconds")
     try:
@@ -155,11 +168,13 @@ def test_repeated_keys_are_found_however_far_apart(site, crash):
 
 
 def test_streamed_scores_equal_those_of_the_whole_table(spark, site, crash, tmp_path):
-    payments = spark.range(60).selectExpr(f"id AS {KEY}", f"id / 1 AS {AMOUNT}", f"int(id > 40) AS {LABEL}")
+    payments = spark.range(60).selectExpr(
+        f"id AS {KEY}", f"id / 1 AS {AMOUNT}", f"int(id > 40) AS {LABEL}"
+    )
     identity = spark.range(40).selectExpr(f"id div 2 * 3 AS {KEY}", "id % 5 / 1 AS id_01")
     joined = enrich(payments, write_table(identity, str(tmp_path), "test_identity"), KEY)
     settings = BoostingSettings(max_rounds=2, min_leaf_rows=3)
-    model = train(joined, fit_encoder(joined, [AMOUNT, "id_01"], settings), settings)
+    model = FraudModel.fit(joined, [AMOUNT, "id_01"], settings)
     model.save(spark, str(tmp_path / "model"))
     arguments = (landing.follow_scores, str(tmp_path), str(tmp_path / "model"))
 

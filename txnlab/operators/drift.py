@@ -34,9 +34,13 @@ def share_shift(train: DataFrame, test: DataFrame, columns: Sequence[str]) -> Da
     The shift is the total variation distance between the value shares, null included: 0 for equal
     shares, 1 without a common value, and null if a table is empty.
     """
-    train_share = ratio("n_train", train.agg(F.count("*")).scalar())
-    test_share = ratio("n_test", test.agg(F.count("*")).scalar())
-    moves = paired_counts(train, test, columns).withColumn("move", F.abs(train_share - test_share))
+    counts = paired_counts(train, test, columns)
+    # Every column counts every row once, so the row totals come from the same shuffle.
+    totals = [(F.sum(name) / len(columns)).alias(name) for name in ("n_train", "n_test")]
+    move = F.abs(ratio("n_train", F.col("rows.n_train")) - ratio("n_test", F.col("rows.n_test")))
+    moves = counts.withColumn(
+        "rows", counts.agg(F.struct(*totals)).scalar()
+    ).withColumn("move", move)
     stats = moves.groupBy("column_name").agg(
         F.expr("count(*) AS n_values"),
         F.expr("count_if(n_train > 0 AND n_test > 0) AS n_shared"),

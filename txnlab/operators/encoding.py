@@ -81,7 +81,9 @@ class Codebook:
         )
 
     def _lookup(self, name: str, sql_type: str) -> str:
-        pairs = [(entry[VALUE_COLUMN_BY_TYPE[sql_type]], entry.code) for entry in self._entries[name]]
+        pairs = [
+            (entry[VALUE_COLUMN_BY_TYPE[sql_type]], entry.code) for entry in self._entries[name]
+        ]
         null_code = next((code for value, code in pairs if value is None), "NULL")
         values = array_literal((value for value, _ in pairs if value is not None), sql_type)
         codes = array_literal((code for value, code in pairs if value is not None), "bigint")

@@ -25,8 +25,8 @@ def frequency_table(df: DataFrame, column: str) -> DataFrame:
 
 def value_proportions(df: DataFrame, column: str) -> DataFrame:
     """``frequency_table`` with ``proportion``, each value's share of all rows."""
-    n_rows = df.agg(F.count("*")).scalar()
-    return frequency_table(df, column).withColumn("proportion", F.col("n") / n_rows)
+    counts = frequency_table(df, column)
+    return counts.withColumn("proportion", F.col("n") / counts.agg(F.sum("n")).scalar())
 
 
 def commonest(counts: DataFrame, k: int, series: Sequence[str] = ("column_name",)) -> DataFrame:
@@ -39,10 +39,12 @@ def commonest(counts: DataFrame, k: int, series: Sequence[str] = ("column_name",
 
 def top_value_shares(df: DataFrame, limits: Mapping[str, int]) -> DataFrame:
     """The commonest ``limits[column]`` values of each column, null included, with their shares."""
-    ranked = commonest(value_counts(df, list(limits)), max(limits.values()))
+    counts = value_counts(df, list(limits))
+    n_rows = counts.agg(F.sum("n") / len(limits)).scalar()
+    ranked = commonest(counts, max(limits.values()))
     limit = F.create_map(*(F.lit(part) for entry in limits.items() for part in entry))
     kept = ranked.where(F.col("rank_no") <= limit[F.col("column_name")])
-    return kept.withColumn("proportion", F.col("n") / df.agg(F.count("*")).scalar())
+    return kept.withColumn("proportion", F.col("n") / n_rows)
 
 
 def top_values(
@@ -66,7 +68,7 @@ def counts_by_class(df: DataFrame, columns: Sequence[str], label: str) -> DataFr
 
 
 def values_with_suffix(df: DataFrame, columns: Sequence[str], suffix: str) -> DataFrame:
-    """``column_name`` and each distinct ``value`` of it that ends in ``suffix``, taken literally."""
+    """Per ``column_name``, each distinct ``value`` that ends in ``suffix``, taken literally."""
     matches = {
         name: df.where(as_column(name).endswith(suffix)).select(as_column(name).alias("value"))
         for name in columns

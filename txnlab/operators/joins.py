@@ -9,7 +9,7 @@ from txnlab.operators.tables import require_columns
 from txnlab.runtime import estimated_bytes
 
 # A table this small fits one task whatever its keys, so it is not searched for hot ones.
-SMALL_TABLE_BYTES = 16 * 1024 * 1024
+SMALL_TABLE_BYTES = 1024 * 1024
 HOT_KEY_ROWS = 100_000
 # Any further key holds under a thousandth of the rows and takes the ordinary join.
 MAX_HOT_KEYS = 1_000
@@ -55,7 +55,8 @@ def salted_left_join(rows: DataFrame, details: DataFrame, key: str, hot: list) -
     )
     last_salt = F.when(is_hot, SALTS - 1).otherwise(0)
     copies = rows.withColumn("_salt", F.explode(F.sequence(F.lit(0), last_salt)))
-    joined = copies.join(salted, [key, "_salt"], "left")
+    # A broadcast would bring all copies of a row back together in one task.
+    joined = copies.join(salted.hint("merge"), [key, "_salt"], "left")
     # A hot key has matches, so its copies that met an unused salt are not unmatched rows.
     unused_copy = is_hot.eqNullSafe(True) & F.col("_found").isNull()
     return joined.where(~unused_copy).drop("_salt", "_found")

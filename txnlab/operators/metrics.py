@@ -57,7 +57,9 @@ def auc_of_counts(counts: DataFrame, series: Sequence[str], order: Sequence[str]
     return slices.groupBy(*series).agg(
         F.expr("coalesce(sum(n_fraud), 0) AS n_fraud"),
         F.expr("coalesce(sum(n_other), 0) AS n_other"),
-        F.expr("try_divide(sum(wins + n_fraud * lower), double(sum(n_fraud)) * sum(n_other)) AS auc"),
+        F.expr(
+            "try_divide(sum(wins + n_fraud * lower), double(sum(n_fraud)) * sum(n_other)) AS auc"
+        ),
     )
 
 

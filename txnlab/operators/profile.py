@@ -79,7 +79,9 @@ def find_constant(df: DataFrame) -> DataFrame:
 
 def _surely_varies(values: Sequence) -> bool:
     """Python holds each NaN to be different from the next, so they prove nothing here."""
-    return len({value for value in values if not (isinstance(value, float) and math.isnan(value))}) > 1
+    return len(
+        {value for value in values if not (isinstance(value, float) and math.isnan(value))}
+    ) > 1
 
 
 def find_sparse(df: DataFrame, max_share: float = MAX_SHARE) -> DataFrame:
@@ -145,6 +147,8 @@ def prune(
     ]
     # Null is a value, so a sparse column is also a dominated one.
     is_dropped = F.bool_or(rules["dominated"]) & ~F.col("column_name").isin(list(protected))
-    decisions = materialize(profiles.groupBy("column_name").agg(*flags, is_dropped.alias("dropped")))
+    decisions = materialize(
+        profiles.groupBy("column_name").agg(*flags, is_dropped.alias("dropped"))
+    )
     dropped = sorted(row.column_name for row in decisions.where("dropped").collect())
     return Pruning({name: df.drop(*dropped) for name, df in tables.items()}, dropped, decisions)

@@ -62,7 +62,9 @@ def quantile_grid(
     return column_stats(df, columns, {"n": n, "quantiles": quantiles}, by)
 
 
-def estimate_quartiles(df: DataFrame, columns: Sequence[str], rank_error: float = 0.001) -> DataFrame:
+def estimate_quartiles(
+    df: DataFrame, columns: Sequence[str], rank_error: float = 0.001
+) -> DataFrame:
     """``n``, ``q25``, ``q50`` and ``q75`` of each column's finite values; see ``quantile_grid``."""
     grid = quantile_grid(df, columns, list(QUARTILES.values()), rank_error)
     quartiles = [f"quantiles[{index}] AS {name}" for index, name in enumerate(QUARTILES)]
@@ -89,7 +91,9 @@ def estimate_frequent_values(
     return heavy.select("column_name", "category", "n")
 
 
-def estimate_dominated(df: DataFrame, max_share: float = MAX_SHARE, error: float = 0.005) -> DataFrame:
+def estimate_dominated(
+    df: DataFrame, max_share: float = MAX_SHARE, error: float = 0.005
+) -> DataFrame:
     """Whether one value fills over ``max_share`` of each column and, if so, its ``top_share``.
 
     Shares are off by at most ``error``, so only columns that close to the limit can be misjudged.

@@ -35,7 +35,7 @@ REPORTS = (
     categories.edu_domains,
     fraud_rates.fraud_rate_by_product,
     fraud_rates.fraud_rate_by_device_type,
-    fraud_rates.email_fraud_rate_report,
+    fraud_rates.fraud_rate_by_email_domain,
     distributions.identity_histograms,
     distributions.card_histograms,
     distributions.address_histograms,

@@ -14,7 +14,7 @@ from txnlab.runtime import map_concurrently, spread
 from txnlab.schema import INPUT_TABLES, KEY, SPLITS
 from txnlab.sources.csv_files import read_payment_csv
 from txnlab.sources.csv_lines import FEEDS
-from txnlab.sources.parquet import read_table, read_tables
+from txnlab.sources.parquet import has_table, read_table, read_tables
 
 
 @dataclass(frozen=True)
@@ -52,7 +52,9 @@ class Payments:
         }
 
 
-def read_csv_inputs(spark: SparkSession, csv_dir: str, line_breaks: bool = True) -> dict[str, DataFrame]:
+def read_csv_inputs(
+    spark: SparkSession, csv_dir: str, line_breaks: bool = True
+) -> dict[str, DataFrame]:
     """The four inputs from ``<name>.csv``. A missing input, key, time or label is an error."""
     return map_concurrently(
         spark,
@@ -73,24 +75,29 @@ def read_by_split(spark: SparkSession, data_dir: str, kind: str) -> dict[str, Da
     )
 
 
-def read_joined(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
-    """The wide table of each split, for jobs that use a few of its columns."""
-    return Payments.read(spark, data_dir).joined
-
-
-def read_wide(
-    spark: SparkSession, data_dir: str, splits: Sequence[str] = SPLITS
+def read_joined(
+    spark: SparkSession, data_dir: str, splits: Sequence[str] = SPLITS, all_columns: bool = False
 ) -> dict[str, DataFrame]:
-    """The wide table of each split, for jobs that use many of its columns."""
-    return Payments.read(spark, data_dir, splits).spread().joined
+    """The wide table of each split. ``all_columns`` lays it out for work on most of its columns.
+
+    ``data_dir`` holds the inputs, or else the tables that ``build_enriched_tables`` stored from
+    them, which spares every later job the join.
+    """
+    if has_table(spark, data_dir, splits[0]) and not has_table(spark, data_dir, INPUT_TABLES[0]):
+        stored = read_tables(spark, data_dir, splits)
+        return {split: spread(df, KEY) for split, df in stored.items()} if all_columns else stored
+    payments = Payments.read(spark, data_dir, splits)
+    return (payments.spread() if all_columns else payments).joined
 
 
-def read_joined_train(spark: SparkSession, data_dir: str) -> DataFrame:
+def read_joined_train(spark: SparkSession, data_dir: str, all_columns: bool = False) -> DataFrame:
     """The wide table of the labelled split."""
-    return Payments.read(spark, data_dir, ["train"]).joined["train"]
+    return read_joined(spark, data_dir, ["train"], all_columns)["train"]
 
 
-def per_split(tables: Mapping[str, DataFrame], report: Callable[[DataFrame], DataFrame]) -> DataFrame:
+def per_split(
+    tables: Mapping[str, DataFrame], report: Callable[[DataFrame], DataFrame]
+) -> DataFrame:
     """The same report on each split's table, told apart by the column ``split``."""
     spark = next(iter(tables.values())).sparkSession
     return stack(map_concurrently(spark, lambda split: report(tables[split]), tables), "split")

@@ -33,7 +33,9 @@ def contiguous_folds(spark: SparkSession, data_dir: str) -> DataFrame:
     return with_contiguous_folds(read_train(spark, data_dir), TIME, KEY).select(KEY, TIME, FOLD)
 
 
-def contiguous_fold_rows(spark: SparkSession, data_dir: str, fold: int) -> tuple[DataFrame, DataFrame]:
+def contiguous_fold_rows(
+    spark: SparkSession, data_dir: str, fold: int
+) -> tuple[DataFrame, DataFrame]:
     """The training and the validation payments, with all columns, of one block of time."""
     return fold_split(with_contiguous_folds(read_train(spark, data_dir), TIME, KEY), fold)
 

@@ -38,11 +38,11 @@ class CommitLog:
     def __init__(self, spark: SparkSession, path: str) -> None:
         self.spark = spark
         self.path = path
+        self._known: dict[int, Piece] = {}
 
     def numbers(self) -> list[int]:
         """The numbers of the committed pieces, ascending."""
-        names = files.list_names(self.spark, f"{self.path}/commits")
-        return sorted(int(name.removesuffix(".json")) for name in names)
+        return files.record_numbers(self.spark, f"{self.path}/commits")
 
     def has(self, number: int) -> bool:
         """Whether piece ``number`` is committed."""
@@ -60,10 +60,13 @@ class CommitLog:
         files.write_json(self.spark, self._record_path(number), record)
 
     def piece(self, number: int) -> Piece:
-        """The record of a committed piece."""
-        record = files.read_json(self.spark, self._record_path(number))
-        path = record["folder"] and f"{self.path}/{record['folder']}"
-        return Piece(number, path, StructType.fromJson(record["schema"]), record["notes"])
+        """The record of a committed piece. It never changes, so it is read only once."""
+        if number not in self._known:
+            record = files.read_json(self.spark, self._record_path(number))
+            path = record["folder"] and f"{self.path}/{record['folder']}"
+            schema = StructType.fromJson(record["schema"])
+            self._known[number] = Piece(number, path, schema, record["notes"])
+        return self._known[number]
 
     def latest(self) -> Piece:
         """The record of the piece with the highest number."""

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import json
 import uuid
+from collections.abc import Callable
 
 from pyspark.sql import SparkSession
 
@@ -19,13 +20,13 @@ def exists(spark: SparkSession, path: str) -> bool:
     return file_system.exists(location)
 
 
-def list_names(spark: SparkSession, folder: str) -> list[str]:
-    """The sorted names in ``folder``, without hidden ones; none if it does not exist."""
+def record_numbers(spark: SparkSession, folder: str) -> list[int]:
+    """The ascending numbers of the files ``<number>.json`` in ``folder``, if it exists."""
     file_system, location = _locate(spark, folder)
     if not file_system.exists(location):
         return []
     names = (status.getPath().getName() for status in file_system.listStatus(location))
-    return sorted(name for name in names if not name.startswith(("_", ".")))
+    return sorted(int(name.removesuffix(".json")) for name in names if name.endswith(".json"))
 
 
 def publish(spark: SparkSession, draft: str, path: str) -> None:
@@ -36,6 +37,24 @@ def publish(spark: SparkSession, draft: str, path: str) -> None:
         raise FileExistsError(f"{path} already exists or cannot be created")
 
 
+def write_output(spark: SparkSession, folder: str, name: str, write: Callable[[str], None]) -> str:
+    """Have ``write`` produce the output ``name`` in ``folder``, and return its path.
+
+    An earlier output stays in place until its successor is complete, and is then kept under
+    ``_replaced``. So neither a failed rerun nor a mistyped folder loses data.
+    """
+    path = f"{folder}/{name}"
+    if not exists(spark, path):
+        write(path)
+        return path
+    run = uuid.uuid4().hex
+    draft = f"{folder}/_draft-{run}"
+    write(draft)
+    publish(spark, path, f"{folder}/_replaced/{run}/{name}")
+    publish(spark, draft, path)
+    return path
+
+
 def write_json(spark: SparkSession, path: str, content: dict) -> None:
     """Create a JSON file that appears whole or not at all."""
     draft = f"{path.rpartition('/')[0]}/_draft-{uuid.uuid4().hex}"

@@ -7,6 +7,12 @@ from collections.abc import Iterable, Mapping
 from pyspark.sql import DataFrame, SparkSession
 
 from txnlab.runtime import map_concurrently
+from txnlab.sources.files import exists, write_output
+
+
+def has_table(spark: SparkSession, folder: str, name: str) -> bool:
+    """Whether ``folder`` holds a table of this name."""
+    return exists(spark, f"{folder}/{name}.parquet")
 
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -21,8 +27,7 @@ def read_tables(spark: SparkSession, folder: str, names: Iterable[str]) -> dict[
 
 def write_table(df: DataFrame, folder: str, name: str) -> DataFrame:
     """Store ``df`` in place of an earlier table of that name and return the stored table."""
-    path = f"{folder}/{name}.parquet"
-    df.write.parquet(path, mode="overwrite")
+    path = write_output(df.sparkSession, folder, f"{name}.parquet", df.write.parquet)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 

@@ -89,8 +89,12 @@ class SparseColumnWatch(RunningTotals):
 
     def result(self) -> DataFrame:
         counts = for_every_column(super().result(), self._columns, zero=["n_rows", "n_null"])
-        before = null_counts(self._training).selectExpr("column_name", "null_share AS train_null_share")
-        turned = (F.col("null_share") > self._max_share) & (F.col("train_null_share") <= self._max_share)
+        before = null_counts(self._training).selectExpr(
+            "column_name", "null_share AS train_null_share"
+        )
+        turned = (F.col("null_share") > self._max_share) & (
+            F.col("train_null_share") <= self._max_share
+        )
         return (
             counts.withColumn("null_share", ratio("n_null", "n_rows"))
             .join(before, "column_name", "left")
@@ -99,7 +103,7 @@ class SparseColumnWatch(RunningTotals):
 
 
 class RepeatedKeyWatch(RunningTotals):
-    """The table ``repeated``: each key that came more than once, with ``n_rows`` and ``n_versions``.
+    """The table ``repeated``: ``n_rows`` and ``n_versions`` of each key that came twice or more.
 
     The stream counts rows per key and content digest, so no key holds a growing list of versions.
     Each batch then sums the counts of the keys it touched.
@@ -121,5 +125,7 @@ class RepeatedKeyWatch(RunningTotals):
             .groupBy(KEY)
             .agg(F.sum("count").alias("n_rows"), F.count("*").alias("n_versions"))
         )
-        repeated = per_key.where("n_rows > 1").join(touched.select(KEY).distinct(), KEY, "left_semi")
+        repeated = per_key.where("n_rows > 1").join(
+            touched.select(KEY).distinct(), KEY, "left_semi"
+        )
         self._repeated.upsert(repeated)
