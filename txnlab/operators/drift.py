@@ -37,10 +37,10 @@ def share_shift(train: DataFrame, test: DataFrame, columns: Sequence[str]) -> Da
     counts = paired_counts(train, test, columns)
     # Every column counts every row once, so the row totals come from the same shuffle.
     totals = [(F.sum(name) / len(columns)).alias(name) for name in ("n_train", "n_test")]
-    move = F.abs(ratio("n_train", F.col("rows.n_train")) - ratio("n_test", F.col("rows.n_test")))
-    moves = counts.withColumn(
-        "rows", counts.agg(F.struct(*totals)).scalar()
-    ).withColumn("move", move)
+    counts = counts.withColumn("all", counts.agg(F.struct(*totals)).scalar())
+    train_share = ratio("n_train", F.col("all.n_train"))
+    test_share = ratio("n_test", F.col("all.n_test"))
+    moves = counts.withColumn("move", F.abs(train_share - test_share))
     stats = moves.groupBy("column_name").agg(
         F.expr("count(*) AS n_values"),
         F.expr("count_if(n_train > 0 AND n_test > 0) AS n_shared"),

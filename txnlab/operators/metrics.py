@@ -23,9 +23,7 @@ from txnlab.operators.tables import union_all
 from txnlab.runtime import literal_table
 
 
-def class_counts(
-    df: DataFrame, score: str, label: str, series: Sequence[str] = ()
-) -> DataFrame:
+def class_counts(df: DataFrame, score: str, label: str, series: Sequence[str] = ()) -> DataFrame:
     """``n_fraud`` and ``n_other`` per series and distinct finite ``score``."""
     return (
         df.where(is_finite(score))
@@ -54,12 +52,11 @@ def auc_of_counts(counts: DataFrame, series: Sequence[str], order: Sequence[str]
         .agg(*(F.sum(name).alias(name) for name in ("n_fraud", "n_other", "wins")))
         .withColumn("lower", sum_of_earlier_slices("n_other", series).cast("double"))
     )
+    pairs = "double(sum(n_fraud)) * sum(n_other)"
     return slices.groupBy(*series).agg(
         F.expr("coalesce(sum(n_fraud), 0) AS n_fraud"),
         F.expr("coalesce(sum(n_other), 0) AS n_other"),
-        F.expr(
-            "try_divide(sum(wins + n_fraud * lower), double(sum(n_fraud)) * sum(n_other)) AS auc"
-        ),
+        F.expr(f"try_divide(sum(wins + n_fraud * lower), {pairs}) AS auc"),
     )
 
 

@@ -79,9 +79,8 @@ def find_constant(df: DataFrame) -> DataFrame:
 
 def _surely_varies(values: Sequence) -> bool:
     """Python holds each NaN to be different from the next, so they prove nothing here."""
-    return len(
-        {value for value in values if not (isinstance(value, float) and math.isnan(value))}
-    ) > 1
+    others = {value for value in values if not (isinstance(value, float) and math.isnan(value))}
+    return len(others) > 1
 
 
 def find_sparse(df: DataFrame, max_share: float = MAX_SHARE) -> DataFrame:

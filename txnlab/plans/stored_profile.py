@@ -52,9 +52,8 @@ def batches_by_period(payments: DataFrame, days: int = 30) -> Iterator[tuple[int
     periods = payments.select(period_number(TIME, days)).distinct().collect()
     length = days * SECONDS_PER_DAY
     for (period,) in sorted(periods):
-        yield period, payments.where(
-            F.col(TIME).between(period * length, (period + 1) * length - 1)
-        )
+        start = period * length
+        yield period, payments.where(F.col(TIME).between(start, start + length - 1))
 
 
 def update_column_profile(

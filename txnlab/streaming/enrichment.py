@@ -42,16 +42,13 @@ class StreamEnrichment(StreamJob):
         return select_columns(current, rows.drop("is_late_match").columns)
 
     def _take_batch(self, batch: DataFrame, batch_id: int) -> None:
-        self._arrivals.commit(
-            batch_id, batch.withColumn("batch_id", F.lit(batch_id).cast("bigint"))
-        )
+        self._arrivals.commit(batch_id, batch.selectExpr("*", f"bigint({batch_id}) AS batch_id"))
         new = self._arrivals.read([self._arrivals.piece(batch_id)])
         known = within_keys_of(self._arrivals.read(), new, KEY)
         earlier = known.where(F.col("batch_id") < batch_id)
 
-        fresh = enrich(
-            self._side(new, "payment"), self._side(known, "reading"), KEY, "has_identity"
-        )
+        new_payments, all_readings = self._side(new, "payment"), self._side(known, "reading")
+        fresh = enrich(new_payments, all_readings, KEY, "has_identity")
         late = self._side(earlier, "payment").join(self._side(new, "reading"), KEY)
         rows = fresh.selectExpr("*", "false AS is_late_match").unionByName(
             late.selectExpr("*", "true AS has_identity", "true AS is_late_match")

@@ -89,17 +89,11 @@ class SparseColumnWatch(RunningTotals):
 
     def result(self) -> DataFrame:
         counts = for_every_column(super().result(), self._columns, zero=["n_rows", "n_null"])
-        before = null_counts(self._training).selectExpr(
-            "column_name", "null_share AS train_null_share"
-        )
-        turned = (F.col("null_share") > self._max_share) & (
-            F.col("train_null_share") <= self._max_share
-        )
-        return (
-            counts.withColumn("null_share", ratio("n_null", "n_rows"))
-            .join(before, "column_name", "left")
-            .withColumn("newly_sparse", turned.eqNullSafe(True))
-        )
+        now = counts.withColumn("null_share", ratio("n_null", "n_rows"))
+        share, train_share = F.col("null_share"), F.col("train_null_share")
+        before = null_counts(self._training).select("column_name", share.alias("train_null_share"))
+        turned = ((share > self._max_share) & (train_share <= self._max_share)).eqNullSafe(True)
+        return now.join(before, "column_name", "left").withColumn("newly_sparse", turned)
 
 
 class RepeatedKeyWatch(RunningTotals):
@@ -125,7 +119,5 @@ class RepeatedKeyWatch(RunningTotals):
             .groupBy(KEY)
             .agg(F.sum("count").alias("n_rows"), F.count("*").alias("n_versions"))
         )
-        repeated = per_key.where("n_rows > 1").join(
-            touched.select(KEY).distinct(), KEY, "left_semi"
-        )
-        self._repeated.upsert(repeated)
+        touched_keys = touched.select(KEY).distinct()
+        self._repeated.upsert(per_key.where("n_rows > 1").join(touched_keys, KEY, "left_semi"))
