@@ -9,11 +9,10 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 
 from txnlab.operators.joins import enrich
-from txnlab.operators.tables import normalize_names, stack
+from txnlab.operators.tables import normalize_names, require_columns, stack
 from txnlab.runtime import map_concurrently, spread
-from txnlab.schema import INPUT_TABLES, KEY, SPLITS
+from txnlab.schema import INPUT_TABLES, KEY, REQUIRED, SPLITS
 from txnlab.sources.csv_files import read_payment_csv
-from txnlab.sources.csv_lines import FEEDS
 from txnlab.sources.parquet import has_table, read_table, read_tables
 
 
@@ -27,6 +26,8 @@ class Payments:
     @classmethod
     def of(cls, tables: Mapping[str, DataFrame], splits: Sequence[str] = SPLITS) -> Payments:
         """From tables named ``<split>_transaction`` and ``<split>_identity``; names are aligned."""
+        for name, table in tables.items():
+            require_columns(table, REQUIRED[name], f"The input {name}")
         return cls(
             {split: tables[f"{split}_transaction"] for split in splits},
             {split: normalize_names(tables[f"{split}_identity"]) for split in splits},
@@ -58,7 +59,7 @@ def read_csv_inputs(
     """The four inputs from ``<name>.csv``. A missing input, key, time or label is an error."""
     return map_concurrently(
         spark,
-        lambda name: read_payment_csv(spark, csv_dir, name, FEEDS[name].required, line_breaks),
+        lambda name: read_payment_csv(spark, csv_dir, name, REQUIRED[name], line_breaks),
         INPUT_TABLES,
     )
 

@@ -94,6 +94,11 @@ SCHEMAS = {
     "test_transaction": declared_schema((KEY, *_PAYMENT_FIELDS)),
     "test_identity": declared_schema((KEY, *IDENTITY_MEASUREMENTS, *IDENTITY_CATEGORIES)),
 }
+# The columns that every row of an input must fill.
+REQUIRED = {
+    name: [column for column in schema.names if column in NON_FEATURES]
+    for name, schema in SCHEMAS.items()
+}
 
 
 def feature_names(columns: Iterable[str]) -> list[str]:
