@@ -12,8 +12,14 @@ from txnlab.operators.profile import (
     prune,
 )
 from txnlab.plans.profiling import PROFILE_COLUMNS
-from txnlab.plans.stored_profile import StoredProfile, batches_by_period
+from txnlab.plans.stored_profile import (
+    StoredProfile,
+    backfill_column_profile,
+    batches_by_period,
+    update_column_profile,
+)
 from txnlab.schema import TIME
+from txnlab.sources.parquet import write_table
 
 
 def test_a_value_beside_null_is_not_constant(table):
@@ -82,6 +88,15 @@ def test_a_stored_profile_equals_that_of_the_whole_table(spark, table, tmp_path)
     assert_rows(reopened.read(), rows_of(profile(payments).select(*PROFILE_COLUMNS)))
 
 
+def test_new_batches_follow_a_backfill(spark, table, tmp_path):
+    history, delivery, out_dir = (str(tmp_path / name) for name in ("history", "delivery", "out"))
+    write_table(table(f"{TIME} long", [0, 0, 2_592_000]), history, "train_transaction")
+    write_table(table(f"{TIME} long", [5_184_000]), delivery, "train_transaction")
+    assert_rows(backfill_column_profile(spark, history, out_dir), [(TIME, 3, 0, 2, 2)])
+    for _ in range(2):
+        assert_rows(update_column_profile(spark, delivery, out_dir, 2), [(TIME, 4, 0, 3, 2)])
+
+
 def test_a_failed_merge_leaves_the_stored_profile_as_it_was(spark, tmp_path):
     stored = StoredProfile(spark, str(tmp_path), ["id"])
     with pytest.raises(Exception, match="stopped"):

@@ -1,6 +1,7 @@
 """Streaming jobs give the batch answer whatever the arrival order, restarts and replays."""
 
 import itertools
+import os
 
 import pyarrow as pa
 import pyarrow.parquet as pq
@@ -38,7 +39,10 @@ class Site:
         content = pa.Table.from_pylist(
             [dict(zip(schema.names, row)) for row in rows], to_arrow_schema(schema)
         )
-        pq.write_table(content, self.inbox / name / f"{next(self._numbers)}.parquet")
+        path = self.inbox / name / f"{next(self._numbers)}.parquet"
+        # A running stream must not see the file before it is complete.
+        pq.write_table(content, path.with_name("_incoming"))
+        return path.with_name("_incoming").rename(path)
 
     def run(self, job, *arguments):
         return job(self.spark, str(self.inbox), str(self.out), *arguments)
@@ -130,6 +134,13 @@ def test_a_late_row_updates_its_own_day_exactly_once(site, crash):
     )
 
 
+def test_a_file_that_was_written_long_ago_still_counts(site):
+    site.land("train_transaction", [TIME, LABEL], [(0, 1)])
+    site.run(landing.follow_daily_fraud_rates)
+    os.utime(site.land("train_transaction", [TIME, LABEL], [(0, 0)]), (DAY, DAY))
+    assert_rows(site.run(landing.follow_daily_fraud_rates), [(0, None, 2, 1, 0.5)])
+
+
 def test_a_job_can_keep_running(spark, site):
     stream = landing_stream(
         spark, str(site.inbox / "train_transaction"), SCHEMAS["train_transaction"]

@@ -12,6 +12,7 @@ from typing import get_type_hints
 from pyspark.sql import DataFrame
 
 from txnlab.model.settings import FULL_RUN, QUICK_RUN, BoostingSettings
+from txnlab.operators.tables import sort_rows
 from txnlab.plans import (
     categories,
     distributions,
@@ -72,6 +73,8 @@ def build_parser() -> argparse.ArgumentParser:
         command.set_defaults(job=job)
         command.add_argument("data_dir", help="folder that holds the inputs")
         command.add_argument("--show", type=int, default=40, help="number of rows to print")
+        command.add_argument("--order-by", nargs="+", metavar="COLUMN", help="sort the result")
+        command.add_argument("--descending", action="store_true", help="sort from high to low")
         command.add_argument("--save", help="write the result to this new Parquet folder instead")
         for parameter in _job_options(job):
             _add_option(command, parameter, get_type_hints(job)[parameter.name])
@@ -118,6 +121,8 @@ def main(argv: Sequence[str] | None = None) -> None:
     logging.basicConfig(format="%(asctime)s %(name)s: %(message)s")
     logging.getLogger("txnlab").setLevel(logging.INFO)
     result = args.job(build_session(), args.data_dir, **job_arguments(args))
+    if args.order_by:
+        result = sort_rows(result, args.order_by, args.descending)
     if args.save:
         result.write.parquet(args.save)
     else:

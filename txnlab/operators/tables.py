@@ -54,6 +54,12 @@ def drop_columns(df: DataFrame, names: Sequence[str]) -> DataFrame:
     return df.drop(*names)
 
 
+def drop_null_rows(df: DataFrame, names: Sequence[str] | None = None) -> DataFrame:
+    """Keep the rows with no null in the named columns, or in any. Unlike ``dropna``, NaN stays."""
+    present = (f"{quoted(name)} IS NOT NULL" for name in (df.columns if names is None else names))
+    return df.where(" AND ".join(present) or "true")
+
+
 def rewrite_columns(df: DataFrame, expressions: Mapping[str, str]) -> DataFrame:
     """Replace columns in place by SQL expressions, all in one projection."""
     require_columns(df, expressions)

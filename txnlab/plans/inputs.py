@@ -41,8 +41,7 @@ class Payments:
 
     def spread(self) -> Payments:
         """The same tables, laid out for work on all their columns; see ``runtime.spread``."""
-        transactions = {split: spread(table, KEY) for split, table in self.transactions.items()}
-        return Payments(transactions, self.identity)
+        return Payments(_spread_all(self.transactions), self.identity)
 
     @cached_property
     def joined(self) -> dict[str, DataFrame]:
@@ -86,7 +85,7 @@ def read_joined(
     """
     if has_table(spark, data_dir, splits[0]) and not has_table(spark, data_dir, INPUT_TABLES[0]):
         stored = read_tables(spark, data_dir, splits)
-        return {split: spread(df, KEY) for split, df in stored.items()} if all_columns else stored
+        return _spread_all(stored) if all_columns else stored
     payments = Payments.read(spark, data_dir, splits)
     return (payments.spread() if all_columns else payments).joined
 
@@ -100,5 +99,15 @@ def per_split(
     tables: Mapping[str, DataFrame], report: Callable[[DataFrame], DataFrame]
 ) -> DataFrame:
     """The same report on each split's table, told apart by the column ``split``."""
+    return stack(_map_tables(tables, report), "split")
+
+
+def _spread_all(tables: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
+    return _map_tables(tables, lambda table: spread(table, KEY))
+
+
+def _map_tables(
+    tables: Mapping[str, DataFrame], change: Callable[[DataFrame], DataFrame]
+) -> dict[str, DataFrame]:
     spark = next(iter(tables.values())).sparkSession
-    return stack(map_concurrently(spark, lambda split: report(tables[split]), tables), "split")
+    return map_concurrently(spark, lambda name: change(tables[name]), tables)

@@ -64,3 +64,15 @@ def update_column_profile(
     stored = StoredProfile(spark, f"{out_dir}/profile", batch.columns)
     stored.merge(batch_no, batch)
     return stored.read()
+
+
+def backfill_column_profile(spark: SparkSession, data_dir: str, out_dir: str) -> DataFrame:
+    """Merge a history of labelled payments into the stored profile, 30 days at a time.
+
+    Each period is the batch of that number, so a stopped backfill goes on where it was.
+    """
+    history = read_train(spark, data_dir)
+    stored = StoredProfile(spark, f"{out_dir}/profile", history.columns)
+    for batch_no, rows in batches_by_period(history):
+        stored.merge(batch_no, rows)
+    return stored.read()

@@ -19,6 +19,7 @@ from txnlab.operators.cells import for_every_column
 from txnlab.operators.keys import row_fingerprint
 from txnlab.operators.profile import MAX_SHARE, null_counts
 from txnlab.operators.rates import MIN_SUPPORT, rate_by_group
+from txnlab.operators.tables import drop_null_rows
 from txnlab.schema import EMAIL_DOMAINS, KEY, LABEL, PRODUCT, TIME
 from txnlab.sources.commits import KeyedTable
 from txnlab.streaming.job import StreamJob, within_keys_of
@@ -51,7 +52,7 @@ class DomainFraudRates(RunningTotals):
     def __init__(self, payments: DataFrame, out_dir: str, min_rows: int = MIN_SUPPORT) -> None:
         key = ["column_name", "email_domain"]
         domains = payments.unpivot([LABEL], list(EMAIL_DOMAINS), *key)
-        counts = rate_by_group(domains, key, LABEL, drop_null=True)
+        counts = rate_by_group(drop_null_rows(domains, key), key, LABEL)
         totals = counts.selectExpr(*key, "n AS total", "n_fraud AS fraud")
         super().__init__(totals.withColumn("fraud_rate", percent("fraud", "total")), key, out_dir)
         self._min_rows = min_rows
