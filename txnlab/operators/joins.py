@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterable
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -10,7 +12,9 @@ from txnlab.runtime import estimated_bytes
 
 # A table this small fits one task whatever its keys, so it is not searched for hot ones.
 SMALL_TABLE_BYTES = 1024 * 1024
-HOT_KEY_ROWS = 100_000
+HOT_KEY_ROWS = 10_000
+# A broadcast join emits all matches of a row from one task, so beyond this it is ruled out.
+MAX_TASK_MATCHES = 1_000_000
 # Any further key holds under a thousandth of the rows and takes the ordinary join.
 MAX_HOT_KEYS = 1_000
 SALTS = 256
@@ -28,25 +32,27 @@ def enrich(rows: DataFrame, details: DataFrame, key: str, flag: str | None = Non
     require_columns(details, [key], "The right table")
     if flag:
         details = details.withColumn(flag, F.lit(True))
-    hot = hot_keys(details, key) if estimated_bytes(details) > SMALL_TABLE_BYTES else []
+    hot = hot_keys(details, key) if estimated_bytes(details) > SMALL_TABLE_BYTES else {}
+    if max(hot.values(), default=0) > MAX_TASK_MATCHES:
+        details = details.hint("merge")
     joined = salted_left_join(rows, details, key, hot) if hot else rows.join(details, key, "left")
     return joined.withColumn(flag, F.col(flag).isNotNull()) if flag else joined
 
 
-def hot_keys(df: DataFrame, key: str, min_rows: int = HOT_KEY_ROWS) -> list:
-    """The heaviest keys that have at least ``min_rows`` rows. Reads only the key column."""
+def hot_keys(df: DataFrame, key: str, min_rows: int = HOT_KEY_ROWS) -> dict:
+    """The heaviest keys with at least ``min_rows`` rows, and their counts. Reads only keys."""
     counts = df.where(F.col(key).isNotNull()).groupBy(key).count()
     heaviest = counts.where(F.col("count") >= min_rows).orderBy(F.desc("count"), key)
-    return [row[key] for row in heaviest.limit(MAX_HOT_KEYS).collect()]
+    return dict(heaviest.limit(MAX_HOT_KEYS).collect())
 
 
-def salted_left_join(rows: DataFrame, details: DataFrame, key: str, hot: list) -> DataFrame:
+def salted_left_join(rows: DataFrame, details: DataFrame, key: str, hot: Iterable) -> DataFrame:
     """A left join in which the detail rows of each ``hot`` key are shared among many tasks.
 
     The salt is the input partition: it separates exact copies, which a hash of the content would
     not, and a retried task gives every row the same salt again.
     """
-    is_hot = F.col(key).isin(hot)
+    is_hot = F.col(key).isin(*hot)
     salted = details.withColumns(
         {
             "_salt": F.when(is_hot, F.spark_partition_id() % SALTS).otherwise(0),
@@ -55,8 +61,7 @@ def salted_left_join(rows: DataFrame, details: DataFrame, key: str, hot: list) -
     )
     last_salt = F.when(is_hot, SALTS - 1).otherwise(0)
     copies = rows.withColumn("_salt", F.explode(F.sequence(F.lit(0), last_salt)))
-    # A broadcast would bring all copies of a row back together in one task.
-    joined = copies.join(salted.hint("merge"), [key, "_salt"], "left")
+    joined = copies.join(salted, [key, "_salt"], "left")
     # A hot key has matches, so its copies that met an unused salt are not unmatched rows.
     unused_copy = is_hot.eqNullSafe(True) & F.col("_found").isNull()
     return joined.where(~unused_copy).drop("_salt", "_found")
