@@ -6,7 +6,8 @@ from types import SimpleNamespace
 import pytest
 
 from txnlab.cli import jobs
-from txnlab.runtime import map_concurrently, scratch_dir, shared_folder
+from txnlab.runtime import map_concurrently, scratch_dir, shared_folder, spread
+from txnlab.sources.parquet import write_table
 
 
 @pytest.fixture
@@ -64,6 +65,16 @@ def test_ordered_statistics_use_no_single_partition(plan_of, job):
     assert "SinglePartition" not in plan_of(job)
 
 
+def test_only_a_table_that_few_tasks_read_is_spread(spark, tmp_path):
+    def stored(name, n_files):
+        rows = spark.range(400_000, numPartitions=n_files).selectExpr("id", "rand(1) AS x")
+        return write_table(rows, str(tmp_path), name)
+
+    one, many = stored("one", 1), stored("many", 64)
+    assert spread(many, "id") is many
+    assert (spread(one, "id") is one) == (spark.sparkContext.defaultParallelism == 1)
+
+
 def test_a_cluster_must_name_its_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
