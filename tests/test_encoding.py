@@ -1,6 +1,7 @@
 """Category codes, whichever way a column's codes reach its rows."""
 
 import pytest
+from pyspark.sql import functions as F
 
 from tests.support import INF, NAN, assert_rows
 from txnlab.operators.encoding import Codebook, feature_array, learn_codes
@@ -43,6 +44,16 @@ def test_missing_and_unseen_values_get_no_code(table, limits):
     )
 
 
+def test_hot_values_beside_a_long_tail_do_not_meet_in_one_task(spark, configure, many_partitions):
+    configure("spark.sql.autoBroadcastJoinThreshold", -1)
+    values = "CASE id % 3 WHEN 0 THEN -0.0D WHEN 1 THEN id div 3 + 1 END AS x"
+    df = spark.range(9_000, numPartitions=64).selectExpr("id", values)
+    encoded = Codebook(learn_codes(df, ["x"]), ["x"], *LIMITS["shuffle"]).encode(df)
+    assert_rows(encoded, [(i, (0, i // 3 + 1, 3_001)[i % 3]) for i in range(9_000)])
+    sizes = encoded.groupBy(F.spark_partition_id()).agg(F.count("x")).collect()
+    assert max(size for _, size in sizes) < 9_000 / 4
+
+
 def test_a_feature_array_holds_only_finite_numbers(table):
     df = table("a long, b double, c double, d double", [(3, NAN, -INF, None)])
     assert_rows(df.select(feature_array(df.columns)), [([3.0, None, None, None],)])

@@ -16,6 +16,7 @@ from txnlab.operators.cells import (
     cell_type,
     value_counts,
 )
+from txnlab.operators.frequencies import commonest
 from txnlab.operators.ordering import number_rows
 from txnlab.operators.tables import require_columns, rewrite_columns
 from txnlab.runtime import materialize
@@ -25,6 +26,8 @@ from txnlab.runtime import materialize
 INLINE_BYTES = 32 * 1024
 BROADCAST_BYTES = 16 * 1024 * 1024
 _BYTES_PER_CODE = 32
+# A shuffled column's commonest values are inlined too. Any other holds under 1% of the rows.
+_HOT_VALUES = 100
 
 
 def learn_codes(df: DataFrame, columns: Sequence[str], code_missing: bool = True) -> DataFrame:
@@ -55,11 +58,14 @@ class Codebook:
         size = F.expr(f"sum({_BYTES_PER_CODE} + coalesce(octet_length(text_value), 0))")
         sizes = dict(self.codes.groupBy("column_name").agg(size).collect())
         self._inline = [name for name in columns if sizes.get(name, 0) <= inline_bytes]
-        self._broadcast = {name for name in columns if sizes.get(name, 0) <= broadcast_bytes}
+        self._shuffled = [name for name in columns if sizes.get(name, 0) > broadcast_bytes]
+        entries = self._codes_of(self._inline)
+        if self._shuffled:
+            hot = commonest(self._codes_of(self._shuffled), _HOT_VALUES)
+            entries = entries.unionByName(hot.drop("rank_no"))
         self._entries: dict[str, list[Row]] = defaultdict(list)
-        small = self.codes.where(F.col("column_name").isin(self._inline)).collect()
         # The lookup scans from the front, so the commonest values go first.
-        for entry in sorted(small, key=lambda entry: (-entry.n, entry.code)):
+        for entry in sorted(entries.collect(), key=lambda entry: (-entry.n, entry.code)):
             self._entries[entry.column_name].append(entry)
 
     def encode(self, df: DataFrame) -> DataFrame:
@@ -80,10 +86,13 @@ class Codebook:
             *(quoted(name) if name in large else f"_row.{quoted(name)}" for name in df.columns)
         )
 
+    def _codes_of(self, columns: Sequence[str]) -> DataFrame:
+        return self.codes.where(F.col("column_name").isin(list(columns)))
+
     def _lookup(self, name: str, sql_type: str) -> str:
-        pairs = [
-            (entry[VALUE_COLUMN_BY_TYPE[sql_type]], entry.code) for entry in self._entries[name]
-        ]
+        """SQL for the code among the column's inlined values, or null."""
+        value_column = VALUE_COLUMN_BY_TYPE[sql_type]
+        pairs = [(entry[value_column], entry.code) for entry in self._entries[name]]
         null_code = next((code for value, code in pairs if value is None), "NULL")
         values = array_literal((value for value, _ in pairs if value is not None), sql_type)
         codes = array_literal((code for value, code in pairs if value is not None), "bigint")
@@ -91,14 +100,21 @@ class Codebook:
         return f"if({quoted(name)} IS NULL, bigint({null_code}), get({codes}, {position} - 1))"
 
     def _join(self, df: DataFrame, name: str, sql_type: str) -> DataFrame:
-        codes = self.codes.where(F.col("column_name") == name).selectExpr(
-            f"{VALUE_COLUMN_BY_TYPE[sql_type]} AS _value", "code AS _code"
-        )
-        if name in self._broadcast:
+        value_column = VALUE_COLUMN_BY_TYPE[sql_type]
+        codes = self._codes_of([name]).selectExpr(f"{value_column} AS _value", "code AS _code")
+        value = as_column(name).cast(sql_type)
+        matches, code = value.eqNullSafe(F.col("_value")), F.col("_code")
+        if name in self._shuffled:
+            # Rows with a hot value know their code already, so they need not meet in one task.
+            hot_code = F.expr(self._lookup(name, sql_type))
+            route = F.when(hot_code.isNull(), F.hash(value)).otherwise(F.spark_partition_id())
+            df = df.withColumn("_route", route)
+            matches &= F.col("_route") == F.hash("_value")
+            code = F.coalesce(code, hot_code)
+        else:
             codes = F.broadcast(codes)
-        # Each value has one code, so any skew is on the left, where adaptive execution splits it.
-        joined = df.join(codes, as_column(name).eqNullSafe(F.col("_value")), "left")
-        return joined.withColumn(name, F.col("_code")).drop("_value", "_code")
+        joined = df.join(codes, matches, "left")
+        return joined.withColumn(name, code).drop("_value", "_code", "_route")
 
 
 def feature_array(columns: Sequence[str]) -> Column:

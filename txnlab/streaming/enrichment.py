@@ -37,9 +37,9 @@ class StreamEnrichment(StreamJob):
 
     def result(self) -> DataFrame:
         rows = self._joined.read()
-        answered = rows.where("is_late_match").selectExpr(KEY, "false AS has_identity").distinct()
-        current = rows.join(answered, [KEY, "has_identity"], "left_anti")
-        return select_columns(current, rows.drop("is_late_match").columns)
+        answered = rows.where("is_late_match").select(KEY).distinct()
+        waiting = rows.where("NOT has_identity").join(answered, KEY, "left_anti")
+        return rows.where("has_identity").unionByName(waiting).drop("is_late_match")
 
     def _take_batch(self, batch: DataFrame, batch_id: int) -> None:
         self._arrivals.commit(batch_id, batch.selectExpr("*", f"bigint({batch_id}) AS batch_id"))
@@ -47,13 +47,13 @@ class StreamEnrichment(StreamJob):
         known = within_keys_of(self._arrivals.read(), new, KEY)
         earlier = known.where(F.col("batch_id") < batch_id)
 
-        new_payments, all_readings = self._side(new, "payment"), self._side(known, "reading")
-        fresh = enrich(new_payments, all_readings, KEY, "has_identity")
-        late = self._side(earlier, "payment").join(self._side(new, "reading"), KEY)
-        rows = fresh.selectExpr("*", "false AS is_late_match").unionByName(
-            late.selectExpr("*", "true AS has_identity", "true AS is_late_match")
-        )
-        self._joined.commit(batch_id, rows)
+        fresh = self._join(new, known).withColumn("is_late_match", F.lit(False))
+        late = self._join(earlier, new).withColumn("is_late_match", F.lit(True))
+        self._joined.commit(batch_id, fresh.unionByName(late.where("has_identity")))
+
+    def _join(self, payments_of: DataFrame, readings_of: DataFrame) -> DataFrame:
+        payments, readings = self._side(payments_of, "payment"), self._side(readings_of, "reading")
+        return enrich(payments, readings, KEY, flag="has_identity")
 
     def _side(self, arrivals: DataFrame, side: str) -> DataFrame:
         return select_columns(arrivals.where(F.col("side") == side), self._sides[side].columns)
