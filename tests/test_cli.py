@@ -27,12 +27,11 @@ def test_options_follow_the_parameters_of_the_job():
 
 
 def test_single_settings_override_the_chosen_schedule():
-    command = "score_csv_inputs in --full-run --patience 50 --row-share 0.5 --no-line-breaks"
+    command = "score_csv_inputs in --full-run --patience 50 --row-share 0.5"
     assert parsed(command) == {
         "out_dir": None,
         "settings": replace(FULL_RUN, patience=50, row_share=0.5),
         "work_dir": None,
-        "line_breaks": False,
     }
 
 

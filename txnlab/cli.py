@@ -96,8 +96,6 @@ def _add_option(command: argparse.ArgumentParser, parameter: inspect.Parameter,
         group.add_argument("--full-run", action="store_true", help="start from the long schedule")
         for setting in fields(BoostingSettings):
             group.add_argument(_flag(setting.name), type=type(setting.default))
-    elif kind is bool:
-        command.add_argument(flag, action=argparse.BooleanOptionalAction, default=default)
     else:
         required = default is inspect.Parameter.empty
         command.add_argument(

@@ -52,14 +52,10 @@ class Payments:
         }
 
 
-def read_csv_inputs(
-    spark: SparkSession, csv_dir: str, line_breaks: bool = True
-) -> dict[str, DataFrame]:
+def read_csv_inputs(spark: SparkSession, csv_dir: str) -> dict[str, DataFrame]:
     """The four inputs from ``<name>.csv``. A missing input, key, time or label is an error."""
     return map_concurrently(
-        spark,
-        lambda name: read_payment_csv(spark, csv_dir, name, REQUIRED[name], line_breaks),
-        INPUT_TABLES,
+        spark, lambda name: read_payment_csv(spark, csv_dir, name, REQUIRED[name]), INPUT_TABLES
     )
 
 
