@@ -11,7 +11,7 @@ from txnlab.operators.joins import enrich
 from txnlab.operators.tables import select_columns, stack
 from txnlab.schema import KEY
 from txnlab.sources.commits import CommitLog
-from txnlab.streaming.job import BEFORE_FIRST_BATCH, StreamJob, within_keys_of
+from txnlab.streaming.job import BEFORE_FIRST_BATCH, StreamJob
 
 
 class StreamEnrichment(StreamJob):
@@ -42,9 +42,19 @@ class StreamEnrichment(StreamJob):
         return rows.where("has_identity").unionByName(waiting).drop("is_late_match")
 
     def _take_batch(self, batch: DataFrame, batch_id: int) -> None:
-        self._arrivals.commit(batch_id, batch.selectExpr("*", f"bigint({batch_id}) AS batch_id"))
+        lowest, highest = batch.agg(F.min(KEY), F.max(KEY)).first()
+        if lowest is None:
+            return
+        numbered = batch.withColumn("batch_id", F.lit(batch_id).cast("bigint"))
+        self._arrivals.commit(batch_id, numbered, lowest=lowest, highest=highest)
+        # Ids rise with arrival, so few earlier batches overlap this one; the rest stay unread.
+        overlapping = [
+            piece
+            for piece in self._arrivals.pieces()
+            if piece.notes["lowest"] <= highest and lowest <= piece.notes["highest"]
+        ]
         new = self._arrivals.read([self._arrivals.piece(batch_id)])
-        known = within_keys_of(self._arrivals.read(), new, KEY)
+        known = self._arrivals.read(overlapping).where(F.col(KEY).between(lowest, highest))
         earlier = known.where(F.col("batch_id") < batch_id)
 
         fresh = self._join(new, known).withColumn("is_late_match", F.lit(False))
