@@ -53,6 +53,16 @@ def materialize(df: DataFrame) -> DataFrame:
     return df.checkpoint()
 
 
+def store(df: DataFrame, purpose: str) -> DataFrame:
+    """Compute ``df`` once into a Parquet table in the shared folder, and return that table.
+
+    Like a checkpoint it outlives any executor; unlike one, readers can skip columns and rows.
+    """
+    path = scratch_dir(df.sparkSession, purpose)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def estimated_bytes(df: DataFrame) -> int:
     """The optimizer's size estimate for ``df``. It reads no rows."""
     return int(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())

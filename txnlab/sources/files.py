@@ -20,6 +20,12 @@ def exists(spark: SparkSession, path: str) -> bool:
     return file_system.exists(location)
 
 
+def qualified(spark: SparkSession, path: str) -> str:
+    """``path`` with the scheme and authority that Spark would resolve it to."""
+    file_system, location = _locate(spark, path)
+    return file_system.makeQualified(location).toString()
+
+
 def record_numbers(spark: SparkSession, folder: str) -> list[int]:
     """The ascending numbers of the files ``<number>.json`` in ``folder``, if it exists."""
     file_system, location = _locate(spark, folder)
@@ -40,33 +46,35 @@ def publish(spark: SparkSession, draft: str, path: str) -> None:
 def write_output(spark: SparkSession, folder: str, name: str, write: Callable[[str], None]) -> str:
     """Have ``write`` produce the output ``name`` in ``folder``, and return its path.
 
-    An earlier output stays in place until its successor is complete, and is then kept under
-    ``_replaced``. So neither a failed rerun nor a mistyped folder loses data.
+    The output gets its name only once it is complete. An earlier one stays in place until then,
+    and is kept under ``_replaced``. So neither a failed run nor a mistyped folder loses data.
     """
-    path = f"{folder}/{name}"
-    if not exists(spark, path):
-        write(path)
-        return path
-    run = uuid.uuid4().hex
+    path, run = f"{folder}/{name}", uuid.uuid4().hex
     draft = f"{folder}/_draft-{run}"
     write(draft)
-    publish(spark, path, f"{folder}/_replaced/{run}/{name}")
+    if exists(spark, path):
+        publish(spark, path, f"{folder}/_replaced/{run}/{name}")
     publish(spark, draft, path)
     return path
 
 
-def write_json(spark: SparkSession, path: str, content: dict) -> None:
-    """Create a JSON file that appears whole or not at all."""
+def write_bytes(spark: SparkSession, path: str, content: bytes) -> None:
+    """Create a file that appears whole or not at all."""
     draft = f"{path.rpartition('/')[0]}/_draft-{uuid.uuid4().hex}"
     file_system, location = _locate(spark, draft)
     stream = file_system.create(location, False)
     try:
-        stream.write(json.dumps(content).encode())
+        stream.write(content)
     finally:
         stream.close()
     publish(spark, draft, path)
 
 
+def write_json(spark: SparkSession, path: str, content: dict) -> None:
+    """Create a JSON file that appears whole or not at all."""
+    write_bytes(spark, path, json.dumps(content).encode())
+
+
 def read_json(spark: SparkSession, path: str) -> dict:
     """Read a file made by ``write_json``."""
     file_system, location = _locate(spark, path)
