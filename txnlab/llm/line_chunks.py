@@ -13,7 +13,15 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from txnlab.llm.tables import attach, broadcast_if_small, let, row_key, salt_of, salted_totals
+from txnlab.llm.tables import (
+    attach,
+    broadcast_if_small,
+    let,
+    row_key,
+    salt_of,
+    salted_totals,
+    sub_array,
+)
 from txnlab.runtime import store
 
 
@@ -26,13 +34,12 @@ def line_chunks(docs: DataFrame, window: int = 2) -> DataFrame:
         raise ValueError("window must be from 1 to 63 lines")
 
     def chunk(lines: Column, start: Column, end: Column) -> Column:
-        own = F.slice(lines, start + 1, end - start)
+        own = sub_array(lines, start, end)
+        filled = F.filter(own, lambda line: F.btrim(line, F.lit(" \t\r")) != "")
         return F.struct(
             start.alias("first_line"),
             (end - start).alias("n_lines"),
-            F.size(F.filter(own, lambda line: F.btrim(line, F.lit(" \t\r")) != "")).alias(
-                "n_filled"
-            ),
+            F.size(filled).alias("n_filled"),
             F.array_join(own, "\n").alias("content"),
         )
 
@@ -72,27 +79,24 @@ def repeated_chunks(docs: DataFrame, window: int = 2, min_lines: int = 2) -> Dat
     return later.select("row", "first_line", "n_lines")
 
 
-def remove_repeated_chunks(docs: DataFrame, window: int = 2, min_lines: int = 2) -> DataFrame:
-    """``docs`` with repeated chunks cut from ``text``, and listed in ``removed_chunks``.
+def remove_repeated_chunks(
+    docs: DataFrame, window: int = 2, min_lines: int = 2, report: str = "removed_chunks"
+) -> DataFrame:
+    """``docs`` with repeated chunks cut from ``text``, and listed in the column ``report``.
 
     The first occurrence of a chunk stays: that with the smallest ``doc_id`` (null comes last),
     then the smallest text hash, then the earliest line. Rows equal in id and text share their
     result. A text that loses all its lines becomes empty; null, empty and one-line texts stay as
-    they are. An input column called ``removed_chunks`` is replaced.
+    they are. An input column called ``report`` is replaced.
     """
-    removals = (
-        repeated_chunks(docs, window, min_lines)
-        .groupBy("row")
-        .agg(
-            F.array_sort(F.collect_set(F.struct("first_line", "n_lines"))).alias("removed_chunks")
-        )
-    )
-    removed = F.col("removed_chunks")
+    listed = F.array_sort(F.collect_set(F.struct("first_line", "n_lines"))).alias(report)
+    removals = repeated_chunks(docs, window, min_lines).groupBy("row").agg(listed)
+    removed = F.col(report)
     remainder = let(_lines(), lambda lines: _remainder(lines, removed))
     return attach(docs, store(removals, "chunk-removals")).withColumns(
         {
             "text": F.when(removed.isNull(), F.col("text")).otherwise(remainder),
-            "removed_chunks": F.coalesce(removed, F.array()),
+            report: F.coalesce(removed, F.array()),
         }
     )
 
@@ -139,7 +143,7 @@ def _remainder(lines: Column, removed: Column) -> Column:
         previous = F.get(removed, i - 1)
         start = F.coalesce(previous["first_line"] + previous["n_lines"], F.lit(0))
         end = F.coalesce(F.get(removed, i)["first_line"], F.size(lines))
-        return F.slice(lines, start + 1, end - start)
+        return sub_array(lines, start, end)
 
     gaps = F.transform(F.sequence(F.lit(0), F.size(removed)), gap_before)
     return F.array_join(F.flatten(gaps), "\n")

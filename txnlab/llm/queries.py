@@ -2,15 +2,31 @@
 
 from __future__ import annotations
 
+import os
+from pathlib import Path
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from txnlab.llm.decontamination import with_overlaps
 from txnlab.llm.language import identify_languages, learn_languages
 from txnlab.llm.line_chunks import remove_repeated_chunks
+from txnlab.llm.near_duplicates import similarity_classes
+from txnlab.llm.packing import pack_pieces
+from txnlab.llm.personal_data import DETECTORS, sanitize
+from txnlab.llm.quality import learn_quality, score_quality
+from txnlab.llm.tokenization import TextEncoder, cut_into_pieces
+from txnlab.llm.toxicity import learn_toxicity, score_toxicity
 from txnlab.llm.warc import read_warc, write_warc
 from txnlab.runtime import scratch_dir
 from txnlab.sources.parquet import read_table
 
+TOKENIZER_FILE = "word_bpe_49k.json"
+SEQUENCE_TOKENS = 4096
+END_OF_DOCUMENT = 1
+MIN_TOXIC_SCORE = 0.3
+MIN_QUALITY_SCORE = 0.5
+
 ARCHIVED_PAGES_SQL = """
 WITH payloads AS (
     SELECT page_id, strlen(coalesce(html, '')) AS payload_bytes,
@@ -59,3 +75,78 @@ def deduplicated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
         F.size("removed_chunks").alias("n_removed_chunks"),
         n_lines.alias("n_removed_lines"),
     )
+
+
+def personal_data_spans(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where every document holds personal data or words that reveal it, and what is left of it.
+
+    ``base_sha256`` is a digest of the entities' spans alone; ``spans`` lists the words too.
+    """
+
+    def of_kinds(*kinds: str) -> Column:
+        return F.filter("spans", lambda span: span["kind"].isin(*kinds))
+
+    def listed(spans: Column) -> Column:
+        labels = F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"]))
+        return F.array_join(labels, ",")
+
+    kinds = [detector.kind for detector in DETECTORS]
+    return sanitize(read_table(spark, data_dir, "documents")).select(
+        "doc_id",
+        *(F.size(of_kinds(kind)).cast("long").alias(f"n_{kind}") for kind in kinds),
+        F.sha2(listed(of_kinds(*kinds)), 256).alias("base_sha256"),
+        listed(F.col("spans")).alias("spans"),
+        F.sha2("sanitized", 256).alias("sanitized_sha256"),
+    )
+
+
+def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each document overlaps a benchmark item, and where, as ``item:start:end``."""
+    docs, benchmark = (read_table(spark, data_dir, name) for name in ("documents", "benchmark"))
+    labels = F.transform("overlaps", lambda o: F.concat_ws(":", o["item_id"], o["start"], o["end"]))
+    return with_overlaps(docs, benchmark).select(
+        "doc_id",
+        (F.size("overlaps") > 0).alias("contaminated"),
+        F.coalesce(F.array_max("overlaps.n_words"), F.lit(0)).alias("longest_overlap"),
+        F.array_join(labels, ",").alias("overlaps"),
+    )
+
+
+def packed_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where each piece of each document stands in the training sequences."""
+    return packing_layout(read_table(spark, data_dir, "documents"))
+
+
+def packing_layout(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
+    """Pack ``docs``, and give each piece's place with a checksum in place of its ids."""
+    definition = Path(tokenizer_dir or os.environ["TOKENIZER_DIR"], TOKENIZER_FILE)
+    encoder = TextEncoder(definition.read_text(encoding="utf-8"))
+    pieces = cut_into_pieces(docs, encoder, SEQUENCE_TOKENS, END_OF_DOCUMENT)
+    summed = pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids")
+    return pack_pieces(summed, SEQUENCE_TOKENS).pieces
+
+
+def similar_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The component of every document, linked by 85% of their four-word shingles."""
+    return similarity_classes(read_table(spark, data_dir, "documents"), n_words=4, percent=85)
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How toxic every document is, and where, learned from the labels that are not held out."""
+    docs, labels = (read_table(spark, data_dir, name) for name in ("documents", "labels"))
+    model = learn_toxicity(docs, labels.where(~held_out()))
+    spans = F.transform("toxic_spans", lambda span: F.concat_ws(":", span["start"], span["end"]))
+    return score_toxicity(docs, model).select(
+        "doc_id",
+        held_out(),
+        "score",
+        (F.col("score") >= MIN_TOXIC_SCORE).cast("int").alias("predicted"),
+        F.array_join(spans, ",").alias("toxic_spans"),
+    )
+
+
+def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much every document looks like prose, and whether to keep it. No labels are used."""
+    docs = read_table(spark, data_dir, "documents")
+    scored = score_quality(docs, learn_quality(docs))
+    return scored.select("doc_id", "score", (F.col("score") >= MIN_QUALITY_SCORE).alias("keep"))

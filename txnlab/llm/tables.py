@@ -77,6 +77,7 @@ def let(value: Column, body: Callable[[Column], Column]) -> Column:
     return F.transform(F.array(value), lambda bound: body(bound))[0]
 
 
-def draw(*columns: Column | str) -> Column:
-    """A number from 0 to below 1 that looks random but depends only on ``columns``."""
-    return F.shiftrightunsigned(F.xxhash64(*columns), 11) / float(1 << 53)
+def sub_array(values: Column, start: Column, end: Column) -> Column:
+    """``values[start:end]`` within bounds. In a lambda, ``slice`` would copy the whole array."""
+    picked = F.transform(F.sequence(start, end - 1), lambda i: F.get(values, i))
+    return F.when(start < end, picked).otherwise(F.array())

@@ -24,6 +24,7 @@ from txnlab.sources.files import write_bytes
 
 # Texts are worked on in slices of about this size, so that temporary arrays stay in the cache.
 SLICE_BYTES = 128 * 1024
+SLICE_TEXTS = 1024
 
 _SHIPPING = threading.Lock()
 _SUPPLIED: weakref.WeakSet[SparkContext] = weakref.WeakSet()
@@ -48,8 +49,8 @@ def ship_library(spark: SparkSession) -> None:
 
 
 def text_slices(texts: pa.Array) -> Iterator[list[str]]:
-    """Consecutive runs of whole texts, each of about ``SLICE_BYTES``."""
-    sizes = pc.binary_length(texts).to_numpy()
+    """Runs of whole texts, each of about ``SLICE_BYTES`` and at most ``SLICE_TEXTS``."""
+    sizes = pc.binary_length(texts).to_numpy() + SLICE_BYTES // SLICE_TEXTS
     slots = (np.cumsum(sizes) - sizes) // SLICE_BYTES
     starts = np.flatnonzero(np.diff(slots, prepend=-1))
     for start, end in zip(starts, [*starts[1:], len(texts)]):
@@ -84,3 +85,18 @@ def with_text_results(
     result = unused_name(docs, "result")
     computed = docs.withColumn(result, text_results(whole_text(text)))
     return computed.withColumns({name: F.col(result)[name] for name in struct.names}).drop(result)
+
+
+def collect_sample(
+    docs: DataFrame, max_rows: int, compute: Callable[[list[str]], Sequence], schema: str
+) -> pa.Table:
+    """``with_text_results`` for at most ``max_rows`` documents, collected without their texts.
+
+    The sample is the documents with the smallest hashes, so it is the same in every run. Those
+    hashes are found first, which spares all other texts the computation.
+    """
+    draw = F.xxhash64("doc_id", "text").alias("draw")
+    (last,) = docs.select(draw).orderBy("draw").limit(max_rows).agg(F.max("draw")).first()
+    sample = docs.select("*", draw).where(F.col("draw") <= F.lit(last))
+    rows = with_text_results(sample, compute, schema).drop("text").dropDuplicates(["draw"])
+    return rows.toArrow().sort_by("draw")
