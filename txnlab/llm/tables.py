@@ -32,11 +32,14 @@ def unused_name(df: DataFrame, name: str) -> str:
 
 
 def attach(docs: DataFrame, results: DataFrame) -> DataFrame:
-    """``docs`` with the columns of ``results``, which has at most one row per ``row_key``."""
+    """``docs`` with the columns of ``results``, which has at most one row per ``row_key``.
+
+    Results grow with the corpus, so they are never broadcast. A hash join spares sorting the texts.
+    """
     key = unused_name(docs, "row")
     results = results.withColumnRenamed("row", key)
     keyed = docs.drop(*results.columns).withColumn(key, row_key())
-    return keyed.join(results, key, "left").drop(key)
+    return keyed.join(results.hint("shuffle_hash"), key, "left").drop(key)
 
 
 def without(docs: DataFrame, rows: DataFrame) -> DataFrame:
