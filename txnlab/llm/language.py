@@ -19,9 +19,10 @@ from pyspark.sql import functions as F
 
 from txnlab.llm.arrays import bloom_slots, hash_windows, owners_of, room_of, tally
 from txnlab.llm.tables import unused_name, whole_text
-from txnlab.llm.tasks import ship_library, text_slices, with_text_results
+from txnlab.llm.tasks import text_slices, with_text_results
 from txnlab.llm.words import Kind, code_points, folded_alphabet
 from txnlab.runtime import literal_table, store
+from txnlab.workers import ship_library
 
 UNDETERMINED = "und"
 MAX_LANGUAGES = 1024

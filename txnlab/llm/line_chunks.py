@@ -18,9 +18,9 @@ from txnlab.llm.tables import (
     broadcast_if_small,
     let,
     row_key,
-    salt_of,
     salted_totals,
     sub_array,
+    with_salt,
 )
 from txnlab.runtime import store
 
@@ -67,12 +67,8 @@ def repeated_chunks(docs: DataFrame, window: int = 2, min_lines: int = 2) -> Dat
     chunks = chunks.withColumn("hash", _content_hash(F.col("content")))
     counts = chunks.groupBy("hash").count()
     repeated = store(counts.where(F.col("count") > 1).select("hash"), "repeated-chunk-hashes")
-    suspects = store(
-        chunks.join(broadcast_if_small(repeated), "hash", "left_semi").select(
-            "row", "first_line", "n_lines", "content", salt_of("row", "first_line")
-        ),
-        "suspect-chunks",
-    )
+    suspects = chunks.join(broadcast_if_small(repeated), "hash", "left_semi")
+    suspects = with_salt(store(suspects, "suspect-chunks"), "row", "first_line")
     place = F.struct(F.col("row.doc_id").isNull().alias("lacks_id"), "row", "first_line")
     firsts = salted_totals(suspects, "content", {"first": (F.min, place)})
     later = suspects.join(firsts, ["content", "salt"]).where(place != F.col("first"))

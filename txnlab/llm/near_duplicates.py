@@ -20,9 +20,9 @@ from txnlab.llm.set_join import Threshold, link_sets
 from txnlab.llm.tables import (
     broadcast_if_small,
     row_key,
-    salt_of,
     salted_totals,
     unused_name,
+    with_salt,
     without,
 )
 from txnlab.llm.tasks import with_text_results
@@ -144,16 +144,13 @@ def _classes(sets: DataFrame, links: DataFrame) -> DataFrame:
     roots = connected_components(links.select(F.col("set_id").alias("node"), "peer"))
     partners = links.groupBy("set_id").agg(F.sum("n_links").alias("partners"))
     linked = partners.join(roots.withColumnRenamed("node", "set_id"), "set_id")
-    labelled = store(
-        sets.join(linked, "set_id", "left").select(
-            "set_id",
-            "first",
-            F.coalesce("root", "set_id").alias("root"),
-            (F.col("copies") - 1 + F.coalesce("partners", F.lit(0))).alias("n_links"),
-            salt_of("set_id"),
-        ),
-        "set-components",
+    labelled = sets.join(linked, "set_id", "left").select(
+        "set_id",
+        "first",
+        F.coalesce("root", "set_id").alias("root"),
+        (F.col("copies") - 1 + F.coalesce("partners", F.lit(0))).alias("n_links"),
     )
+    labelled = with_salt(store(labelled, "set-components"), "set_id")
     heads = salted_totals(labelled, "root", {"head": (F.min, F.col("first"))})
     return labelled.join(heads, ["root", "salt"]).select(
         "set_id", "n_links", F.col("head.row").alias("head")

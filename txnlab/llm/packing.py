@@ -17,8 +17,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from txnlab.llm.tables import unused_name
-from txnlab.llm.tasks import ship_library
 from txnlab.runtime import store
+from txnlab.workers import ship_library
 
 _ROUNDING_FUNCTIONS = 64
 _PLACEMENT = (

@@ -21,9 +21,9 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from txnlab.llm.arrays import as_ragged, offsets_of, owners_of, ranges
-from txnlab.llm.tables import broadcast_if_small, let, salt_of, salted_totals
-from txnlab.llm.tasks import ship_library
+from txnlab.llm.tables import broadcast_if_small, let, salted_totals, with_salt
 from txnlab.runtime import store
+from txnlab.workers import ship_library
 
 # These steer the cost only; the result is the same for any values.
 _RARE_SETS = 8
@@ -67,10 +67,8 @@ def link_sets(sets: DataFrame, threshold: Threshold, boundary: int | None = None
     def join_tile(tile: pa.Table) -> pa.Table:
         return _join_tile(tile, threshold, boundary)
 
-    postings = ordered.select(
-        "set_id", "size", F.inline(_signatures(threshold, boundary)), salt_of("set_id")
-    )
-    tiles = _deal_to_tiles(postings, ordered).groupBy("cell", "low", "high")
+    postings = ordered.select("set_id", "size", F.inline(_signatures(threshold, boundary)))
+    tiles = _deal_to_tiles(with_salt(postings, "set_id"), ordered).groupBy("cell", "low", "high")
     return store(tiles.applyInArrow(join_tile, "set_id long, peer long, n_links long"), "links")
 
 
@@ -121,7 +119,7 @@ def _rare_first(sets: DataFrame) -> DataFrame:
 
 
 def _signatures(threshold: Threshold, boundary: int) -> Column:
-    """A set's ``(signature, seeks)``. Without ``seeks`` it is only listed, for large sets to find."""
+    """A set's ``(signature, seeks)``. Without ``seeks`` it is only there to be found."""
     size = F.col("size")
     is_large = size > boundary
 
@@ -221,8 +219,9 @@ def _join_tile(tile: pa.Table, threshold: Threshold, boundary: int) -> pa.Table:
     peers, n_links = ids.copy(), np.zeros(len(ids), np.int64)
     for own in np.flatnonzero(blocks == tile["low"][0].as_py()):
         others = lists.scan(own)
-        smaller, larger = np.minimum(sizes[others], sizes[own]), np.maximum(sizes[others], sizes[own])
-        others = others[(others >= max(own + 1, first_partner)) & threshold.is_met(smaller, larger)]
+        others = others[others >= max(own + 1, first_partner)]
+        smaller = np.minimum(sizes[others], sizes[own])
+        others = others[threshold.is_met(smaller, sizes[others] + sizes[own] - smaller)]
         if not len(others):
             continue
         holder[codes[offsets[own] : offsets[own + 1]]] = own

@@ -8,7 +8,6 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 MAX_BROADCAST_ROWS = 1_000_000
-SALTS = 1024
 
 Aggregate = Callable[[Column], Column]
 
@@ -54,9 +53,10 @@ def broadcast_if_small(table: DataFrame) -> DataFrame:
     return F.broadcast(table) if table.count() <= MAX_BROADCAST_ROWS else table
 
 
-def salt_of(*columns: Column | str) -> Column:
-    """The column ``salt``, which deals the rows of a hot key out by other columns."""
-    return F.pmod(F.xxhash64(*columns), F.lit(SALTS)).cast("int").alias("salt")
+def with_salt(df: DataFrame, *columns: str) -> DataFrame:
+    """Add ``salt``, by which ``columns`` deal a hot key's rows out to all shuffle partitions."""
+    n_salts = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return df.withColumn("salt", F.pmod(F.xxhash64(*columns), F.lit(n_salts)).cast("int"))
 
 
 def salted_totals(

@@ -2,51 +2,23 @@
 
 from __future__ import annotations
 
-import io
-import threading
-import weakref
-import zipfile
 from collections.abc import Callable, Iterator, Sequence
-from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark import SparkContext
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import StructType
 
 from txnlab.llm.tables import unused_name, whole_text
-from txnlab.runtime import scratch_dir
-from txnlab.sources.files import write_bytes
+from txnlab.workers import ship_library
 
 # Texts are worked on in slices of about this size, so that temporary arrays stay in the cache.
 SLICE_BYTES = 128 * 1024
 SLICE_TEXTS = 1024
 
-_SHIPPING = threading.Lock()
-_SUPPLIED: weakref.WeakSet[SparkContext] = weakref.WeakSet()
-
-
-def ship_library(spark: SparkSession) -> None:
-    """Make this library importable in Python workers, including those of later executors."""
-    with _SHIPPING:
-        if spark.sparkContext in _SUPPLIED:
-            return
-        package = Path(__file__).parents[1]
-        # A library imported from an archive was submitted with the job and is there already.
-        if package.is_dir():
-            content = io.BytesIO()
-            with zipfile.ZipFile(content, "w") as archive:
-                for source in package.rglob("*.py"):
-                    archive.writestr(str(source.relative_to(package.parent)), source.read_bytes())
-            path = f"{scratch_dir(spark, package.name)}.zip"
-            write_bytes(spark, path, content.getvalue())
-            spark.sparkContext.addPyFile(path)
-        _SUPPLIED.add(spark.sparkContext)
-
 
 def text_slices(texts: pa.Array) -> Iterator[list[str]]:
     """Runs of whole texts, each of about ``SLICE_BYTES`` and at most ``SLICE_TEXTS``."""

@@ -23,9 +23,10 @@ from txnlab.llm.arrays import as_lists, as_ragged, hash_windows, mix, room_of, t
 from txnlab.llm.crf import ChainCrf
 from txnlab.llm.fitting import LogisticModel
 from txnlab.llm.tables import broadcast_if_small, whole_text
-from txnlab.llm.tasks import collect_sample, ship_library, text_slices, with_text_results
+from txnlab.llm.tasks import collect_sample, text_slices, with_text_results
 from txnlab.llm.words import Words
 from txnlab.runtime import store
+from txnlab.workers import ship_library
 
 STEM_LETTERS = (5, 7)
 SNIPPET_WORDS = 12

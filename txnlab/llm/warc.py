@@ -22,8 +22,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from txnlab.llm.tables import salt_of, salted_totals, whole_text
-from txnlab.llm.tasks import ship_library
+from txnlab.llm.tables import salted_totals, whole_text, with_salt
 from txnlab.llm.warc_format import (
     Record,
     WarcError,
@@ -35,6 +34,7 @@ from txnlab.llm.warc_format import (
 )
 from txnlab.runtime import store
 from txnlab.sources.files import exists, qualified
+from txnlab.workers import ship_library
 
 RECORD_SCHEMA = pa.schema(
     [
@@ -105,16 +105,15 @@ def read_warc(spark: SparkSession, folder: str, strict: bool = True) -> DataFram
 
 def _plan_records(pages: DataFrame, min_revisit_bytes: int) -> DataFrame:
     """The pages with ``payload``, ``digest`` and, for revisits, ``refers_to``."""
-    records = pages.select(
-        "page_id", "url", whole_text("html").cast("binary").alias("payload")
-    ).select("*", F.sha1("payload").alias("digest"), salt_of("page_id", "url"))
+    payloads = pages.select("page_id", "url", whole_text("html").cast("binary").alias("payload"))
+    records = with_salt(payloads, "page_id", "url").withColumn("digest", F.sha1("payload"))
     originals = salted_totals(
         records.where(F.length("payload") >= min_revisit_bytes),
         "digest",
         {"original": (F.max, F.col("page_id")), "copies": (F.sum, F.lit(1))},
     ).where(F.col("copies") > 1)
     refers_to = F.when(~F.col("page_id").eqNullSafe(F.col("original")), F.col("original"))
-    return records.join(originals, ["digest", "salt"], "left").select(
+    return records.join(originals.hint("shuffle_hash"), ["digest", "salt"], "left").select(
         "page_id", "url", "payload", "digest", refers_to.alias("refers_to")
     )
 
