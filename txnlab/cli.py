@@ -7,6 +7,7 @@ import inspect
 import logging
 from collections.abc import Callable, Sequence
 from dataclasses import fields, replace
+from types import ModuleType
 from typing import get_type_hints
 
 from pyspark.sql import DataFrame
@@ -49,11 +50,11 @@ JOB_MODULES = (
 )
 
 
-def jobs() -> dict[str, Job]:
-    """The public functions of ``JOB_MODULES`` that turn ``(spark, data_dir)`` into a table."""
+def jobs(modules: Sequence[ModuleType] = JOB_MODULES) -> dict[str, Job]:
+    """The public functions of ``modules`` that turn ``(spark, data_dir)`` into a table."""
     return {
         name: function
-        for module in JOB_MODULES
+        for module in modules
         for name, function in inspect.getmembers(module, inspect.isfunction)
         if function.__module__ == module.__name__
         and not name.startswith("_")
@@ -62,11 +63,11 @@ def jobs() -> dict[str, Job]:
     }
 
 
-def build_parser() -> argparse.ArgumentParser:
+def build_parser(modules: Sequence[ModuleType] = JOB_MODULES) -> argparse.ArgumentParser:
     """One subcommand per job, with an option for each further parameter of its function."""
-    parser = argparse.ArgumentParser(prog="txnlab", description="Run a job on payment tables.")
+    parser = argparse.ArgumentParser(prog="txnlab", description="Run a job on a data folder.")
     commands = parser.add_subparsers(required=True, metavar="JOB")
-    for name, job in jobs().items():
+    for name, job in jobs(modules).items():
         description = inspect.getdoc(job)
         summary = description.splitlines()[0].replace("%", "%%")
         command = commands.add_parser(name, help=summary, description=description)
@@ -96,6 +97,8 @@ def _add_option(command: argparse.ArgumentParser, parameter: inspect.Parameter,
         group.add_argument("--full-run", action="store_true", help="start from the long schedule")
         for setting in fields(BoostingSettings):
             group.add_argument(_flag(setting.name), type=type(setting.default))
+    elif kind == Sequence[int]:
+        command.add_argument(flag, type=int, nargs="+", default=default)
     else:
         required = default is inspect.Parameter.empty
         command.add_argument(
@@ -113,9 +116,9 @@ def job_arguments(args: argparse.Namespace) -> dict:
     return {parameter.name: given[parameter.name] for parameter in _job_options(args.job)}
 
 
-def main(argv: Sequence[str] | None = None) -> None:
+def main(argv: Sequence[str] | None = None, modules: Sequence[ModuleType] = JOB_MODULES) -> None:
     """Run the job that the command line names."""
-    args = build_parser().parse_args(argv)
+    args = build_parser(modules).parse_args(argv)
     logging.basicConfig(format="%(asctime)s %(name)s: %(message)s")
     logging.getLogger("txnlab").setLevel(logging.INFO)
     result = args.job(build_session(), args.data_dir, **job_arguments(args))
