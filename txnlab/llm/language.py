@@ -142,7 +142,12 @@ def identify_languages(docs: DataFrame, filters: LanguageFilters) -> DataFrame:
 
 
 def keep_identified(docs: DataFrame, filters: LanguageFilters, min_score: float = 0.5) -> DataFrame:
-    """The documents, unchanged, whose text reaches ``min_score`` in a learned language."""
+    """The documents, unchanged, whose text reaches ``min_score`` in a learned language.
+
+    If no language was learned there is nothing to judge by, and every text with a letter stays.
+    """
+    if not filters.languages:
+        return docs.where(whole_text().rlike(r"\p{L}"))
     lang, score = unused_name(docs, "lang_pred"), unused_name(docs, "score")
     scored = with_text_results(docs, filters.predict, f"{lang} string, {score} double")
     accepted = (F.col(lang) != UNDETERMINED) & (F.col(score) >= min_score)

@@ -64,11 +64,10 @@ def collect_sample(
 ) -> pa.Table:
     """``with_text_results`` for at most ``max_rows`` documents, collected without their texts.
 
-    The sample is the documents with the smallest hashes, so it is the same in every run. Those
-    hashes are found first, which spares all other texts the computation.
+    Documents are drawn by a hash of id and text, so the sample is the same in every run and a
+    repeated row is in it at most once.
     """
-    draw = F.xxhash64("doc_id", "text").alias("draw")
-    (last,) = docs.select(draw).orderBy("draw").limit(max_rows).agg(F.max("draw")).first()
-    sample = docs.select("*", draw).where(F.col("draw") <= F.lit(last))
+    draw = F.shiftrightunsigned(F.xxhash64("doc_id", "text"), 11) / float(1 << 53)
+    sample = docs.withColumn("draw", draw).where(F.col("draw") * docs.count() < max_rows)
     rows = with_text_results(sample, compute, schema).drop("text").dropDuplicates(["draw"])
-    return rows.toArrow().sort_by("draw")
+    return rows.orderBy("draw").limit(max_rows).toArrow()
