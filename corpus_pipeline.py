@@ -24,7 +24,7 @@ from txnlab.sources.parquet import read_table
 def filter_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop texts that are null, have no letter, or fit none of the languages in ``lang``.
 
-    A document needs no ``lang`` of its own to stay, but if none has one, none is recognised.
+    A document needs no ``lang`` of its own. If none has one, all that have a letter stay.
     """
     return keep_identified(docs, learn_languages(docs))
 
