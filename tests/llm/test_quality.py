@@ -52,7 +52,8 @@ def test_measures_and_votes_of_a_small_text():
             "n_words": 8,
         }
     )
-    labellers = [Labeller("n_words", (good, 99), (least, 99), 1) for good, least in [(8, 0), (9, 8), (9, 9)]]
+    limits = [(8, 0), (9, 8), (9, 9)]
+    labellers = [Labeller("n_words", (good, 99), (least, 99), 1) for good, least in limits]
     assert cast_votes(texts, labellers).tolist() == [[GOOD, ABSTAIN, BAD], [ABSTAIN] * 3]
 
 

@@ -22,10 +22,8 @@ def connected_components(edges: DataFrame) -> DataFrame:
     both_ways = F.array(F.struct(node, peer), F.struct(peer.alias("node"), node.alias("peer")))
     edges, merges = edges.where(node != peer), []
     for step in count():
-        own_rank, peer_rank = (F.xxhash64(end, F.lit(step)) if step else end for end in (node, peer))
-        root = F.min_by(
-            F.when(peer_rank < own_rank, peer).otherwise(node), F.least(own_rank, peer_rank)
-        )
+        own, other = (F.xxhash64(end, F.lit(step)) if step else end for end in (node, peer))
+        root = F.min_by(F.when(other < own, peer).otherwise(node), F.least(own, other))
         merged = edges.select(F.inline(both_ways)).groupBy("node").agg(root.alias("root"))
         merges.append(store(merged, "component-merges"))
         edges = store(_contract(edges, merges[-1]), "component-edges")

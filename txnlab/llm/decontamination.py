@@ -53,7 +53,7 @@ class SeedFamily:
             raise ValueError("these masks would miss some overlaps")
 
     def tolerance(self, length: int) -> int:
-        """How many changes among ``length`` words the masks are sure to survive; -1 if none fits."""
+        """How many changes among ``length`` words the masks always survive; -1 if none fits."""
         placements = [
             {start + place for place in _ones(mask)}
             for mask in self.masks

@@ -58,7 +58,7 @@ def parse_digest(label: str) -> tuple[str, bytes]:
 
 
 def digest_holds(label: str | None, content: bytes) -> bool:
-    """Whether ``content`` has the digest ``label``. Digests are optional, so a missing one holds."""
+    """Whether ``content`` has the digest ``label``. A missing digest is allowed."""
     if label is None:
         return True
     algorithm, value = parse_digest(label)
