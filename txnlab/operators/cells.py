@@ -1,7 +1,7 @@
 """The same aggregation for each of many columns, in one query.
 
-The columns of each type are unpivoted inside the tasks that read them and aggregated there. Values
-keep their type, every column is read once, only partial results are shuffled, and the number of
+All columns are unpivoted together inside the tasks that read them, and aggregated there. Values
+keep their type, the input is computed once, only partial results are shuffled, and the number of
 jobs does not depend on the number of columns.
 """
 
@@ -10,12 +10,12 @@ from __future__ import annotations
 import math
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, FractionalType, IntegralType
 
 from txnlab.functions.sql_text import array_literal, is_finite_sql, quoted
-from txnlab.operators.tables import require_columns, union_all
+from txnlab.operators.tables import require_columns
 
 # Stands for the column at hand in the aggregates of ``column_stats``.
 VALUE = "<value>"
@@ -27,7 +27,8 @@ IS_NULL_VALUE = "(long_value IS NULL AND double_value IS NULL AND text_value IS
 IS_USABLE_VALUE = f"(NOT {IS_NULL_VALUE} AND coalesce({is_finite_sql('double_value')}, true))"
 
 # With 128 groups or more in a task, Spark sorts all input rows before it updates a sketch.
-_MAX_GROUPS = 60
+_MAX_GROUPS = 36
+_HASH_BUCKETS = 256
 
 
 def num_value() -> Column:
@@ -35,6 +36,11 @@ def num_value() -> Column:
     return F.expr("coalesce(double_value, double(long_value)) AS num_value")
 
 
+def numeric_order() -> list[Column]:
+    """Sorts the ``value_counts`` of numbers, also integers too large for a double to tell apart."""
+    return [F.expr("coalesce(double_value, double(long_value))"), F.col("long_value")]
+
+
 def cell_type(data_type: DataType) -> str:
     """The SQL type in which values of ``data_type`` are compared and counted."""
     if isinstance(data_type, IntegralType):
@@ -54,19 +60,13 @@ def _by_type(df: DataFrame, columns: Sequence[str]) -> dict[str, list[str]]:
 
 
 def _unpivot(
-    df: DataFrame, sql_type: str, lanes: Sequence[Sequence[str]], keep: Sequence[str]
+    df: DataFrame, lanes: Sequence[tuple[str, Sequence[str]]], length: int, keep: Sequence[str]
 ) -> DataFrame:
-    """One row per input row and ``_position``, with that column of lane i as ``_value<i>``."""
-    kept = [quoted(name) for name in keep]
-    entries = [", ".join(f"{sql_type}({quoted(name)})" for name in names) for names in lanes]
+    """One row per input row and ``_position`` below ``length``, with lane i as ``_lane<i>``."""
+    entries = [", ".join(f"{kind}({quoted(name)})" for name in names) for kind, names in lanes]
     arrays = [f"array({values}) AS _lane{lane}" for lane, values in enumerate(entries)]
-    # The arrays are never empty. The outer form only stops the optimizer from building each one a
-    # second time to check that.
-    cells = df.selectExpr(*kept, *arrays).selectExpr(
-        "*", "posexplode_outer(_lane0) AS (_position, _value0)"
-    )
-    others = [f"get(_lane{lane}, _position) AS _value{lane}" for lane in range(1, len(lanes))]
-    return cells.selectExpr(*kept, "_position", "_value0", *others)
+    positions = f"explode(sequence(0, {length - 1})) AS _position"
+    return df.selectExpr(*map(quoted, keep), *arrays).selectExpr("*", positions)
 
 
 def column_stats(
@@ -81,25 +81,42 @@ def column_stats(
     They may also read the columns in ``using``. The result has ``column_name``, the ``by``
     columns and the aggregates, and no rows if ``df`` has none.
     """
-    groups = [quoted(name) for name in by]
-    parts = []
-    for sql_type, names in _by_type(df, columns).items():
+    groups, lanes = [quoted(name) for name in by], []
+    for kind, names in _by_type(df, columns).items():
         n_lanes = math.ceil(len(names) / _MAX_GROUPS)
-        lanes = [names[lane::n_lanes] for lane in range(n_lanes)]
-        fields = ", ".join(f"{sql} AS {quoted(name)}" for name, sql in aggregates.items())
-        results = ", ".join(
-            f"struct(get({array_literal(lane_names, 'string')}, _position) AS column_name, "
-            f"{fields.replace(VALUE, f'_value{lane}')})"
-            for lane, lane_names in enumerate(lanes)
-        )
-        stats = (
-            _unpivot(df, sql_type, lanes, [*by, *using])
-            .groupBy("_position", *groups)
-            .agg(F.expr(f"array({results}) AS _results"))
-            .selectExpr("inline(_results)", *groups)
-        )
-        parts.append(stats.where("column_name IS NOT NULL"))
-    return union_all(parts).select("column_name", *groups, *map(quoted, aggregates))
+        lanes += [(kind, names[lane::n_lanes]) for lane in range(n_lanes)]
+    values = [f"get(_lane{lane}, _position) AS _value{lane}" for lane in range(len(lanes))]
+    fields = ", ".join(f"{sql} AS {quoted(name)}" for name, sql in aggregates.items())
+    results = ", ".join(
+        f"struct(get({array_literal(names, 'string')}, _position) AS column_name, "
+        f"{fields.replace(VALUE, f'_value{lane}')})"
+        for lane, (_, names) in enumerate(lanes)
+    )
+    return (
+        _unpivot(df, lanes, max(len(names) for _, names in lanes), [*by, *using])
+        .selectExpr("*", *values)
+        .groupBy("_position", *groups)
+        .agg(F.expr(f"array({results}) AS _results"))
+        .selectExpr("inline(_results)", *groups)
+        .where("column_name IS NOT NULL")
+        .select("column_name", *groups, *map(quoted, aggregates))
+    )
+
+
+def _cells(df: DataFrame, columns: Sequence[str], keep: Sequence[str]) -> tuple[DataFrame, list]:
+    """One row per cell with ``_position`` and the value columns, and the name at each position."""
+    lanes, names = list(_by_type(df, columns).items()), []
+    values = {kind: f"{kind}(NULL)" for kind in VALUE_COLUMN_BY_TYPE}
+    for lane, (kind, lane_names) in enumerate(lanes):
+        values[kind] = f"get(_lane{lane}, _position - {len(names)})"
+        names += lane_names
+    typed = [f"{values[kind]} AS {name}" for kind, name in VALUE_COLUMN_BY_TYPE.items()]
+    cells = _unpivot(df, lanes, len(names), keep)
+    return cells.selectExpr("_position", *map(quoted, keep), *typed), names
+
+
+def _name_at_position(names: Sequence[str]) -> str:
+    return f"{array_literal(names, 'string')}[_position] AS column_name"
 
 
 def value_counts(
@@ -110,25 +127,46 @@ def value_counts(
     With a 0/1 column ``flag`` there is also ``n_flagged``, the rows where it is 1. Null is a
     value, NaN is another, -0.0 counts as 0.0 and text compares exactly.
     """
-    groups = [quoted(name) for name in by]
+    groups = [*map(quoted, by), *VALUE_COLUMNS]
     counts, keep = {"n": "count(*)"}, list(by)
     if flag:
         counts["n_flagged"] = f"count_if({quoted(flag)} = 1)"
         keep.append(flag)
-    parts = []
-    for sql_type, names in _by_type(df, columns).items():
-        values = [
-            f"{kind}({'_value0' if kind == sql_type else 'NULL'}) AS {name}"
-            for kind, name in VALUE_COLUMN_BY_TYPE.items()
-        ]
-        column_name = f"{array_literal(names, 'string')}[_position] AS column_name"
-        parts.append(
-            _unpivot(df, sql_type, [names], keep)
-            .groupBy("_position", *groups, "_value0")
-            .agg(*(F.expr(f"{sql} AS {name}") for name, sql in counts.items()))
-            .selectExpr(column_name, *groups, *values, *counts)
-        )
-    return union_all(parts)
+    cells, names = _cells(df, columns, keep)
+    return (
+        cells.groupBy("_position", *groups)
+        .agg(*(F.expr(f"{sql} AS {name}") for name, sql in counts.items()))
+        .selectExpr(_name_at_position(names), *groups, *counts)
+    )
+
+
+def heavy_value_counts(df: DataFrame, columns: Sequence[str], min_share: float) -> DataFrame:
+    """The ``value_counts``, with ``share``, of the values that fill over ``min_share`` of the rows.
+
+    A first pass counts each column's rows in a fixed number of hash buckets. A heavy value can only
+    lie in a heavy bucket, so a second pass reads the columns that have one and counts the values
+    in it. The result is exact, although the other values are never shuffled.
+    """
+    bucket = F.expr(f"pmod(hash({', '.join(VALUE_COLUMNS)}), {_HASH_BUCKETS})")
+    cells, names = _cells(df, columns, [])
+    heavy = (
+        cells.groupBy("_position", bucket.alias("bucket"))
+        .agg(F.count("*").alias("n"))
+        .withColumn("n_rows", F.sum("n").over(Window.partitionBy("_position")))
+        .where(F.col("n") / F.col("n_rows") > min_share)
+        .selectExpr(_name_at_position(names), "bucket", "n_rows")
+        .collect()
+    )
+    cells, names = _cells(df, [found.column_name for found in heavy] or columns, [])
+    wanted = [names.index(found.column_name) * _HASH_BUCKETS + found.bucket for found in heavy]
+    return (
+        cells.where((F.col("_position") * _HASH_BUCKETS + bucket).isin(wanted))
+        .groupBy("_position", *VALUE_COLUMNS)
+        .agg(F.count("*").alias("n"))
+        .selectExpr(_name_at_position(names), *VALUE_COLUMNS, "n")
+        .withColumn("share", F.col("n") / max((found.n_rows for found in heavy), default=1))
+        .where(F.col("share") > min_share)
+    )
 
 
 def for_every_column(stats: DataFrame, columns: Sequence[str], zero: Sequence[str]) -> DataFrame:

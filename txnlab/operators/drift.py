@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from txnlab.functions.numeric import ratio
 from txnlab.operators.cells import IS_NULL_VALUE, VALUE_COLUMNS, for_every_column, value_counts
 from txnlab.operators.tables import select_columns
+from txnlab.runtime import materialize
 
 
 def paired_counts(train: DataFrame, test: DataFrame, columns: Sequence[str]) -> DataFrame:
@@ -34,8 +35,8 @@ def share_shift(train: DataFrame, test: DataFrame, columns: Sequence[str]) -> Da
     The shift is the total variation distance between the value shares, null included: 0 for equal
     shares, 1 without a common value, and null if a table is empty.
     """
-    counts = paired_counts(train, test, columns)
-    # Every column counts every row once, so the row totals come from the same shuffle.
+    counts = materialize(paired_counts(train, test, columns).drop(*VALUE_COLUMNS))
+    # Every column counts every row once, so the row totals come from the same counts.
     totals = [(F.sum(name) / len(columns)).alias(name) for name in ("n_train", "n_test")]
     counts = counts.withColumn("all", counts.agg(F.struct(*totals)).scalar())
     train_share = ratio("n_train", F.col("all.n_train"))

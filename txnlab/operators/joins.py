@@ -8,10 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from txnlab.operators.tables import require_columns
-from txnlab.runtime import estimated_bytes
 
-# A table this small fits one task whatever its keys, so it is not searched for hot ones.
-SMALL_TABLE_BYTES = 1024 * 1024
 HOT_KEY_ROWS = 10_000
 # A broadcast join emits all matches of a row from one task, so beyond this it is ruled out.
 MAX_TASK_MATCHES = 1_000_000
@@ -32,7 +29,7 @@ def enrich(rows: DataFrame, details: DataFrame, key: str, flag: str | None = Non
     require_columns(details, [key], "The right table")
     if flag:
         details = details.withColumn(flag, F.lit(True))
-    hot = hot_keys(details, key) if estimated_bytes(details) > SMALL_TABLE_BYTES else {}
+    hot = hot_keys(details, key)
     if max(hot.values(), default=0) > MAX_TASK_MATCHES:
         details = details.hint("merge")
     joined = salted_left_join(rows, details, key, hot) if hot else rows.join(details, key, "left")
@@ -49,15 +46,13 @@ def hot_keys(df: DataFrame, key: str, min_rows: int = HOT_KEY_ROWS) -> dict:
 def salted_left_join(rows: DataFrame, details: DataFrame, key: str, hot: Iterable) -> DataFrame:
     """A left join in which the detail rows of each ``hot`` key are shared among many tasks.
 
-    The salt is the input partition: it separates exact copies, which a hash of the content would
-    not, and a retried task gives every row the same salt again.
+    The salt is a row's position, which separates exact copies and the rows of a single file. A
+    retried task must see the same order again, so ``details`` should be read from stored files.
     """
     is_hot = F.col(key).isin(*hot)
+    position = F.monotonically_increasing_id() + F.spark_partition_id()
     salted = details.withColumns(
-        {
-            "_salt": F.when(is_hot, F.spark_partition_id() % SALTS).otherwise(0),
-            "_found": F.lit(True),
-        }
+        {"_salt": F.when(is_hot, position % SALTS).otherwise(0), "_found": F.lit(True)}
     )
     last_salt = F.when(is_hot, SALTS - 1).otherwise(0)
     copies = rows.withColumn("_salt", F.explode(F.sequence(F.lit(0), last_salt)))

@@ -6,7 +6,6 @@ exactly. NaN and empty text are never counted as missing.
 
 from __future__ import annotations
 
-import math
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
@@ -20,14 +19,14 @@ from txnlab.operators.cells import (
     VALUE,
     column_stats,
     for_every_column,
+    heavy_value_counts,
     value_counts,
 )
-from txnlab.operators.tables import float_columns, stack
-from txnlab.runtime import materialize
+from txnlab.operators.tables import drop_columns, float_columns
+from txnlab.runtime import literal_table, map_concurrently
 
 # A column is uninformative when strictly more than this share of its rows look alike.
 MAX_SHARE = 0.9
-_GLIMPSE_ROWS = 500
 
 _PROFILE = {
     "n_rows": "sum(n)",
@@ -68,19 +67,17 @@ def null_counts(df: DataFrame) -> DataFrame:
 def find_constant(df: DataFrame) -> DataFrame:
     """The columns with at most one distinct value, and whether they are ``all_null``.
 
-    Any two different values clear a column, and nearly all columns show two within a few rows.
-    Only the others are then read and profiled over the whole table, so the answer is exact.
+    One pass finds each column's nulls and extremes. It compares 64-bit hashes, because taking the
+    extremes of text itself would make Spark sort all cells.
     """
-    glimpse = df.limit(_GLIMPSE_ROWS).toArrow()
-    suspects = [name for name in df.columns if not _surely_varies(glimpse[name].to_pylist())]
-    constant = profile(df, suspects or df.columns[:1]).where("n_distinct <= 1")
-    return constant.selectExpr("column_name", "n_null = n_rows AS all_null")
-
-
-def _surely_varies(values: Sequence) -> bool:
-    """Python holds each NaN to be different from the next, so they prove nothing here."""
-    others = {value for value in values if not (isinstance(value, float) and math.isnan(value))}
-    return len(others) > 1
+    aggregates = {
+        "n_filled": f"count({VALUE})",
+        "n_null": f"count_if({VALUE} IS NULL)",
+        "is_level": f"min(xxhash64({VALUE})) = max(xxhash64({VALUE}))",
+    }
+    stats = for_every_column(column_stats(df, df.columns, aggregates), df.columns, ["n_filled"])
+    constant = stats.where("n_filled = 0 OR (n_null = 0 AND is_level)")
+    return constant.selectExpr("column_name", "n_filled = 0 AS all_null")
 
 
 def find_sparse(df: DataFrame, max_share: float = MAX_SHARE) -> DataFrame:
@@ -91,13 +88,12 @@ def find_sparse(df: DataFrame, max_share: float = MAX_SHARE) -> DataFrame:
 
 def find_dominated(df: DataFrame, max_share: float = MAX_SHARE) -> DataFrame:
     """The columns whose commonest value fills more than ``max_share`` of the rows."""
-    tops = profile(df).selectExpr(
-        "column_name",
-        "top_count",
-        "try_divide(top_count, n_rows) AS top_share",
-        "n_null = top_count AS top_is_null",
+    heavy = heavy_value_counts(df, df.columns, max_share)
+    return heavy.groupBy("column_name").agg(
+        F.expr("max(n) AS top_count"),
+        F.expr("max(share) AS top_share"),
+        F.expr(f"max(if({IS_NULL_VALUE}, n, 0)) = max(n) AS top_is_null"),
     )
-    return tops.where(F.col("top_share") > max_share)
 
 
 def infinity_report(df: DataFrame) -> DataFrame:
@@ -131,23 +127,29 @@ def prune(
     """Drop from all tables each unprotected column that is sparse or dominated in any of them.
 
     ``decisions`` gives the reasons: ``column_name``, ``sparse_<table>``, ``dominated_<table>`` and
-    ``dropped``. The schemas depend on the data, so this profiles the tables at once and collects
-    the dropped names.
+    ``dropped``. The schemas depend on the data, so this screens the tables at once and collects
+    the flagged names.
     """
-    profiles = stack({name: profile(df) for name, df in tables.items()}, "table")
-    rules = {
-        "sparse": (ratio("n_null", "n_rows") > max_share).eqNullSafe(True),
-        "dominated": (ratio("top_count", "n_rows") > max_share).eqNullSafe(True),
-    }
-    flags = [
-        F.bool_or(applies & (F.col("table") == name)).alias(f"{reason}_{name}")
-        for reason, applies in rules.items()
-        for name in tables
-    ]
+    spark = next(iter(tables.values())).sparkSession
+
+    def heavy_values(name: str) -> list:
+        heavy = heavy_value_counts(tables[name], tables[name].columns, max_share)
+        return heavy.selectExpr("column_name", IS_NULL_VALUE).collect()
+
+    heavy = map_concurrently(spark, heavy_values, tables).values()
+    sparse = [{column for column, is_null in found if is_null} for found in heavy]
     # Null is a value, so a sparse column is also a dominated one.
-    is_dropped = F.bool_or(rules["dominated"]) & ~F.col("column_name").isin(list(protected))
-    decisions = materialize(
-        profiles.groupBy("column_name").agg(*flags, is_dropped.alias("dropped"))
+    dominated = [{column for column, _ in found} for found in heavy]
+    dropped = sorted(set().union(*dominated) - set(protected))
+    columns = dict.fromkeys(column for df in tables.values() for column in df.columns)
+    flags = [f"{reason}_{name}" for reason in ("sparse", "dominated") for name in tables]
+    decisions = literal_table(
+        spark,
+        [(name, *(name in found for found in (*sparse, *dominated, dropped))) for name in columns],
+        ", ".join(["column_name string", *(f"{flag} boolean" for flag in (*flags, "dropped"))]),
     )
-    dropped = sorted(row.column_name for row in decisions.where("dropped").collect())
-    return Pruning({name: df.drop(*dropped) for name, df in tables.items()}, dropped, decisions)
+    pruned = {
+        name: drop_columns(df, [column for column in df.columns if column in dropped])
+        for name, df in tables.items()
+    }
+    return Pruning(pruned, dropped, decisions)
