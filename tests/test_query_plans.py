@@ -47,6 +47,30 @@ def test_a_narrow_report_reads_only_its_columns(plan_of):
     }
 
 
+@pytest.mark.parametrize(
+    ("job", "n_splits"),
+    [
+        ("category_share_shift", 2),
+        ("column_profile", 2),
+        ("constant_columns", 2),
+        ("sparse_columns", 2),
+        ("approx_cardinality", 2),
+        ("unseen_test_categories", 2),
+        ("category_risk_ranking", 1),
+        ("categorical_cardinality", 1),
+        ("fraud_rate_by_missingness", 1),
+    ],
+)
+def test_a_split_is_joined_at_most_once(plan_of, job, n_splits):
+    assert len(re.findall(r"\(\d+\) SortMergeJoin", plan_of(job))) <= n_splits
+
+
+def test_distinct_scores_are_moved_once_for_their_order(plan_of):
+    shuffles = re.findall(r"Arguments: (\w+)partitioning\((.*)", plan_of("roc_auc"))
+    assert {kind for kind, _ in shuffles} == {"hash"}
+    assert sum("_slice" in keys for _, keys in shuffles) == 1
+
+
 def test_the_identity_table_is_never_forced_into_a_broadcast(plan_of):
     assert "Broadcast" not in plan_of("enrich_transactions")
 

@@ -15,9 +15,15 @@ from pyspark.sql import functions as F
 
 from txnlab.functions.numeric import is_finite
 from txnlab.functions.sql_text import as_column, quoted
-from txnlab.operators.cells import for_every_column, num_value, value_counts
+from txnlab.operators.cells import for_every_column, num_value, numeric_order, value_counts
 from txnlab.operators.folds import FOLD
-from txnlab.operators.ordering import SLICE, range_slices, running_totals, sum_of_earlier_slices
+from txnlab.operators.ordering import (
+    SLICE,
+    Order,
+    range_slices,
+    running_totals,
+    sum_of_earlier_slices,
+)
 from txnlab.operators.sketches import quantile_grid
 from txnlab.operators.tables import union_all
 from txnlab.runtime import literal_table
@@ -35,7 +41,7 @@ def class_counts(df: DataFrame, score: str, label: str, series: Sequence[str] =
     )
 
 
-def auc_of_counts(counts: DataFrame, series: Sequence[str], order: Sequence[str]) -> DataFrame:
+def auc_of_counts(counts: DataFrame, series: Sequence[str], order: Order) -> DataFrame:
     """``n_fraud``, ``n_other`` and ``auc`` per series, from class counts per distinct score.
 
     Each range of scores settles its own pairs in its own task. A fraud row also beats every other
@@ -45,8 +51,10 @@ def auc_of_counts(counts: DataFrame, series: Sequence[str], order: Sequence[str]
         Window.partitionBy(*series, SLICE).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
     )
     beaten = F.sum("n_other").over(so_far) - F.col("n_other") / 2
+    # Naming both counts here lets the slice bounds read the same shuffle as the rows do.
+    score = F.when(F.col("n_fraud") + F.col("n_other") > 0, as_column(order[0]))
     slices = (
-        range_slices(counts, order, series)
+        range_slices(counts, score, series)
         .withColumn("wins", F.col("n_fraud") * beaten)
         .groupBy(*series, SLICE)
         .agg(*(F.sum(name).alias(name) for name in ("n_fraud", "n_other", "wins")))
@@ -62,17 +70,14 @@ def auc_of_counts(counts: DataFrame, series: Sequence[str], order: Sequence[str]
 
 def auc(df: DataFrame, score: str, label: str, series: Sequence[str] = ()) -> DataFrame:
     """The exact ``auc`` of ``score``, with ``n_fraud`` and ``n_other``, overall or per series."""
-    return auc_of_counts(class_counts(df, score, label, series), series, ["score"])
+    return auc_of_counts(class_counts(df, score, label, series), series, [F.col("score")])
 
 
 def column_aucs(df: DataFrame, columns: Sequence[str], label: str) -> DataFrame:
     """The exact ``auc`` of each numeric column, taken as a score."""
     counts = value_counts(df, columns, flag=label).where(is_finite(num_value()))
-    order = ["long_value", "double_value"]
-    classes = counts.selectExpr(
-        "column_name", *order, "n_flagged AS n_fraud", "n - n_flagged AS n_other"
-    )
-    stats = auc_of_counts(classes, ["column_name"], order)
+    classes = counts.selectExpr("*", "n_flagged AS n_fraud", "n - n_flagged AS n_other")
+    stats = auc_of_counts(classes, ["column_name"], numeric_order())
     return for_every_column(stats, columns, zero=["n_fraud", "n_other"])
 
 
@@ -104,7 +109,7 @@ def estimate_column_aucs(
 def roc_points(df: DataFrame, score: str, label: str) -> DataFrame:
     """For every distinct score as ``threshold``, what flagging the rows at or above it does."""
     counts = class_counts(df, score, label)
-    return running_totals(counts, [F.desc("score")], ["n_fraud", "n_other"]).selectExpr(
+    return running_totals(counts, [-F.col("score")], ["n_fraud", "n_other"]).selectExpr(
         "score AS threshold",
         "running_n_fraud + running_n_other AS n_flagged",
         "running_n_fraud AS n_caught",

@@ -1,12 +1,12 @@
 """Row numbers, running totals and top-k lists that never put a whole series in one task.
 
-A window ordered over a whole table runs in a single task. Here the rows are range-partitioned
-into slices instead, each slice is totalled, and a row's result is the total of the earlier slices
-plus its result within its own.
+A window ordered over a whole table runs in a single task. Here the rows are cut into slices of
+consecutive values instead, each slice is totalled, and a row's result is the total of the earlier
+slices plus its result within its own.
 
 ``series`` names columns that start the count afresh. They are meant for a short, known list such
-as column names or folds: the table of slice totals is broadcast, and it has at most one row per
-shuffle partition plus one per series.
+as column names or folds: slice bounds and slice totals are broadcast, and each series has at most
+one of them per shuffle partition.
 """
 
 from __future__ import annotations
@@ -16,20 +16,35 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from txnlab.functions.numeric import finite_or_null
 from txnlab.runtime import materialize
 
 SLICE = "_slice"
 
+_MAX_SLICES = 4096
+
 Order = Sequence[Column | str]
 
 
-def range_slices(df: DataFrame, order: Order, series: Sequence[str] = ()) -> DataFrame:
-    """Add ``SLICE``, which numbers evenly sized, consecutive ranges of the sort order.
+def range_slices(df: DataFrame, value: Column, series: Sequence[str] = ()) -> DataFrame:
+    """Add ``SLICE``, which numbers evenly filled ranges of ``value``. No row is moved for it.
 
-    Spark draws the range bounds anew for each query, so a result that is read twice must be
-    materialized first.
+    Null lies in the first slice and NaN in the last. The bounds come from a sketch and may differ
+    between queries, so a result that is read twice must be materialized first.
     """
-    return df.repartitionByRange(*series, *order).withColumn(SLICE, F.spark_partition_id())
+    n_slices = min(int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")), _MAX_SLICES)
+    shares = F.expr(f"array({', '.join(f'{i / n_slices}D' for i in range(n_slices))})")
+    starts = F.percentile_approx(finite_or_null(value), shares, 4 * n_slices).alias("_starts")
+    if series:
+        sliced = df.join(F.broadcast(df.groupBy(*series).agg(starts)), list(series), "left")
+    else:
+        sliced = df.withColumn("_starts", df.agg(starts).scalar())
+    sliced = sliced.withColumns({SLICE: F.lit(0), "_value": value})
+    for power in reversed(range((n_slices - 1).bit_length())):
+        further = f"{SLICE} + {2**power}"
+        step = f"if(get(_starts, {further}) <= _value, {further}, {SLICE})"
+        sliced = sliced.withColumn(SLICE, F.expr(step))
+    return sliced.drop("_starts", "_value")
 
 
 def sum_of_earlier_slices(amount: str, series: Sequence[str]) -> Column:
@@ -58,13 +73,13 @@ def number_rows(
 
 
 def running_totals(
-    df: DataFrame, order: Order, amounts: Sequence[str], series: Sequence[str] = ()
+    df: DataFrame, order: Sequence[Column], amounts: Sequence[str], series: Sequence[str] = ()
 ) -> DataFrame:
     """Add ``running_<amount>``, up to and including each row, and the series' ``total_<amount>``.
 
-    ``order`` must leave no ties, so aggregate equal rows first.
+    ``order`` ascends, starts with a number and must leave no ties, so aggregate equal rows first.
     """
-    rows = materialize(range_slices(df, order, series))
+    rows = materialize(range_slices(materialize(df), order[0], series))
     slices = rows.groupBy(*series, SLICE).agg(*(F.sum(name).alias(name) for name in amounts))
     whole = Window.partitionBy(*series)
     offsets = slices.select(
