@@ -14,38 +14,58 @@ from txnlab.operators.profile import profile_of_counts
 from txnlab.plans.inputs import read_train
 from txnlab.plans.profiling import PROFILE_COLUMNS
 from txnlab.schema import TIME
-from txnlab.sources.commits import CommitLog
+from txnlab.sources.commits import CommitLog, Piece
 
 _STATE = "column_name string, long_value bigint, double_value double, text_value string, n bigint"
+# This many pieces of one size class are merged into one of the next.
+_PIECES_PER_MERGE = 8
 
 
 class StoredProfile:
     """An exact column profile that grows batch by batch.
 
-    Distinct and top counts cannot be added up, so the state is the count of every value. Each
-    merge commits the new counts together with the list of batches they cover.
+    Distinct and top counts cannot be added up, so the state is the count of every value. A batch
+    stores only its own counts. Pieces of like size are merged now and then, so that a count is
+    rewritten a logarithmic number of times and a read opens few pieces.
     """
 
     def __init__(self, spark: SparkSession, path: str, columns: Sequence[str]) -> None:
         self._log = CommitLog(spark, path)
         self._columns = list(columns)
-        self._log.commit(0, StructType.fromDDL(_STATE), batches=[])
+        self._log.commit(0, StructType.fromDDL(_STATE), batches=[], earlier=[])
 
     def merge(self, batch_no: int, rows: DataFrame) -> bool:
         """Count in a batch. One that is already covered is not even read, and gives false."""
         state = self._log.latest()
         if batch_no in state.notes["batches"]:
             return False
-        counts = self._log.read([state]).unionByName(value_counts(rows, self._columns))
-        merged = counts.groupBy("column_name", *VALUE_COLUMNS).agg(F.sum("n").alias("n"))
-        self._log.commit(state.number + 1, merged, batches=[*state.notes["batches"], batch_no])
+        number, covered = state.number + 1, 1
+        while number % (covered * _PIECES_PER_MERGE) == 0:
+            covered *= _PIECES_PER_MERGE
+        live = self._live_pieces(state)
+        counts = value_counts(rows, self._columns)
+        if absorbed := [piece for piece in live if piece.number > number - covered]:
+            counts = _summed(self._log.read(absorbed).unionByName(counts))
+        self._log.commit(
+            number,
+            counts,
+            batches=[*state.notes["batches"], batch_no],
+            earlier=[piece.number for piece in live if piece not in absorbed],
+        )
         return True
 
     def read(self) -> DataFrame:
         """The profile of all batches merged so far."""
-        counts = self._log.read([self._log.latest()])
+        counts = _summed(self._log.read(self._live_pieces(self._log.latest())))
         return profile_of_counts(counts, self._columns).select(*PROFILE_COLUMNS)
 
+    def _live_pieces(self, latest: Piece) -> list[Piece]:
+        return [*map(self._log.piece, latest.notes["earlier"]), latest]
+
+
+def _summed(counts: DataFrame) -> DataFrame:
+    return counts.groupBy("column_name", *VALUE_COLUMNS).agg(F.sum("n").alias("n"))
+
 
 def batches_by_period(payments: DataFrame, days: int = 30) -> Iterator[tuple[int, DataFrame]]:
     """Each period that has payments, with its rows as a time range that the scan can skip to."""
