@@ -10,6 +10,7 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -18,11 +19,13 @@ from txnlab.model.fraud_model import FraudModel
 from txnlab.model.settings import BoostingSettings
 from txnlab.operators.joins import enrich
 from txnlab.schema import AMOUNT, KEY, LABEL, PRODUCT, SCHEMAS, TIME, declared_schema
-from txnlab.sources import files
+from txnlab.sources import files, key_ranges
 from txnlab.sources.csv_lines import LINE_SCHEMA
+from txnlab.sources.key_ranges import KEY_BITS, KeyRangeTable
 from txnlab.sources.parquet import write_table
 from txnlab.streaming import landing
-from txnlab.streaming.job import landing_stream
+from txnlab.streaming.enrichment import read_enriched
+from txnlab.streaming.job import landing_stream, within_keys_of
 from txnlab.streaming.monitors import DailyFraudRates
 
 DAY = 86_400
@@ -124,6 +127,49 @@ def test_a_reading_finds_its_payment_past_unrelated_and_empty_batches(site):
     assert_rows(joined, [(1, True), (500, False), (600, False)])
 
 
+def test_one_very_late_id_rereads_only_its_own_key_range(spark, site, monkeypatch):
+    keys = [bucket << KEY_BITS for bucket in range(6)]
+    site.land("test_transaction", [KEY], [(key,) for key in keys[:-1]])
+    site.run(landing.follow_enrichment)
+
+    opened, read = set(), KeyRangeTable.read
+
+    def recorded(*arguments, **options):
+        rows = read(*arguments, **options)
+        if not options:
+            opened.update(path.split("/")[-2] for path in rows.inputFiles())
+        return rows
+
+    site.land("test_transaction", [KEY], [(keys[-1],)])
+    site.land("test_identity", [KEY], [(keys[0],)])
+    monkeypatch.setattr(KeyRangeTable, "read", recorded)
+    site.run(landing.follow_enrichment)
+    assert opened == {"bucket=0"}
+    stored = read_enriched(spark, str(site.out)).select(KEY, "has_identity")
+    assert_rows(stored, [(key, key == keys[0]) for key in keys])
+    assert KeyRangeTable(spark, str(site.out / "waiting"), KEY).read().count() == 5
+
+
+def test_a_late_id_does_not_widen_the_scan_of_a_static_table(spark):
+    identity = spark.range(100).select(F.shiftleft("id", KEY_BITS).alias(KEY))
+    ends = identity.where(f"{KEY} IN (0, {99 << KEY_BITS})")
+    assert_rows(within_keys_of(identity, ends, KEY), rows_of(ends))
+    assert within_keys_of(identity, identity, KEY).count() == 100
+
+
+def test_a_crowded_key_range_is_compacted_and_a_replay_changes_nothing(
+    spark, tmp_path, monkeypatch
+):
+    monkeypatch.setattr(key_ranges, "MAX_FOLDERS_PER_BUCKET", 2)
+    stored = KeyRangeTable(spark, str(tmp_path), "id")
+    stored.create(spark.range(0).schema)
+    for batch_id in (0, 1, 2, 2, 3):
+        stored.append(batch_id, spark.range(batch_id, batch_id + 1, numPartitions=1), [0])
+    assert_rows(stored.read(), [(0,), (1,), (2,), (3,)])
+    assert len({os.path.dirname(path) for path in stored.read().inputFiles()}) == 2
+    assert_rows(stored.read(batch_id=1), [(0,), (1,)])
+
+
 def test_rows_from_before_a_domain_had_support_count_too(site):
     columns = [LABEL, "P_emaildomain", "R_emaildomain"]
     site.land("train_transaction", columns, [(1, "a.test", None)] * 10 + [(0, "a.test", "")] * 39)

@@ -21,6 +21,8 @@ from txnlab.operators.tables import union_all
 from txnlab.runtime import literal_table
 from txnlab.sources import files
 
+_MAX_KNOWN_PIECES = 256
+
 
 @dataclass(frozen=True)
 class Piece:
@@ -60,8 +62,10 @@ class CommitLog:
         files.write_json(self.spark, self._record_path(number), record)
 
     def piece(self, number: int) -> Piece:
-        """The record of a committed piece. It never changes, so it is read only once."""
+        """The record of a committed piece. It never changes, so it may come from memory."""
         if number not in self._known:
+            if len(self._known) >= _MAX_KNOWN_PIECES:
+                self._known.clear()
             record = files.read_json(self.spark, self._record_path(number))
             path = record["folder"] and f"{self.path}/{record['folder']}"
             schema = StructType.fromJson(record["schema"])

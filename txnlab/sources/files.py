@@ -26,12 +26,17 @@ def qualified(spark: SparkSession, path: str) -> str:
     return file_system.makeQualified(location).toString()
 
 
-def record_numbers(spark: SparkSession, folder: str) -> list[int]:
-    """The ascending numbers of the files ``<number>.json`` in ``folder``, if it exists."""
+def list_names(spark: SparkSession, folder: str) -> list[str]:
+    """The names of the files and folders in ``folder``, if it exists."""
     file_system, location = _locate(spark, folder)
     if not file_system.exists(location):
         return []
-    names = (status.getPath().getName() for status in file_system.listStatus(location))
+    return [status.getPath().getName() for status in file_system.listStatus(location)]
+
+
+def record_numbers(spark: SparkSession, folder: str) -> list[int]:
+    """The ascending numbers of the files ``<number>.json`` in ``folder``, if it exists."""
+    names = list_names(spark, folder)
     return sorted(int(name.removesuffix(".json")) for name in names if name.endswith(".json"))
 
 

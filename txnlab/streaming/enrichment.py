@@ -2,68 +2,84 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.types import StructType
 
 from txnlab.operators.joins import enrich
-from txnlab.operators.tables import select_columns, stack
+from txnlab.operators.tables import select_columns, stack, union_all
+from txnlab.runtime import run_concurrently
 from txnlab.schema import KEY
-from txnlab.sources.commits import CommitLog
-from txnlab.streaming.job import BEFORE_FIRST_BATCH, StreamJob
+from txnlab.sources.key_ranges import KeyRangeTable, touched_buckets
+from txnlab.streaming.job import StreamJob
+
+
+def read_enriched(spark: SparkSession, out_dir: str) -> DataFrame:
+    """The left join that a ``StreamEnrichment`` keeps in ``out_dir``, with ``has_identity``."""
+    matched, waiting = (_table(spark, out_dir, name) for name in ("matched", "waiting"))
+    # A batch writes ``waiting`` last, so up to its newest batch both tables are complete.
+    batch_id = waiting.last_batch()
+    return union_all(
+        table.read(batch_id=batch_id).withColumn("has_identity", F.lit(table is matched))
+        for table in (matched, waiting)
+    )
 
 
 class StreamEnrichment(StreamJob):
-    """Keep the left join of two streams in the table ``joined``, however late either side is.
+    """Keep the left join of two streams up to date, however late either side is.
 
     Spark's own outer stream join needs a watermark and drops what comes after it. This job keeps
-    both sides in the Parquet table ``arrivals`` instead, and each batch appends only the joined
-    rows that are new. A payment without a reading is stored at once, and that row is superseded
-    as soon as a reading turns up.
+    ``payments`` and ``readings`` in Parquet instead. Joined rows are appended to ``matched``, and a
+    payment stays in ``waiting`` until its first reading comes. A batch reads and rewrites only the
+    key ranges that it touches.
     """
 
     def __init__(self, payments: DataFrame, readings: DataFrame, out_dir: str) -> None:
         super().__init__(payments.sparkSession, out_dir)
-        self._sides = {"payment": payments, "reading": readings}
-        self._arrivals = CommitLog(self.spark, f"{out_dir}/arrivals")
-        self._joined = CommitLog(self.spark, f"{out_dir}/joined")
-        fields = StructType([*payments.schema, *readings.drop(KEY).schema])
-        schema = fields.add("has_identity", "boolean").add("is_late_match", "boolean")
-        self._joined.commit(BEFORE_FIRST_BATCH, schema)
+        self._sides = {"payments": payments, "readings": readings}
+        schemas = {
+            "payments": payments.schema,
+            "readings": readings.schema,
+            "matched": StructType([*payments.schema, *readings.drop(KEY).schema]),
+            "waiting": payments.schema,
+        }
+        self._tables = {name: _table(self.spark, out_dir, name) for name in schemas}
+        for name, table in self._tables.items():
+            table.create(schemas[name])
 
     def writers(self) -> dict[str, DataStreamWriter]:
         return {"joined": stack(self._sides, "side").writeStream.foreachBatch(self._take_batch)}
 
     def result(self) -> DataFrame:
-        rows = self._joined.read()
-        answered = rows.where("is_late_match").select(KEY).distinct()
-        waiting = rows.where("NOT has_identity").join(answered, KEY, "left_anti")
-        return rows.where("has_identity").unionByName(waiting).drop("is_late_match")
+        return read_enriched(self.spark, self.out_dir)
 
     def _take_batch(self, batch: DataFrame, batch_id: int) -> None:
-        lowest, highest = batch.agg(F.min(KEY), F.max(KEY)).first()
-        if lowest is None:
+        payments, readings, matched, waiting = self._tables.values()
+        finished = waiting.last_batch()
+        if batch_id <= finished or not (buckets := touched_buckets(batch, KEY)):
             return
-        numbered = batch.withColumn("batch_id", F.lit(batch_id).cast("bigint"))
-        self._arrivals.commit(batch_id, numbered, lowest=lowest, highest=highest)
-        # Ids rise with arrival, so few earlier batches overlap this one; the rest stay unread.
-        overlapping = [
-            piece
-            for piece in self._arrivals.pieces()
-            if piece.notes["lowest"] <= highest and lowest <= piece.notes["highest"]
-        ]
-        new = self._arrivals.read([self._arrivals.piece(batch_id)])
-        known = self._arrivals.read(overlapping).where(F.col(KEY).between(lowest, highest))
-        earlier = known.where(F.col("batch_id") < batch_id)
-
-        fresh = self._join(new, known).withColumn("is_late_match", F.lit(False))
-        late = self._join(earlier, new).withColumn("is_late_match", F.lit(True))
-        self._joined.commit(batch_id, fresh.unionByName(late.where("has_identity")))
-
-    def _join(self, payments_of: DataFrame, readings_of: DataFrame) -> DataFrame:
-        payments, readings = self._side(payments_of, "payment"), self._side(readings_of, "reading")
-        return enrich(payments, readings, KEY, flag="has_identity")
-
-    def _side(self, arrivals: DataFrame, side: str) -> DataFrame:
-        return select_columns(arrivals.where(F.col("side") == side), self._sides[side].columns)
+        new_payments, new_readings = (
+            select_columns(batch.where(F.col("side") == side), stream.columns)
+            for side, stream in self._sides.items()
+        )
+        run_concurrently(
+            self.spark,
+            lambda: payments.append(batch_id, new_payments, buckets),
+            lambda: readings.append(batch_id, new_readings, buckets),
+        )
+        all_readings = readings.read(buckets)
+        fresh = _matches(new_payments, all_readings)
+        late = _matches(payments.read(buckets, finished), new_readings)
+        matched.append(batch_id, late.unionByName(fresh), buckets)
+        unmatched = waiting.read(buckets).unionByName(new_payments)
+        unmatched = unmatched.join(all_readings.select(KEY).distinct(), KEY, "left_anti")
+        waiting.replace(batch_id, unmatched, buckets)
+
+
+def _table(spark: SparkSession, out_dir: str, name: str) -> KeyRangeTable:
+    return KeyRangeTable(spark, f"{out_dir}/{name}", KEY)
+
+
+def _matches(payments: DataFrame, readings: DataFrame) -> DataFrame:
+    return enrich(payments, readings, KEY, flag="_matched").where("_matched").drop("_matched")

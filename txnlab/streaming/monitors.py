@@ -1,7 +1,7 @@
 """Running counts over a stream: fraud rates, missing values and repeated keys.
 
-Each is a streaming aggregation without a watermark, so a row counts however late it is. Rows are
-combined inside their tasks before they reach the state, and only changed totals are stored.
+There are no watermarks, so a row counts however late it is. Rows are combined inside their tasks
+before they reach the state, and only changed totals are stored.
 """
 
 from __future__ import annotations
@@ -22,7 +22,8 @@ from txnlab.operators.rates import MIN_SUPPORT, rate_by_group
 from txnlab.operators.tables import drop_null_rows
 from txnlab.schema import EMAIL_DOMAINS, KEY, LABEL, PRODUCT, TIME
 from txnlab.sources.commits import KeyedTable
-from txnlab.streaming.job import StreamJob, within_keys_of
+from txnlab.sources.key_ranges import KeyRangeTable, touched_buckets
+from txnlab.streaming.job import StreamJob
 
 
 class RunningTotals(StreamJob):
@@ -97,28 +98,33 @@ class SparseColumnWatch(RunningTotals):
         return now.join(before, "column_name", "left").withColumn("newly_sparse", turned)
 
 
-class RepeatedKeyWatch(RunningTotals):
+class RepeatedKeyWatch(StreamJob):
     """The table ``repeated``: ``n_rows`` and ``n_versions`` of each key that came twice or more.
 
-    The stream counts rows per key and content digest, so no key holds a growing list of versions.
-    Each batch then sums the counts of the keys it touched.
+    Keys grow without bound, so they are not kept in the executors. The Parquet table ``versions``
+    counts rows per key and content digest, and a batch recounts the key ranges that it touches.
     """
 
     def __init__(self, readings: DataFrame, out_dir: str) -> None:
-        versions = readings.groupBy(KEY, row_fingerprint(readings).alias("version")).count()
-        super().__init__(versions, [KEY, "version"], out_dir)
-        self._repeated = KeyedTable(self.spark, f"{out_dir}/repeated", [KEY])
+        super().__init__(readings.sparkSession, out_dir)
+        self._readings = readings.select(KEY, row_fingerprint(readings).alias("version"))
+        self._versions = KeyRangeTable(self.spark, f"{out_dir}/versions", KEY)
+        self._versions.create(StructType.fromDDL(f"{KEY} bigint, version binary, count bigint"))
+        self._repeated = KeyRangeTable(self.spark, f"{out_dir}/repeated", KEY)
         self._repeated.create(StructType.fromDDL(f"{KEY} bigint, n_rows bigint, n_versions bigint"))
 
+    def writers(self) -> dict[str, DataStreamWriter]:
+        return {"repeated": self._readings.writeStream.foreachBatch(self._take_batch)}
+
     def result(self) -> DataFrame:
         return self._repeated.read()
 
-    def _store(self, changed: DataFrame, batch_id: int) -> None:
-        touched = self._totals.upsert(changed)
+    def _take_batch(self, batch: DataFrame, batch_id: int) -> None:
+        buckets = touched_buckets(batch, KEY)
+        self._versions.append(batch_id, batch.groupBy(KEY, "version").count(), buckets)
         per_key = (
-            within_keys_of(self._totals.read(), touched, KEY)
+            self._versions.read(buckets)
             .groupBy(KEY)
-            .agg(F.sum("count").alias("n_rows"), F.count("*").alias("n_versions"))
+            .agg(F.sum("count").alias("n_rows"), F.count_distinct("version").alias("n_versions"))
         )
-        touched_keys = touched.select(KEY).distinct()
-        self._repeated.upsert(per_key.where("n_rows > 1").join(touched_keys, KEY, "left_semi"))
+        self._repeated.replace(batch_id, per_key.where("n_rows > 1"), buckets)
