@@ -4,6 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.support import INF, NAN, assert_rows
+from txnlab.operators.category_rates import CategoryRates
 from txnlab.operators.encoding import Codebook, feature_array, learn_codes
 
 LIMITS = {"inline": (10**6, 10**6), "broadcast": (0, 10**6), "shuffle": (0, 0)}
@@ -54,6 +55,25 @@ def test_hot_values_beside_a_long_tail_do_not_meet_in_one_task(spark, configure,
     assert max(size for _, size in sizes) < 9_000 / 4
 
 
+def test_the_broadcast_limit_holds_for_all_columns_together(spark, configure, capsys):
+    configure("spark.sql.autoBroadcastJoinThreshold", -1)
+    df = spark.range(100).selectExpr("id", "id AS a", "id AS b", "id AS c")
+    Codebook(learn_codes(df, "abc"), "abc", 0, 7_000).encode(df).explain()
+    assert capsys.readouterr().out.count("BroadcastHashJoin") == 2
+
+
+def test_stored_rates_encode_later_payments(table):
+    rows = [(1, 1, "a"), (2, 0, "a"), (2, 1, "a"), (2, 1, None)]
+    train = table("fold int, y int, s string", rows)
+    rates = CategoryRates(CategoryRates.count(train, ["s"], "y", n_folds=2), ["s"])
+    assert_rows(
+        rates.encode(train, ["fold"]),
+        [(1, [2], [0.5]), (2, [1], [1.0]), (2, [1], [1.0]), (2, [0], [None])],
+    )
+    later = table("k int, s string", [(1, "a"), (2, None), (3, "new")])
+    assert_rows(rates.encode(later, ["k"]), [(1, [3], [2 / 3]), (2, [1], [1.0]), (3, [0], [None])])
+
+
 def test_a_feature_array_holds_only_finite_numbers(table):
     df = table("a long, b double, c double, d double", [(3, NAN, -INF, None)])
     assert_rows(df.select(feature_array(df.columns)), [([3.0, None, None, None],)])

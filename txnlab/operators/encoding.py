@@ -1,9 +1,10 @@
-"""Integer codes for categories, however many distinct values a column has."""
+"""Codes for categories, however many distinct values a column has."""
 
 from __future__ import annotations
 
 from collections import defaultdict
 from collections.abc import Sequence
+from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
@@ -21,10 +22,10 @@ from txnlab.operators.ordering import number_rows
 from txnlab.operators.tables import require_columns, rewrite_columns
 from txnlab.runtime import materialize
 
-# Limits on the size of one column's codes. Up to the first they become a constant of the plan, up
-# to the second they are broadcast, and beyond it they are joined by a shuffle.
+# A column's codes of up to the first size become a constant of the plan. Larger ones are broadcast
+# while all of them together stay within the second, and the rest are joined by a shuffle.
 INLINE_BYTES = 32 * 1024
-BROADCAST_BYTES = 16 * 1024 * 1024
+BROADCAST_BYTES = 32 * 1024 * 1024
 _BYTES_PER_CODE = 32
 # A shuffled column's commonest values are inlined too. Any other holds under 1% of the rows.
 _HOT_VALUES = 100
@@ -44,7 +45,10 @@ def learn_codes(df: DataFrame, columns: Sequence[str], code_missing: bool = True
 
 
 class Codebook:
-    """The result of ``learn_codes``, stored and measured so that it can encode many tables."""
+    """``value_counts`` with a ``code``, stored and measured so that it can encode many tables.
+
+    A code is a number, as from ``learn_codes``, or an array of numbers.
+    """
 
     def __init__(
         self,
@@ -55,10 +59,14 @@ class Codebook:
     ) -> None:
         self.codes = materialize(codes)
         self.columns = list(columns)
-        size = F.expr(f"sum({_BYTES_PER_CODE} + coalesce(octet_length(text_value), 0))")
+        self._code_type = codes.schema["code"].dataType.simpleString()
+        numbers = "size(code)" if self._code_type.startswith("array") else "0"
+        size = F.expr(f"sum({_BYTES_PER_CODE} + 8 * {numbers} + nvl(octet_length(text_value), 0))")
         sizes = dict(self.codes.groupBy("column_name").agg(size).collect())
         self._inline = [name for name in columns if sizes.get(name, 0) <= inline_bytes]
-        self._shuffled = [name for name in columns if sizes.get(name, 0) > broadcast_bytes]
+        joined = sorted((name for name in columns if name not in self._inline), key=sizes.get)
+        totals = accumulate(sizes[name] for name in joined)
+        self._shuffled = [name for name, total in zip(joined, totals) if total > broadcast_bytes]
         entries = self._codes_of(self._inline)
         if self._shuffled:
             hot = commonest(self._codes_of(self._shuffled), _HOT_VALUES)
@@ -93,11 +101,11 @@ class Codebook:
         """SQL for the code among the column's inlined values, or null."""
         value_column = VALUE_COLUMN_BY_TYPE[sql_type]
         pairs = [(entry[value_column], entry.code) for entry in self._entries[name]]
-        null_code = next((code for value, code in pairs if value is None), "NULL")
+        null_code = array_literal((code for value, code in pairs if value is None), self._code_type)
         values = array_literal((value for value, _ in pairs if value is not None), sql_type)
-        codes = array_literal((code for value, code in pairs if value is not None), "bigint")
+        codes = array_literal((code for value, code in pairs if value is not None), self._code_type)
         position = f"int(array_position({values}, {sql_type}({quoted(name)})))"
-        return f"if({quoted(name)} IS NULL, bigint({null_code}), get({codes}, {position} - 1))"
+        return f"if({quoted(name)} IS NULL, get({null_code}, 0), get({codes}, {position} - 1))"
 
     def _join(self, df: DataFrame, name: str, sql_type: str) -> DataFrame:
         value_column = VALUE_COLUMN_BY_TYPE[sql_type]
