@@ -10,7 +10,12 @@ from pyspark.sql import DataFrame
 
 NAN, INF = math.nan, math.inf
 
-_SPARK_TYPE = {"INTEGER": "int", "VARCHAR": "string", "DOUBLE[]": "array<double>"}
+_SPARK_TYPE = {
+    "INTEGER": "int",
+    "VARCHAR": "string",
+    "BIGINT[]": "array<bigint>",
+    "DOUBLE[]": "array<double>",
+}
 
 
 def rows_of(df: DataFrame) -> list[tuple]:
@@ -51,7 +56,8 @@ def connect(data_dir: str) -> duckdb.DuckDBPyConnection:
     """An in-process DuckDB with a view for every table in ``data_dir``."""
     connection = duckdb.connect()
     for path in Path(data_dir).glob("*.parquet"):
-        connection.read_parquet(str(path)).create_view(path.stem)
+        files = path / "*.parquet" if path.is_dir() else path
+        connection.read_parquet(str(files)).create_view(path.stem)
     return connection
 
 

@@ -3,20 +3,32 @@
 from __future__ import annotations
 
 from collections.abc import Mapping
+from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from txnlab.operators.tables import shape, union_all
+from txnlab.operators.profile import profile
+from txnlab.operators.tables import shape, stack, union_all
 from txnlab.plans import categories, distributions, enrichment, fraud_rates, profiling
-from txnlab.plans.inputs import per_split, read_joined
-from txnlab.runtime import map_concurrently, scratch_dir
-from txnlab.schema import AMOUNT, SPLITS
-from txnlab.sources.parquet import write_table
+from txnlab.plans.features import write_feature_tables
+from txnlab.plans.ingestion import type_csv_inputs
+from txnlab.plans.inputs import Inputs, Payments, per_split
+from txnlab.runtime import map_concurrently, run_concurrently, scratch_dir
+from txnlab.schema import AMOUNT, EMAIL_DOMAINS, KEY, LABEL, SPLITS, TIME, feature_names
+from txnlab.sources.parquet import write_table, write_tables
 
+# The transaction columns that reports read from the joined rows.
+_JOINED_COLUMNS = (LABEL, TIME, *EMAIL_DOMAINS)
 
-def joined_shapes(spark: SparkSession, data_dir: str) -> DataFrame:
+
+def joined_shapes(spark: SparkSession, data_dir: Inputs) -> DataFrame:
     """Count the rows and columns of both wide tables."""
-    return per_split(read_joined(spark, data_dir), shape)
+    payments, shapes = Payments.read(spark, data_dir), {}
+    for split, joined in payments.joined.items():
+        columns = {*payments.transactions[split].columns, *payments.identity[split].columns}
+        shapes[split] = shape(joined).withColumn("n_columns", F.lit(len(columns)))
+    return stack(shapes, "split")
 
 
 # Each report is stored under the name of its job. The widest scans come first, so that the short
@@ -48,12 +60,46 @@ REPORTS = (
 
 
 def exploration_report(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Write every exploration table to ``out_dir`` and return the headline figures."""
-    out_dir = out_dir or scratch_dir(spark, "exploration")
+    """Write every exploration table to ``out_dir`` and return the headline figures.
+
+    The inputs are opened once and each split is joined once, for all reports.
+    """
+    payments = Payments.read(spark, data_dir).joined_once(_JOINED_COLUMNS)
+    return _headlines(_write_reports(spark, payments, out_dir or scratch_dir(spark, "exploration")))
+
+
+def explore_csv_inputs(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Go from four CSV inputs without declared types to all that precedes a model.
+
+    ``out_dir`` gets the typed ``inputs``, the ``joined`` tables, the exploration ``report`` with
+    its ``headlines``, and the ``features``; a rerun replaces them. The result profiles every joined
+    column, with its ``inferred_type`` and whether it ``is_feature``.
+    """
+    out_dir = out_dir or scratch_dir(spark, "csv-exploration")
+    types = type_csv_inputs(spark, data_dir, f"{out_dir}/inputs")
+    payments = Payments.read(spark, f"{out_dir}/inputs")
+    joined = write_tables(payments.joined, f"{out_dir}/joined")
+    reports, prepared = run_concurrently(
+        spark,
+        lambda: _write_reports(spark, replace(payments, stored_join=joined), f"{out_dir}/report"),
+        lambda: write_feature_tables(joined, f"{out_dir}/features"),
+    )
+    write_table(_headlines(reports), f"{out_dir}/report", "headlines")
+    joined_types = types.where(f"column_name != '{KEY}' OR endswith(table_name, '_transaction')")
+    joined_types = joined_types.withColumn("split", F.substring_index("table_name", "_", 1))
+    is_feature = F.col("column_name").isin(feature_names(prepared["train"].columns))
+    return (
+        joined_types.join(per_split(joined, profile), ["split", "column_name"])
+        .select("split", "column_name", "inferred_type", "n_rows", "n_null", "n_distinct")
+        .withColumn("is_feature", is_feature)
+    )
+
+
+def _write_reports(spark: SparkSession, payments: Payments, out_dir: str) -> dict[str, DataFrame]:
     stored = map_concurrently(
-        spark, lambda job: write_table(job(spark, data_dir), out_dir, job.__name__), REPORTS
+        spark, lambda job: write_table(job(spark, payments), out_dir, job.__name__), REPORTS
     )
-    return _headlines({job.__name__: table for job, table in stored.items()})
+    return {job.__name__: table for job, table in stored.items()}
 
 
 def _headlines(reports: Mapping[str, DataFrame]) -> DataFrame:

@@ -3,15 +3,16 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Mapping, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from txnlab.operators.joins import enrich
 from txnlab.operators.tables import normalize_names, require_columns, stack
-from txnlab.runtime import map_concurrently, spread
-from txnlab.schema import INPUT_TABLES, KEY, REQUIRED, SPLITS
+from txnlab.runtime import map_concurrently, spread, store
+from txnlab.schema import INPUT_TABLES, KEY, LABEL, REQUIRED, SPLITS
 from txnlab.sources.csv_files import read_payment_csv
 from txnlab.sources.parquet import has_table, read_table, read_tables
 
@@ -22,6 +23,7 @@ class Payments:
 
     transactions: Mapping[str, DataFrame]
     identity: Mapping[str, DataFrame]
+    stored_join: Mapping[str, DataFrame] | None = None
 
     @classmethod
     def of(cls, tables: Mapping[str, DataFrame], splits: Sequence[str] = SPLITS) -> Payments:
@@ -34,22 +36,47 @@ class Payments:
         )
 
     @classmethod
-    def read(cls, spark: SparkSession, data_dir: str, splits: Sequence[str] = SPLITS) -> Payments:
-        """From a folder of Parquet tables."""
+    def read(cls, spark: SparkSession, inputs: Inputs, splits: Sequence[str] = SPLITS) -> Payments:
+        """From a folder of Parquet tables, unless ``inputs`` are open already."""
+        if isinstance(inputs, Payments):
+            parts = inputs.transactions, inputs.identity, inputs.stored_join
+            return cls(*(part and {split: part[split] for split in splits} for part in parts))
         names = [name for name in INPUT_TABLES if name.partition("_")[0] in splits]
-        return cls.of(read_tables(spark, data_dir, names), splits)
+        return cls.of(read_tables(spark, inputs, names), splits)
 
     def spread(self) -> Payments:
         """The same tables, laid out for work on all their columns; see ``runtime.spread``."""
-        return Payments(_spread_all(self.transactions), self.identity)
+        return replace(self, transactions=_spread_all(self.transactions))
 
     @cached_property
     def joined(self) -> dict[str, DataFrame]:
         """Each split's transactions with their readings: one row per reading, or one without."""
-        return {
-            split: enrich(transactions, self.identity[split], KEY)
-            for split, transactions in self.transactions.items()
-        }
+        if self.stored_join:
+            return dict(self.stored_join)
+        return self._by_split(
+            lambda split: enrich(self.transactions[split], self.identity[split], KEY)
+        )
+
+    def joined_once(self, columns: Sequence[str]) -> Payments:
+        """These tables with ``joined`` stored, for several jobs to share.
+
+        It has all identity columns but, of the transaction columns, only the key and ``columns``.
+        """
+
+        def narrow_join(split: str) -> DataFrame:
+            table = self.transactions[split]
+            kept = table.select(KEY, *(name for name in columns if name in table.columns))
+            return store(enrich(kept, self.identity[split], KEY), "joined")
+
+        return replace(self, stored_join=self._by_split(narrow_join))
+
+    def _by_split(self, build: Callable[[str], DataFrame]) -> dict[str, DataFrame]:
+        spark = next(iter(self.transactions.values())).sparkSession
+        return map_concurrently(spark, build, self.transactions)
+
+
+# What a job reads: a folder of tables, or tables that are open already and shared with other jobs.
+Inputs = str | Payments
 
 
 def read_csv_inputs(spark: SparkSession, csv_dir: str) -> dict[str, DataFrame]:
@@ -59,36 +86,77 @@ def read_csv_inputs(spark: SparkSession, csv_dir: str) -> dict[str, DataFrame]:
     )
 
 
-def read_train(spark: SparkSession, data_dir: str) -> DataFrame:
+def check_inputs(tables: Mapping[str, DataFrame]) -> None:
+    """Refuse inputs with an empty key, time or label, a label but 0 or 1, or a repeated payment."""
+
+    def faults(name: str) -> list[str]:
+        rules = {f"an empty {column}": f"count_if({column} IS NULL)" for column in REQUIRED[name]}
+        if LABEL in REQUIRED[name]:
+            is_odd = f"{LABEL} IS NOT NULL AND nvl(try_cast({LABEL} AS double), -1) NOT IN (0, 1)"
+            rules[f"an {LABEL} other than 0 or 1"] = f"count_if({is_odd})"
+        if name.endswith("_transaction"):
+            rules[f"a repeated {KEY}"] = f"count({KEY}) - count(DISTINCT {KEY})"
+        counts = tables[name].agg(*map(F.expr, rules.values())).first()
+        return [f"{name} has {n} rows with {fault}" for fault, n in zip(rules, counts) if n]
+
+    spark = next(iter(tables.values())).sparkSession
+    if found := sum(map_concurrently(spark, faults, tables).values(), []):
+        raise ValueError(f"The inputs are unusable: {'; '.join(found)}")
+
+
+def read_input(spark: SparkSession, inputs: Inputs, name: str) -> DataFrame:
+    """One of the four input tables."""
+    if not isinstance(inputs, Payments):
+        return read_table(spark, inputs, name)
+    split, _, kind = name.partition("_")
+    return (inputs.identity if kind == "identity" else inputs.transactions)[split]
+
+
+def read_train(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """The labelled transactions."""
-    return read_table(spark, data_dir, "train_transaction")
+    return read_input(spark, inputs, "train_transaction")
 
 
-def read_by_split(spark: SparkSession, data_dir: str, kind: str) -> dict[str, DataFrame]:
+def read_by_split(spark: SparkSession, inputs: Inputs, kind: str) -> dict[str, DataFrame]:
     """The ``transaction`` or the ``identity`` table of each split, with aligned names."""
     return map_concurrently(
-        spark, lambda split: normalize_names(read_table(spark, data_dir, f"{split}_{kind}")), SPLITS
+        spark, lambda split: normalize_names(read_input(spark, inputs, f"{split}_{kind}")), SPLITS
     )
 
 
+def is_enriched(spark: SparkSession, inputs: Inputs, split: str = SPLITS[0]) -> bool:
+    """Whether ``inputs`` is a folder that holds the wide tables in place of the four inputs."""
+    if isinstance(inputs, Payments):
+        return False
+    return has_table(spark, inputs, split) and not has_table(spark, inputs, INPUT_TABLES[0])
+
+
 def read_joined(
-    spark: SparkSession, data_dir: str, splits: Sequence[str] = SPLITS, all_columns: bool = False
+    spark: SparkSession, inputs: Inputs, splits: Sequence[str] = SPLITS, all_columns: bool = False
 ) -> dict[str, DataFrame]:
     """The wide table of each split. ``all_columns`` lays it out for work on most of its columns.
 
-    ``data_dir`` holds the inputs, or else the tables that ``build_enriched_tables`` stored from
-    them, which spares every later job the join.
+    A folder holds the inputs, or else the tables that ``build_enriched_tables`` stored from them,
+    which spares every later job the join.
     """
-    if has_table(spark, data_dir, splits[0]) and not has_table(spark, data_dir, INPUT_TABLES[0]):
-        stored = read_tables(spark, data_dir, splits)
+    if is_enriched(spark, inputs, splits[0]):
+        stored = read_tables(spark, inputs, splits)
         return _spread_all(stored) if all_columns else stored
-    payments = Payments.read(spark, data_dir, splits)
+    payments = Payments.read(spark, inputs, splits)
     return (payments.spread() if all_columns else payments).joined
 
 
-def read_joined_train(spark: SparkSession, data_dir: str, all_columns: bool = False) -> DataFrame:
+def read_stored_join(spark: SparkSession, inputs: Inputs) -> dict[str, DataFrame]:
+    """``read_joined`` for a job that makes several passes: the join is computed only once."""
+    joined = read_joined(spark, inputs, all_columns=True)
+    if is_enriched(spark, inputs):
+        return joined
+    return _map_tables(joined, lambda table: store(table, "joined"))
+
+
+def read_joined_train(spark: SparkSession, inputs: Inputs, all_columns: bool = False) -> DataFrame:
     """The wide table of the labelled split."""
-    return read_joined(spark, data_dir, ["train"], all_columns)["train"]
+    return read_joined(spark, inputs, ["train"], all_columns)["train"]
 
 
 def per_split(
