@@ -113,16 +113,17 @@ def find_overlaps(
         .join(regions.drop("seeds"), ["row", "first_word"])
         .join(items.drop("seeds"), "item")
     )
-    place = F.col("place")
+    # Grouping by the bare item would reuse the join's layout, and a hot item could not be split.
+    place, alignment = F.col("place"), F.struct("item", "shift").alias("alignment")
     return (
         alignments.withColumn("place", F.explode(_verified_places(family)))
-        .groupBy("row", "item", "item_id", "shift")
+        .groupBy("row", "item_id", alignment)
         .agg(
             F.min(F.get("starts", place)).alias("start"),
             F.max(F.get("ends", place)).alias("end"),
             F.size(F.collect_set(F.col("first_word") + place)).alias("n_words"),
         )
-        .drop("item", "shift")
+        .drop("alignment")
     )
 
 
