@@ -13,7 +13,6 @@ from tokenizers import Tokenizer
 
 from tests.llm.corpus import ODD_ROWS
 from tests.support import assert_rows
-from txnlab.llm import tokenization
 from txnlab.llm.packing import best_fit_decreasing, lower_bound, pack_pieces
 from txnlab.llm.queries import TOKENIZER_FILE, packed_documents
 from txnlab.llm.tokenization import TextEncoder, cut_into_pieces
@@ -51,18 +50,17 @@ def assert_gapless(pieces, capacity):
 
 
 @pytest.mark.parametrize("name", [TOKENIZER_FILE, "byte_bpe_50k.json"])
-def test_ids_are_those_of_the_tokenizer(name, monkeypatch):
-    monkeypatch.setattr(tokenization, "_MAX_CACHED_WORDS", 500)
+def test_ids_are_those_of_the_tokenizer(name):
     parts = [
         *map(chr, range(256)),
         *(" ", "\n", "word", "Ärger", "ÉTÉ", "ß", "'s", "'LL", ".", "!!") * 20,
-        *("<|endoftext|>", "<|ENDOFTEXT|>", "́", "İ", "ΟΔΟΣ", " ", "日本", "\U0001f600"),
+        *("<|endoftext|>", "<|ENDOFTEXT|>", "\u0301", "İ", "ΟΔΟΣ", "\u2003", "日本", "\U0001f600"),
     ]
-    draw, encoder = random.Random(4), TextEncoder(definition(name))
-    for _ in range(3_000):
-        text = "".join(draw.choices(parts, k=draw.randint(0, 12)))
+    draw = random.Random(4)
+    texts = ["".join(draw.choices(parts, k=draw.randint(0, 12))) for _ in range(5_000)]
+    for text, ids in zip(texts, TextEncoder(definition(name)).encode(texts), strict=True):
         expected = tokenizer(name).encode(text, add_special_tokens=False).ids
-        assert np.frombuffer(encoder.encode(text), "<u4").tolist() == expected, text
+        assert np.frombuffer(ids.as_py(), "<u4").tolist() == expected, text
 
 
 def test_the_optimum_lies_between_the_bound_and_the_packing():

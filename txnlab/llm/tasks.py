@@ -17,13 +17,14 @@ from txnlab.workers import ship_library
 
 # Texts are worked on in slices of about this size, so that temporary arrays stay in the cache.
 SLICE_BYTES = 128 * 1024
-SLICE_TEXTS = 1024
+# Every text counts as this much longer, which also bounds the number of texts in a slice.
+_BYTES_PER_TEXT = 128
 
 
-def text_slices(texts: pa.Array) -> Iterator[list[str]]:
-    """Runs of whole texts, each of about ``SLICE_BYTES`` and at most ``SLICE_TEXTS``."""
-    sizes = pc.binary_length(texts).to_numpy() + SLICE_BYTES // SLICE_TEXTS
-    slots = (np.cumsum(sizes) - sizes) // SLICE_BYTES
+def text_slices(texts: pa.Array, slice_bytes: int = SLICE_BYTES) -> Iterator[list[str]]:
+    """Consecutive runs of whole texts, each of about ``slice_bytes``."""
+    sizes = pc.binary_length(texts).to_numpy() + _BYTES_PER_TEXT
+    slots = (np.cumsum(sizes) - sizes) // slice_bytes
     starts = np.flatnonzero(np.diff(slots, prepend=-1))
     for start, end in zip(starts, [*starts[1:], len(texts)]):
         yield texts[start:end].to_pylist()
@@ -34,6 +35,7 @@ def with_text_results(
     compute: Callable[[list[str]], Sequence],
     schema: str,
     text: Column | str = "text",
+    slice_bytes: int = SLICE_BYTES,
 ) -> DataFrame:
     """``docs`` with the columns of ``schema``, which ``compute`` returns for a list of texts.
 
@@ -50,7 +52,7 @@ def with_text_results(
                 [pa.array(values, field.type) for values, field in zip(compute(part), fields)],
                 fields=fields,
             )
-            for part in text_slices(texts)
+            for part in text_slices(texts, slice_bytes)
         ]
         return pa.chunked_array(parts, pa.struct(fields)).combine_chunks()
 

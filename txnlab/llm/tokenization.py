@@ -6,24 +6,23 @@ import json
 import re
 import string
 from array import array
+from collections.abc import Callable
 from functools import cached_property
 
-import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 from tokenizers.pre_tokenizers import ByteLevel
 
-from txnlab.llm.arrays import as_lists
 from txnlab.llm.tasks import with_text_results
 
 ID_BYTES = 4
 
-_MAX_CACHED_WORDS = 1_000_000
-_MAX_CACHED_WORD_BYTES = 64
-_PUNCTUATION = string.punctuation.encode()
-_LATIN_WORD = re.compile("[A-Za-zÀ-ÖØ-öø-ÿ]+")
+# Texts are encoded this much at a time. The more at once, the more of their words repeat.
+_BATCH_BYTES = 32 << 20
+_LATIN_LETTERS = string.ascii_letters + "".join(filter(str.isalpha, map(chr, range(0xC0, 0x100))))
 
 # The steps of a lower-casing word BPE, under which no token depends on anything beyond its word.
 _WORD_NORMALIZERS = [
@@ -46,7 +45,7 @@ class TextEncoder:
     """Turns text into little-endian 32-bit ids by the JSON ``definition`` of a tokenizer.
 
     No special tokens are added, and nothing is truncated or padded. Where the definition shows
-    that words are encoded independently, each distinct word is encoded only once per task.
+    that words are encoded independently, each distinct word is encoded only once per batch.
     """
 
     def __init__(self, definition: str) -> None:
@@ -55,11 +54,33 @@ class TextEncoder:
     def __reduce__(self):
         return TextEncoder, (self._definition,)
 
-    def encode(self, text: str) -> bytes:
-        """The ids that the tokenizer gives for the whole text."""
-        if self._words is None:
-            return _encode(self._tokenizer, text)
-        return b"".join(map(self._words.__getitem__, text.encode().split()))
+    def encode(self, texts: list[str]) -> pa.BinaryArray:
+        """The ids that the tokenizer gives for each whole text."""
+        if not self._words_are_independent:
+            return pa.array(map(self._encode_text, texts), pa.binary())
+        words = pc.ascii_split_whitespace(pa.array(texts, pa.string()))
+        offsets, words = words.offsets, words.values.dictionary_encode()
+        ids = self._encode_words(words.dictionary).take(words.indices)
+        return pc.binary_join(pa.ListArray.from_arrays(offsets, ids), b"")
+
+    def _encode_text(self, text: str) -> bytes:
+        return _packed(self._tokenizer.encode(text, add_special_tokens=False).ids)
+
+    def _encode_words(self, words: pa.StringArray) -> pa.BinaryArray:
+        """Most words are Latin letters and perhaps punctuation. Their letters need only merging."""
+        tails = pc.utf8_ltrim(words, _LATIN_LETTERS)
+        is_plain = pc.equal(pc.ascii_rtrim(tails, string.punctuation), "")
+        letters = pc.utf8_lower(pc.if_else(is_plain, pc.ascii_rtrim(words, string.punctuation), ""))
+        spell = ByteLevel(add_prefix_space=False, use_regex=False).pre_tokenize_str
+        spelling = {ord(letter): spell(letter)[0][0] for letter in _LATIN_LETTERS}
+        tokenize = self._tokenizer.model.tokenize
+
+        def merge(word: str) -> bytes:
+            tokens = tokenize(word if word.isascii() else word.translate(spelling))
+            return _packed([token.id for token in tokens])
+
+        rest = _once_per_value(self._encode_text, pc.if_else(is_plain, tails, words))
+        return pc.binary_join_element_wise(_once_per_value(merge, letters), rest, b"")
 
     @cached_property
     def _tokenizer(self) -> Tokenizer:
@@ -69,14 +90,13 @@ class TextEncoder:
         return tokenizer
 
     @cached_property
-    def _words(self) -> _EncodedWords | None:
+    def _words_are_independent(self) -> bool:
         steps = json.loads(self._definition)
-        independent = (
+        return (
             (steps["normalizer"] or {}).get("normalizers") == _WORD_NORMALIZERS
             and (steps["pre_tokenizer"] or {}).get("pretokenizers") == _WORD_SPLITTERS
             and all(re.fullmatch(r"<\|\w+\|>", added["content"]) for added in steps["added_tokens"])
         )
-        return _EncodedWords(self._tokenizer) if independent else None
 
 
 def cut_into_pieces(docs: DataFrame, encoder: TextEncoder, capacity: int, end_id: int) -> DataFrame:
@@ -87,57 +107,24 @@ def cut_into_pieces(docs: DataFrame, encoder: TextEncoder, capacity: int, end_id
     also if it is repeated or has no id; other columns are ignored.
     """
 
-    def cut(texts: list[str]) -> list[pa.Array]:
-        owners, starts, contents = [], [], []
-        for owner, text in enumerate(texts):
-            ids = encoder.encode(text) + _packed([end_id])
-            for start in range(0, len(ids) // ID_BYTES, capacity):
-                owners.append(owner)
-                starts.append(start)
-                contents.append(ids[ID_BYTES * start : ID_BYTES * (start + capacity)])
-        pieces = pa.StructArray.from_arrays([starts, contents], ["start", "ids"])
-        return [as_lists(np.array(owners), len(texts), pieces)]
-
-    schema = "pieces array<struct<start: long, ids: binary>>"
-    pieces = with_text_results(docs.select("doc_id", "text"), cut, schema)
-    return pieces.select("doc_id", F.inline_outer("pieces")).select(
-        "doc_id",
-        (F.col("start") / capacity).cast("int").alias("piece"),
-        "start",
-        (F.length("ids") / ID_BYTES).cast("long").alias("length"),
-        "ids",
-    )
-
-
-class _EncodedWords(dict):
-    """A bounded cache from a word in UTF-8 to its packed ids."""
-
-    def __init__(self, tokenizer: Tokenizer) -> None:
-        super().__init__()
-        self._tokenizer, self._merge = tokenizer, tokenizer.model.tokenize
-        spell = ByteLevel(add_prefix_space=False, use_regex=False).pre_tokenize_str
-        self._spelling = {code: spell(chr(code))[0][0] for code in range(256)}
-
-    def __missing__(self, word: bytes) -> bytes:
-        core = word.rstrip(_PUNCTUATION)
-        letters = core.decode()
-        if not _LATIN_WORD.fullmatch(letters):
-            ids = _encode(self._tokenizer, word.decode())
-        elif len(core) < len(word) or not letters.islower():
-            ids = self[letters.lower().encode()] + self[word[len(core) :]]
-        else:
-            # Normalising and splitting would leave this word as it is, so only merges remain.
-            spelled = letters if letters.isascii() else letters.translate(self._spelling)
-            ids = _packed([token.id for token in self._merge(spelled)])
-        if len(self) >= _MAX_CACHED_WORDS:
-            self.clear()
-        if len(word) <= _MAX_CACHED_WORD_BYTES:
-            self[word] = ids
-        return ids
-
-
-def _encode(tokenizer: Tokenizer, text: str) -> bytes:
-    return _packed(tokenizer.encode(text, add_special_tokens=False).ids)
+    def cut(texts: list[str]) -> list[list]:
+        ending = _packed([end_id])
+        return [[_pieces(ids.as_py() + ending, capacity) for ids in encoder.encode(texts)]]
+
+    schema = "pieces array<struct<piece: int, start: long, length: long, ids: binary>>"
+    pieces = with_text_results(docs.select("doc_id", "text"), cut, schema, slice_bytes=_BATCH_BYTES)
+    return pieces.select("doc_id", F.inline_outer("pieces"))
+
+
+def _pieces(ids: bytes, capacity: int) -> list[tuple]:
+    size = ID_BYTES * capacity
+    parts = (ids[start : start + size] for start in range(0, len(ids), size))
+    return [(n, n * capacity, len(part) // ID_BYTES, part) for n, part in enumerate(parts)]
+
+
+def _once_per_value(encode: Callable[[str], bytes], values: pa.StringArray) -> pa.BinaryArray:
+    coded = values.dictionary_encode()
+    return pa.array(map(encode, coded.dictionary.to_numpy(False)), pa.binary()).take(coded.indices)
 
 
 def _packed(ids: list[int]) -> bytes:
