@@ -27,12 +27,15 @@ def test_options_follow_the_parameters_of_the_job():
 
 
 def test_single_settings_override_the_chosen_schedule():
-    command = "score_csv_inputs in --full-run --patience 50 --row-share 0.5"
+    command = "score_csv_inputs in --full-run --patience 50 --row-share 0.5 --n-folds 3"
     assert parsed(command) == {
         "out_dir": None,
         "settings": replace(FULL_RUN, patience=50, row_share=0.5),
         "work_dir": None,
+        "n_folds": 3,
+        "side_by_side": 5,
     }
+    assert parsed("tune_model_settings in --leaf-limits 4 16")["leaf_limits"] == [4, 16]
 
 
 def test_a_result_is_shown_or_saved(spark, tiny_dir, tmp_path, capsys):
