@@ -14,6 +14,7 @@ from __future__ import annotations
 
 import math
 from dataclasses import dataclass
+from typing import TypeVar
 
 import numpy as np
 import pyarrow as pa
@@ -21,17 +22,18 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from txnlab.llm.arrays import as_ragged, offsets_of, owners_of, ranges
-from txnlab.llm.tables import broadcast_if_small, let, salted_totals, with_salt
+from txnlab.llm.tables import let, salted_totals, with_salt
 from txnlab.runtime import store
 from txnlab.workers import ship_library
 
 # These steer the cost only; the result is the same for any values.
-_RARE_SETS = 8
 _SIGNATURE_COST = 64  # Shuffling one signature costs about as much as scanning this many entries.
 _LARGEST_SMALL_SET = 512
 _CELL_SETS, _CELL_ELEMENTS = 64, 50_000
 _BLOCK_SETS, _BLOCK_ELEMENTS = 384, 1_000_000
 
+Sizes = TypeVar("Sizes", np.ndarray, Column)
+
 
 @dataclass(frozen=True)
 class Threshold:
@@ -47,13 +49,13 @@ class Threshold:
         """How many elements of a set of this size a partner may lack."""
         return F.floor(size * (100 - self.percent) / 100)
 
-    def is_met(self, intersection: np.ndarray, union: np.ndarray) -> np.ndarray:
+    def is_met(self, intersection: Sizes, union: Sizes) -> Sizes:
         """Whether sets with this intersection and union link."""
         return 100 * intersection >= self.percent * union
 
 
 def link_sets(sets: DataFrame, threshold: Threshold, boundary: int | None = None) -> DataFrame:
-    """Join the stored table ``(set_id, copies, elements)``, whose elements ascend, with itself.
+    """Join the stored table ``(set_id, copies, elements)`` with itself.
 
     Different ids must stand for different sets. Returns rows ``(set_id, peer, n_links)``: the
     pairs ``(set_id, peer)`` span the same components as all links do, and a set's ``n_links`` add
@@ -68,8 +70,9 @@ def link_sets(sets: DataFrame, threshold: Threshold, boundary: int | None = None
         return _join_tile(tile, threshold, boundary)
 
     postings = ordered.select("set_id", "size", F.inline(_signatures(threshold, boundary)))
-    tiles = _deal_to_tiles(with_salt(postings, "set_id"), ordered).groupBy("cell", "low", "high")
-    return store(tiles.applyInArrow(join_tile, "set_id long, peer long, n_links long"), "links")
+    tiles = _deal_to_tiles(with_salt(postings, "set_id"), ordered, threshold)
+    schema = "set_id long, peer long, n_links long"
+    return store(tiles.groupBy("cell", "low", "high").applyInArrow(join_tile, schema), "links")
 
 
 def cheapest_boundary(ordered: DataFrame, threshold: Threshold) -> int:
@@ -96,25 +99,17 @@ def cheapest_boundary(ordered: DataFrame, threshold: Threshold) -> int:
 
 
 def _rare_first(sets: DataFrame) -> DataFrame:
-    """Move elements that many sets have to the end of each set, the commonest last."""
-    entries = sets.select("set_id", F.explode("elements").alias("element"))
+    """Sort each set's elements by the number of sets that have them."""
+    entries = sets.select("set_id", "copies", F.explode("elements").alias("element"))
     counts = entries.groupBy("element").count()
-    common = store(counts.where(F.col("count") > _RARE_SETS), "common-elements")
-    tails = (
-        entries.join(broadcast_if_small(common), "element")
-        .groupBy("set_id")
-        .agg(F.sort_array(F.collect_set(F.struct("count", "element")))["element"].alias("tail"))
-    )
-    reordered = F.concat(F.array_except("elements", "tail"), "tail")
+    # Stored, the counts join as a table of their own, in which a hot element can be split.
+    shared = store(counts.where(F.col("count") > 1), "shared-elements")
+    ranked = F.sort_array(F.collect_set(F.struct("count", "element")))
     return (
-        sets.dropDuplicates(["set_id"])
-        .join(tails, "set_id", "left")
-        .select(
-            "set_id",
-            "copies",
-            F.size("elements").cast("long").alias("size"),
-            F.coalesce(reordered, "elements").alias("elements"),
-        )
+        entries.join(shared, "element", "left")
+        .groupBy("set_id", "copies")
+        .agg(ranked["element"].alias("elements"))
+        .withColumn("size", F.size("elements").cast("long"))
     )
 
 
@@ -145,7 +140,7 @@ def _signatures(threshold: Threshold, boundary: int) -> Column:
     )
 
 
-def _deal_to_tiles(postings: DataFrame, ordered: DataFrame) -> DataFrame:
+def _deal_to_tiles(postings: DataFrame, ordered: DataFrame, threshold: Threshold) -> DataFrame:
     """Give each signature to one cell, and cut crowded cells into tiles of two blocks of sets.
 
     The cell follows from the smallest set under the signature. Near copies share most signatures,
@@ -157,10 +152,14 @@ def _deal_to_tiles(postings: DataFrame, ordered: DataFrame) -> DataFrame:
         "pivot": (F.min, F.col("set_id")),
         "n_sets": (F.sum, F.lit(1)),
         "sought": (F.max, F.col("seeks")),
+        "least": (F.min, F.col("size")),
+        "most": (F.max, F.col("size")),
     }
+    sizes_fit = threshold.is_met(F.col("least"), F.col("most"))
+    may_hold_link = F.when(F.col("n_sets") == 2, sizes_fit).otherwise(F.col("n_sets") > 2)
     lists = (
         salted_totals(postings, "signature", list_totals)
-        .where(F.col("sought") & (F.col("n_sets") > 1))
+        .where(F.col("sought") & may_hold_link)
         .select("signature", "salt", F.pmod("pivot", F.lit(n_cells)).alias("cell"))
     )
     members = store(
@@ -169,16 +168,17 @@ def _deal_to_tiles(postings: DataFrame, ordered: DataFrame) -> DataFrame:
         .agg(F.collect_list("signature").alias("signatures")),
         "cell-members",
     )
-    load = F.greatest(F.lit(_BLOCK_ELEMENTS // _BLOCK_SETS), "size")
-    loads = salted_totals(members, "cell", {"load": (F.sum, load)})
-    n_blocks = F.ceil(F.col("load") / _BLOCK_ELEMENTS)
+    loads = salted_totals(members, "cell", {"n": (F.sum, F.lit(1)), "load": (F.sum, F.col("size"))})
+    # A set is copied once per block, so blocks grow with the cell until memory bounds them.
+    for_balance = F.least(F.col("n") / _BLOCK_SETS, F.sqrt(8 * F.col("n") / _BLOCK_SETS))
+    n_blocks = F.ceil(F.greatest(for_balance, F.col("load") / _BLOCK_ELEMENTS))
     return (
         members.join(loads, ["cell", "salt"])
         .join(ordered.drop("size"), "set_id")
         .withColumn("block", F.pmod(F.xxhash64("cell", "set_id"), n_blocks))
         .withColumn("other", F.explode(F.sequence(F.lit(0), n_blocks - 1)))
         .withColumns({"low": F.least("block", "other"), "high": F.greatest("block", "other")})
-        .drop("salt", "size", "load", "other")
+        .drop("salt", "size", "n", "load", "other")
     )
 
 
