@@ -6,7 +6,7 @@ from types import SimpleNamespace
 import pytest
 
 from txnlab.cli import jobs
-from txnlab.runtime import map_concurrently, scratch_dir, shared_folder, spread
+from txnlab.runtime import map_concurrently, scratch_dir, shared_folder, spread, store
 from txnlab.sources.parquet import write_table
 
 
@@ -111,6 +111,13 @@ def test_scratch_folders_are_new_and_lie_in_the_shared_folder(spark):
     assert first.startswith(shared_folder(spark) + "/")
 
 
+def test_storing_a_table_leaves_the_settings_as_they_were(spark):
+    name = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+    stored = map_concurrently(spark, lambda n: store(spark.range(n).distinct(), "x"), range(4))
+    assert [table.count() for table in stored.values()] == [0, 1, 2, 3]
+    assert spark.conf.get(name) == "false"
+
+
 def test_concurrent_actions_inherit_local_properties(spark):
     context = spark.sparkContext
     context.setLocalProperty("team", "risk")

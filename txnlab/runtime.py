@@ -5,8 +5,9 @@ from __future__ import annotations
 import tempfile
 import threading
 import uuid
-from collections.abc import Callable, Iterable, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from typing import TypeVar
 
 import pyarrow as pa
@@ -20,6 +21,8 @@ Item = TypeVar("Item")
 Result = TypeVar("Result")
 
 _CHECKPOINT_SETUP = threading.Lock()
+_RELEASE_SETUP = threading.Lock()
+_RELEASE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 _MIN_TASK_BYTES = 640 * 1024
 _FULL_TASK_BYTES = 128 * 1024 * 1024
 
@@ -59,10 +62,25 @@ def store(df: DataFrame, purpose: str) -> DataFrame:
     Like a checkpoint it outlives any executor; unlike one, readers can skip columns and rows.
     """
     path = scratch_dir(df.sparkSession, purpose)
-    df.write.parquet(path)
+    with _shuffles_released(df.sparkSession):
+        df.write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+@contextmanager
+def _shuffles_released(spark: SparkSession) -> Iterator[None]:
+    """Have Spark free a query's shuffle files when it ends, not at a later garbage collection."""
+    with _RELEASE_SETUP:
+        switched = spark.conf.get(_RELEASE_SHUFFLES) == "false"
+        spark.conf.set(_RELEASE_SHUFFLES, True)
+    try:
+        yield
+    finally:
+        if switched:
+            with _RELEASE_SETUP:
+                spark.conf.set(_RELEASE_SHUFFLES, False)
+
+
 def estimated_bytes(df: DataFrame) -> int:
     """The optimizer's size estimate for ``df``. It reads no rows."""
     return int(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
