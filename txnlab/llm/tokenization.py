@@ -6,22 +6,26 @@ import json
 import re
 import string
 from array import array
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from functools import cached_property
 
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 from tokenizers import Tokenizer
 from tokenizers.pre_tokenizers import ByteLevel
 
-from txnlab.llm.tasks import with_text_results
+from txnlab.llm.tables import whole_text
+from txnlab.llm.tasks import text_slices
+from txnlab.workers import ship_library
 
 ID_BYTES = 4
 
-# Texts are encoded this much at a time. The more at once, the more of their words repeat.
-_BATCH_BYTES = 32 << 20
+# Texts are encoded this much at a time. More lets more words repeat, but costs memory.
+_BATCH_BYTES = 8 << 20
 _LATIN_LETTERS = string.ascii_letters + "".join(filter(str.isalpha, map(chr, range(0xC0, 0x100))))
 
 # The steps of a lower-casing word BPE, under which no token depends on anything beyond its word.
@@ -106,14 +110,24 @@ def cut_into_pieces(docs: DataFrame, encoder: TextEncoder, capacity: int, end_id
     A null or empty text gives one piece that holds ``end_id``. Every row gives its own pieces,
     also if it is repeated or has no id; other columns are ignored.
     """
-
-    def cut(texts: list[str]) -> list[list]:
-        ending = _packed([end_id])
-        return [[_pieces(ids.as_py() + ending, capacity) for ids in encoder.encode(texts)]]
-
-    schema = "pieces array<struct<piece: int, start: long, length: long, ids: binary>>"
-    pieces = with_text_results(docs.select("doc_id", "text"), cut, schema, slice_bytes=_BATCH_BYTES)
-    return pieces.select("doc_id", F.inline_outer("pieces"))
+    ship_library(docs.sparkSession)
+    schema = StructType.fromDDL("doc_id long, piece int, start long, length long, ids binary")
+    arrow_schema, ending = to_arrow_schema(schema), _packed([end_id])
+
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            doc_ids = iter(batch["doc_id"].to_pylist())
+            for texts in text_slices(batch["text"], _BATCH_BYTES):
+                rows = (
+                    (doc_id, *piece)
+                    for ids, doc_id in zip(encoder.encode(texts), doc_ids)
+                    for piece in _pieces(ids.as_py() + ending, capacity)
+                )
+                yield pa.record_batch(list(map(list, zip(*rows))), schema=arrow_schema)
+                pa.default_memory_pool().release_unused()
+
+    texts = docs.select(F.col("doc_id").cast("long"), whole_text().alias("text"))
+    return texts.mapInArrow(cut, schema)
 
 
 def _pieces(ids: bytes, capacity: int) -> list[tuple]:
