@@ -1,6 +1,7 @@
 """Content-defined chunks, and their removal against a sequential pass."""
 
 import random
+from itertools import accumulate, combinations, pairwise
 
 import pandas as pd
 import pytest
@@ -13,8 +14,8 @@ from txnlab.llm.line_chunks import line_chunks, remove_repeated_chunks
 from txnlab.llm.queries import deduplicated_lines
 
 
-def lines(seed, n):
-    return [prose(1_000 * seed + number, 6) for number in range(n)]
+def lines(seed, n, n_words=6):
+    return [prose(1_000 * seed + number, n_words) for number in range(n)]
 
 
 def chunks_by_document(docs, **options):
@@ -25,15 +26,30 @@ def chunks_by_document(docs, **options):
     return found
 
 
+def bridges(own):
+    """From each filled line, the shortest runs with over 50 words forwards and backwards."""
+    n_words = [len(line.split()) for line in own]
+    for start, end in combinations(range(len(own) + 1), 2):
+        ends = n_words[start], n_words[end - 1]
+        if all(ends) and 50 < sum(n_words[start:end]) <= 50 + max(ends):
+            yield start, end
+
+
 def sequential_removal(chunks):
     seen = set()
-    for doc_id, own in sorted(chunks.items()):
-        kept = []
-        for chunk in own:
-            if chunk not in seen or sum(bool(line.strip()) for line in chunk.split("\n")) < 2:
-                kept.append(chunk)
-            seen.add(chunk)
-        yield doc_id, "\n".join(kept)
+    for doc_id, contents in sorted(chunks.items()):
+        own, removed = "\n".join(contents).split("\n"), set()
+        bounds = accumulate((content.count("\n") + 1 for content in contents), initial=0)
+        counted = [(a, b) for a, b in pairwise(bounds) if sum(map(has_words, own[a:b])) >= 2]
+        for start, end in sorted({*counted, *bridges(own)}):
+            if tuple(own[start:end]) in seen:
+                removed.update(range(start, end))
+            seen.add(tuple(own[start:end]))
+        yield doc_id, "\n".join(line for i, line in enumerate(own) if i not in removed)
+
+
+def has_words(line):
+    return bool(line.strip())
 
 
 @pytest.mark.parametrize("window", [1, 2, 4])
@@ -50,9 +66,10 @@ def test_a_passage_is_cut_alike_wherever_it_stands(documents, window):
 @pytest.mark.parametrize("hashes_collide", [False, True])
 def test_later_copies_go_and_only_after_a_comparison(documents, monkeypatch, hashes_collide):
     if hashes_collide:
-        monkeypatch.setattr(chunking, "_content_hash", lambda content: F.length(content) % 2)
+        monkeypatch.setattr(chunking, "_content_hash", lambda hashes: F.size(hashes) % 2)
     draw = random.Random(3)
     passages = [lines(n, draw.randint(1, 14)) for n in range(30)] + [["", " ", "\r"], [""]]
+    passages += [lines(n, draw.randint(1, 3), draw.randint(10, 70)) for n in range(30, 45)]
     texts = ["\n".join(sum(draw.choices(passages, k=draw.randint(1, 5)), [])) for _ in range(80)]
     docs = documents(enumerate(texts + texts[:5]))
     expected = list(sequential_removal(chunks_by_document(docs)))
@@ -60,6 +77,21 @@ def test_later_copies_go_and_only_after_a_comparison(documents, monkeypatch, has
     assert sum(len(text) for _, text in expected) < 0.7 * sum(map(len, texts))
 
 
+def test_repeats_of_over_fifty_words_go_whole_and_nothing_around_them(documents):
+    rows, expected = [], []
+    for n, sizes in enumerate([[51], [400], [25, 26], [3, 60, 2], [9] * 6, [1] * 51, [20] * 30]):
+        passage = [prose(100 * n + i + 0.5, size) for i, size in enumerate(sizes)]
+        for copy in range(4):
+            doc_id = 10 * n + copy
+            before, after = lines(doc_id, copy), lines(doc_id + 100, 3 - copy)
+            rows.append((doc_id, "\n".join(before + passage + after)))
+            expected.append((doc_id, "\n".join(before + after)) if copy else rows[-1])
+    too_short = [(doc_id, f"\t{prose(7, 50)}  \r") for doc_id in (90, 91)]
+    result = remove_repeated_chunks(documents(rows + too_short))
+    assert_rows(result.select("doc_id", "text"), expected + too_short)
+    assert_rows(result.where("doc_id = 32").select(F.inline("removed_chunks")), [(2, 3)])
+
+
 def test_odd_rows_and_the_order_of_first_occurrences(documents):
     pair, many = "one\ntwo", "\n".join(map(str, range(100_000)))
     untouched = [*ODD_ROWS, (5, pair), (5, pair), (6, many)]

@@ -4,6 +4,10 @@ A rolling hash runs over the hashes of a text's lines, and a chunk ends wherever
 at both neighbouring lines. Such a boundary depends only on the few lines around it, so a passage
 is cut alike wherever it stands, and its inner chunks meet again across the corpus. Chunks have
 three lines on average, and two or more unless the text has only one.
+
+The chunks at the two ends of a passage also take in lines from around it, and a passage of a few
+long lines may have no others. *Bridges* reach across their boundaries: from each line, forwards and
+backwards, the shortest run of lines that has more than ``passage_words`` words.
 """
 
 from __future__ import annotations
@@ -24,50 +28,43 @@ from txnlab.llm.tables import (
 )
 from txnlab.runtime import store
 
+_BLANKS = " \t\r"
+
 
 def line_chunks(docs: DataFrame, window: int = 2) -> DataFrame:
-    """Every chunk as ``(row, first_line, n_lines, n_filled, content)``, lines counted from 0.
+    """Every chunk as ``(row, first_line, n_lines, content)``, lines counted from 0.
 
-    The rolling hash covers ``window`` lines. ``n_filled`` counts the lines that are not blank.
+    The rolling hash covers ``window`` lines.
     """
-    if not 1 <= window < 64:
-        raise ValueError("window must be from 1 to 63 lines")
-
-    def chunk(lines: Column, start: Column, end: Column) -> Column:
-        own = sub_array(lines, start, end)
-        filled = F.filter(own, lambda line: F.btrim(line, F.lit(" \t\r")) != "")
-        return F.struct(
-            start.alias("first_line"),
-            (end - start).alias("n_lines"),
-            F.size(filled).alias("n_filled"),
-            F.array_join(own, "\n").alias("content"),
-        )
-
-    def chunks(lines: Column) -> Column:
-        return let(
-            _chunk_starts(lines, window),
-            lambda starts: F.transform(
-                starts,
-                lambda start, i: chunk(
-                    lines, start, F.coalesce(F.get(starts, i + 1), F.size(lines))
-                ),
-            ),
-        )
+    chunks = let(_lines(), lambda lines: _with_content(_chunks(_hashes(lines), window), lines))
+    return docs.select(row_key(), "text").select("row", F.inline(chunks))
 
-    return docs.select(row_key(), "text").select("row", F.inline(let(_lines(), chunks)))
 
+def repeated_chunks(
+    docs: DataFrame, window: int = 2, min_lines: int = 2, passage_words: int = 50
+) -> DataFrame:
+    """``(row, first_line, n_lines)`` of the chunks and bridges that equal an earlier one.
 
-def repeated_chunks(docs: DataFrame, window: int = 2, min_lines: int = 2) -> DataFrame:
-    """``(row, first_line, n_lines)`` of each chunk that equals an earlier one byte for byte.
-
-    Only chunks with ``min_lines`` filled lines count. Hashes find the suspects, so that only their
-    bytes are shuffled for the comparison.
+    Only chunks with ``min_lines`` filled lines count, and bridges that they cover may be left out.
+    Hashes find the suspects, so that only their bytes are shuffled for the comparison.
     """
-    chunks = line_chunks(docs, window).where(F.col("n_filled") >= min_lines)
-    chunks = chunks.withColumn("hash", _content_hash(F.col("content")))
-    counts = chunks.groupBy("hash").count()
-    repeated = store(counts.where(F.col("count") > 1).select("hash"), "repeated-chunk-hashes")
-    suspects = chunks.join(broadcast_if_small(repeated), "hash", "left_semi")
+    if passage_words < 0:
+        raise ValueError("passage_words must not be negative")
+    texts = docs.select(row_key(), "text")
+    marks = store(_marks(texts, window, min_lines, passage_words), "chunk-marks")
+    varies = (F.min("setting") != F.max("setting")).alias("varies")
+    repeated = store(marks.groupBy("hash").agg(varies).where("varies"), "repeated-chunk-hashes")
+    wanted = store(
+        marks.join(broadcast_if_small(repeated), "hash", "left_semi")
+        .groupBy("row")
+        .agg(F.collect_set("span").alias("spans")),
+        "suspect-spans",
+    )
+    suspects = (
+        texts.join(broadcast_if_small(wanted.select("row")), "row", "left_semi")
+        .join(wanted.hint("shuffle_hash"), "row")
+        .select("row", F.inline(let(_lines(), lambda lines: _with_content(F.col("spans"), lines))))
+    )
     suspects = with_salt(store(suspects, "suspect-chunks"), "row", "first_line")
     place = F.struct(F.col("row.doc_id").isNull().alias("lacks_id"), "row", "first_line")
     firsts = salted_totals(suspects, "content", {"first": (F.min, place)})
@@ -76,17 +73,28 @@ def repeated_chunks(docs: DataFrame, window: int = 2, min_lines: int = 2) -> Dat
 
 
 def remove_repeated_chunks(
-    docs: DataFrame, window: int = 2, min_lines: int = 2, report: str = "removed_chunks"
+    docs: DataFrame,
+    window: int = 2,
+    min_lines: int = 2,
+    passage_words: int = 50,
+    report: str = "removed_chunks",
 ) -> DataFrame:
-    """``docs`` with repeated chunks cut from ``text``, and listed in the column ``report``.
+    """``docs`` with repeated chunks cut from ``text``, and the cuts in the column ``report``.
 
-    The first occurrence of a chunk stays: that with the smallest ``doc_id`` (null comes last),
-    then the smallest text hash, then the earliest line. Rows equal in id and text share their
-    result. A text that loses all its lines becomes empty; null, empty and one-line texts stay as
-    they are. An input column called ``report`` is replaced.
+    A repeated run of whole lines with over ``passage_words`` words always loses all its words.
+    The first occurrence stays: that with the smallest ``doc_id`` (null comes last), then the
+    smallest text hash, then the earliest line. Rows equal in id and text share their result. A text
+    that loses all its lines becomes empty; null and empty texts stay as they are. A cut is the
+    ``(first_line, n_lines)`` of adjoining chunks. An input column called ``report`` is replaced.
     """
-    listed = F.array_sort(F.collect_set(F.struct("first_line", "n_lines"))).alias(report)
-    removals = repeated_chunks(docs, window, min_lines).groupBy("row").agg(listed)
+    first = F.col("first_line")
+    removals = (
+        repeated_chunks(docs, window, min_lines, passage_words)
+        .select("row", F.explode(F.sequence(first, first + F.col("n_lines") - 1)).alias("line"))
+        .groupBy("row")
+        .agg(F.sort_array(F.collect_set("line")).alias("lines"))
+        .select("row", let(F.col("lines"), _consecutive).alias(report))
+    )
     removed = F.col(report)
     remainder = let(_lines(), lambda lines: _remainder(lines, removed))
     return attach(docs, store(removals, "chunk-removals")).withColumns(
@@ -97,16 +105,130 @@ def remove_repeated_chunks(
     )
 
 
+def _marks(texts: DataFrame, window: int, min_lines: int, passage_words: int) -> DataFrame:
+    """``(row, span, hash, setting)`` of every bridge, and of every chunk that counts.
+
+    Bytes need comparing only under a hash with several settings. A chunk's setting is its place.
+    A bridge's is the chunks it lies in: if those are always the same, they remove its repeats.
+    """
+
+    def place(line: Column) -> Column:
+        return F.xxhash64("row", line)
+
+    def marks(hashes: Column, n_words: Column, chunks: Column) -> Column:
+        def counts(chunk: Column) -> Column:
+            return F.size(F.array_remove(_within(n_words, chunk), 0)) >= min_lines
+
+        def line_settings(chunk: Column) -> Column:
+            content = F.xxhash64(_within(hashes, chunk))
+            name = F.when(counts(chunk), content).otherwise(place(_start(chunk)))
+            offsets = F.sequence(F.lit(1), _end(chunk) - _start(chunk))
+            return let(name, lambda own: F.transform(offsets, lambda i: F.xxhash64(own, i)))
+
+        def mark(span: Column, setting: Column) -> Column:
+            content = _content_hash(_within(hashes, span))
+            return F.struct(span.alias("span"), content.alias("hash"), setting.alias("setting"))
+
+        counted = F.filter(chunks, counts)
+        bridges = F.array_except(_bridges(n_words, passage_words), counted)
+        bridge_marks = let(
+            F.flatten(F.transform(chunks, line_settings)),
+            lambda settings: F.transform(
+                bridges, lambda bridge: mark(bridge, F.xxhash64(_within(settings, bridge)))
+            ),
+        )
+        chunk_marks = F.transform(counted, lambda chunk: mark(chunk, place(_start(chunk))))
+        return F.concat(chunk_marks, bridge_marks)
+
+    def measure(lines: Column) -> Column:
+        n_words = F.transform(lines, lambda line: _count_words(line, passage_words + 1))
+        return F.struct(_hashes(lines).alias("hashes"), n_words.alias("n_words"))
+
+    def of_lines(lines: Column) -> Column:
+        hashes, n_words = lines["hashes"], lines["n_words"]
+        return let(_chunks(hashes, window), lambda chunks: marks(hashes, n_words, chunks))
+
+    return texts.select("row", F.inline(let(let(_lines(), measure), of_lines)))
+
+
 def _lines() -> Column:
     return F.split("text", "\n")
 
 
-def _content_hash(content: Column) -> Column:
-    return F.xxhash64(content)
+def _hashes(lines: Column) -> Column:
+    return F.transform(lines, lambda line: F.xxhash64(line))
+
+
+def _content_hash(line_hashes: Column) -> Column:
+    return F.xxhash64(line_hashes)
+
+
+def _count_words(line: Column, enough: int) -> Column:
+    """The number of words in ``line``, or ``enough`` if it has more."""
+    words = F.split(F.btrim(line, F.lit(_BLANKS)), f"[{_BLANKS}]+", enough)
+    return F.size(F.array_remove(words, ""))
 
 
-def _chunk_starts(lines: Column, window: int) -> Column:
-    def roll(hashes: Column, line: Column) -> Column:
+def _span(start: Column, end: Column) -> Column:
+    """A run of lines as one number. Spark's set functions take quadratic time on structs."""
+    return F.shiftleft(start.cast("long"), 32) + end
+
+
+def _start(span: Column) -> Column:
+    return F.shiftright(span, 32).cast("int")
+
+
+def _end(span: Column) -> Column:
+    return span.bitwiseAND(0xFFFFFFFF).cast("int")
+
+
+def _within(values: Column, span: Column) -> Column:
+    return sub_array(values, _start(span), _end(span))
+
+
+def _with_content(spans: Column, lines: Column) -> Column:
+    return F.transform(
+        spans,
+        lambda span: F.struct(
+            _start(span).alias("first_line"),
+            (_end(span) - _start(span)).alias("n_lines"),
+            F.array_join(_within(lines, span), "\n").alias("content"),
+        ),
+    )
+
+
+def _bridges(n_words: Column, passage_words: int) -> Column:
+    """The spans of all bridges, some twice, given the number of words in each line."""
+
+    def spans(line_of: Column) -> Column:
+        def opens_line(word: Column) -> Column:
+            return ~F.get(line_of, word).eqNullSafe(F.get(line_of, word - 1))
+
+        def reach(word: Column) -> Column:
+            return _span(F.get(line_of, word), F.get(line_of, word + passage_words) + 1)
+
+        last = F.size(line_of) - passage_words - 1
+        words = F.when(last >= 0, F.sequence(F.lit(0), last)).otherwise(F.array())
+        flush = F.filter(words, lambda i: opens_line(i) | opens_line(i + passage_words + 1))
+        return F.transform(flush, reach)
+
+    return let(F.flatten(F.transform(n_words, lambda n, line: F.array_repeat(line, n))), spans)
+
+
+def _chunks(hashes: Column, window: int) -> Column:
+    """The spans of the chunks of lines with these hashes."""
+    if not 1 <= window < 64:
+        raise ValueError("window must be from 1 to 63 lines")
+    return let(
+        _chunk_starts(hashes, window),
+        lambda starts: F.transform(
+            starts, lambda start, i: _span(start, F.coalesce(F.get(starts, i + 1), F.size(hashes)))
+        ),
+    )
+
+
+def _chunk_starts(hashes: Column, window: int) -> Column:
+    def roll(line: Column) -> Column:
         earlier = [
             _rotate(F.coalesce(F.get(hashes, line - age), F.lit(0)), age)
             for age in range(1, window)
@@ -121,17 +243,25 @@ def _chunk_starts(lines: Column, window: int) -> Column:
         numbers = F.sequence(F.lit(0), F.size(rolling) - 1)
         return F.filter(numbers, lambda line: (line == 0) | follows_minimum(line))
 
-    rolling = let(
-        F.transform(lines, lambda line: F.xxhash64(line)),
-        lambda hashes: F.transform(hashes, lambda _, line: roll(hashes, line)),
-    )
-    return let(rolling, starts)
+    return let(F.transform(hashes, lambda _, line: roll(line)), starts)
 
 
 def _rotate(value: Column, bits: int) -> Column:
     return F.shiftleft(value, bits).bitwiseOR(F.shiftrightunsigned(value, 64 - bits))
 
 
+def _consecutive(lines: Column) -> Column:
+    """Ascending line numbers as runs ``(first_line, n_lines)``."""
+
+    def without_neighbour(step: int) -> Column:
+        return F.filter(lines, lambda line, i: ~F.get(lines, i + step).eqNullSafe(line + step))
+
+    def run(first: Column, last: Column) -> Column:
+        return F.struct(first.alias("first_line"), (last - first + 1).alias("n_lines"))
+
+    return F.zip_with(without_neighbour(-1), without_neighbour(1), run)
+
+
 def _remainder(lines: Column, removed: Column) -> Column:
     """The text that the lines between the sorted chunks ``removed`` make."""
 
