@@ -51,7 +51,11 @@ def shingle_sets(texts: list[str], n_words: int) -> tuple[np.ndarray, np.ndarray
 
 
 def similarity_classes(
-    docs: DataFrame, n_words: int = 5, percent: int = 80, boundary: int | None = None
+    docs: DataFrame,
+    n_words: int = 5,
+    percent: int = 80,
+    boundary: int | None = None,
+    count_links: bool = True,
 ) -> DataFrame:
     """``(doc_id, n_shingles, component_id, n_links)`` for every row of ``docs``.
 
@@ -60,15 +64,20 @@ def similarity_classes(
     directly. A text that is null or has no words links with nothing. Repeated rows link with each
     other, and a null id names a component only if it has no other. Other columns are ignored.
     ``boundary`` overrides the cost-based choice of the join and does not change the result.
+
+    Counting is quadratic in a group of differing near copies. Without ``count_links`` that column
+    is left out, and the work on such a group grows only with its size.
     """
-    return _classify(docs, n_words, Threshold(percent), boundary).select(
+    classes = _classify(docs, n_words, Threshold(percent), count_links, boundary).select(
         "row.doc_id", "n_shingles", F.col("head.doc_id").alias("component_id"), "n_links"
     )
+    return classes if count_links else classes.drop("n_links")
 
 
 def drop_near_duplicates(docs: DataFrame, n_words: int = 5, percent: int = 80) -> DataFrame:
     """One row of each component, unchanged: that with the smallest id. Wordless rows all stay."""
-    linked = _classify(docs, n_words, Threshold(percent)).where(F.col("n_links") > 0)
+    classes = _classify(docs, n_words, Threshold(percent), count_all=False)
+    linked = classes.where(F.col("n_links") > 0)
     rows = linked.groupBy("row", (F.col("row") == F.col("head")).alias("is_head")).count()
     surplus = store(rows.where(~F.col("is_head") | (F.col("count") > 1)), "surplus-rows")
     # The repeats of a head share its key, so all of them go and one is brought back.
@@ -84,7 +93,11 @@ def drop_near_duplicates(docs: DataFrame, n_words: int = 5, percent: int = 80) -
 
 
 def _classify(
-    docs: DataFrame, n_words: int, threshold: Threshold, boundary: int | None = None
+    docs: DataFrame,
+    n_words: int,
+    threshold: Threshold,
+    count_all: bool,
+    boundary: int | None = None,
 ) -> DataFrame:
     """``(row, n_shingles, n_links, head)``, where ``head`` is the first row of the component."""
     texts = docs.select(row_key(), "text")
@@ -102,7 +115,8 @@ def _classify(
     candidates = with_text_results(
         texts.join(broadcast_if_small(wanted), "row"), shingles, "elements array<long>"
     )
-    links = link_sets(store(candidates.drop("row", "text"), "shingle-sets"), threshold, boundary)
+    stored = store(candidates.drop("row", "text"), "shingle-sets")
+    links = link_sets(stored, threshold, boundary, count_all)
     return members.join(store(_classes(sets, links), "set-classes"), "set_id", "left").select(
         "row",
         "n_shingles",

@@ -8,6 +8,10 @@ the inverted lists of its prefix elements instead. The size that divides them is
 Subsets and elements are both *signatures*. The sets under a signature are never expanded into
 pairs: lists that share their smallest member are compared together, in tiles of bounded size, and
 a tile reports only how many links each set has and which sets they connect.
+
+Counting all links of a large group of near copies takes quadratic work; finding the group does not.
+Where only components are wanted, random blocks of each crowded list are joined first. That connects
+most of such a group, and tiles between sets that are connected already are never formed.
 """
 
 from __future__ import annotations
@@ -22,6 +26,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from txnlab.llm.arrays import as_ragged, offsets_of, owners_of, ranges
+from txnlab.llm.components import connected_components
 from txnlab.llm.tables import let, salted_totals, with_salt
 from txnlab.runtime import store
 from txnlab.workers import ship_library
@@ -31,6 +36,7 @@ _SIGNATURE_COST = 64  # Shuffling one signature costs about as much as scanning
 _LARGEST_SMALL_SET = 512
 _CELL_SETS, _CELL_ELEMENTS = 64, 50_000
 _BLOCK_SETS, _BLOCK_ELEMENTS = 384, 1_000_000
+_SCOUTING_DEALS = 2
 
 Sizes = TypeVar("Sizes", np.ndarray, Column)
 
@@ -54,12 +60,17 @@ class Threshold:
         return 100 * intersection >= self.percent * union
 
 
-def link_sets(sets: DataFrame, threshold: Threshold, boundary: int | None = None) -> DataFrame:
+def link_sets(
+    sets: DataFrame, threshold: Threshold, boundary: int | None = None, count_all: bool = True
+) -> DataFrame:
     """Join the stored table ``(set_id, copies, elements)`` with itself.
 
     Different ids must stand for different sets. Returns rows ``(set_id, peer, n_links)``: the
     pairs ``(set_id, peer)`` span the same components as all links do, and a set's ``n_links`` add
     up to the ``copies`` of all its partners. Sets of up to ``boundary`` elements count as small.
+
+    Without ``count_all`` the components are the same, but sets known to be connected are not
+    compared, so that ``n_links`` only tells that a set has a link.
     """
     ship_library(sets.sparkSession)
     ordered = store(_rare_first(sets), "ordered-sets")
@@ -67,12 +78,20 @@ def link_sets(sets: DataFrame, threshold: Threshold, boundary: int | None = None
         boundary = cheapest_boundary(ordered, threshold)
 
     def join_tile(tile: pa.Table) -> pa.Table:
-        return _join_tile(tile, threshold, boundary)
+        return _join_tile(tile, threshold, boundary, count_all)
+
+    def verify(dealt: DataFrame) -> DataFrame:
+        tiles = _tiles(dealt, ordered).groupBy("cell", "low", "high")
+        return store(tiles.applyInArrow(join_tile, "set_id long, peer long, n_links long"), "links")
 
     postings = ordered.select("set_id", "size", F.inline(_signatures(threshold, boundary)))
-    tiles = _deal_to_tiles(with_salt(postings, "set_id"), ordered, threshold)
-    schema = "set_id long, peer long, n_links long"
-    return store(tiles.groupBy("cell", "low", "high").applyInArrow(join_tile, schema), "links")
+    members = _deal_to_cells(with_salt(postings, "set_id"), ordered, threshold)
+    if count_all:
+        apart = {"root": F.col("set_id"), "group": _group(F.lit(None).cast("long"))}
+        return verify(_deal_to_blocks(members.withColumns(apart)))
+    scouted = verify(_deal_for_scouting(members))
+    roots = connected_components(scouted.select(F.col("set_id").alias("node"), "peer"))
+    return verify(_deal_to_blocks(_with_groups(members, roots))).union(scouted)
 
 
 def cheapest_boundary(ordered: DataFrame, threshold: Threshold) -> int:
@@ -140,8 +159,8 @@ def _signatures(threshold: Threshold, boundary: int) -> Column:
     )
 
 
-def _deal_to_tiles(postings: DataFrame, ordered: DataFrame, threshold: Threshold) -> DataFrame:
-    """Give each signature to one cell, and cut crowded cells into tiles of two blocks of sets.
+def _deal_to_cells(postings: DataFrame, ordered: DataFrame, threshold: Threshold) -> DataFrame:
+    """Give each signature to one cell, and list each cell's sets with their ``signatures`` there.
 
     The cell follows from the smallest set under the signature. Near copies share most signatures,
     so a set travels to a few cells only, however long its prefix is.
@@ -162,23 +181,87 @@ def _deal_to_tiles(postings: DataFrame, ordered: DataFrame, threshold: Threshold
         .where(F.col("sought") & may_hold_link)
         .select("signature", "salt", F.pmod("pivot", F.lit(n_cells)).alias("cell"))
     )
-    members = store(
+    return store(
         postings.join(lists, ["signature", "salt"])
         .groupBy("cell", "set_id", "salt", "size")
         .agg(F.collect_list("signature").alias("signatures")),
         "cell-members",
     )
-    loads = salted_totals(members, "cell", {"n": (F.sum, F.lit(1)), "load": (F.sum, F.col("size"))})
+
+
+def _count_blocks() -> Column:
+    """Into how many blocks to cut ``n`` sets that have ``load`` elements."""
     # A set is copied once per block, so blocks grow with the cell until memory bounds them.
     for_balance = F.least(F.col("n") / _BLOCK_SETS, F.sqrt(8 * F.col("n") / _BLOCK_SETS))
-    n_blocks = F.ceil(F.greatest(for_balance, F.col("load") / _BLOCK_ELEMENTS))
+    return F.ceil(F.greatest(for_balance, F.col("load") / _BLOCK_ELEMENTS))
+
+
+def _deal_for_scouting(members: DataFrame) -> DataFrame:
+    """Cut each crowded cell in several random ways into blocks, which meet only themselves."""
+    loads = salted_totals(members, "cell", {"n": (F.sum, F.lit(1)), "load": (F.sum, F.col("size"))})
+    n_blocks, deal = F.col("n_blocks"), F.col("deal")
+    crowded = loads.withColumn("n_blocks", _count_blocks()).where(n_blocks > 1)
+    return (
+        members.join(crowded, ["cell", "salt"])
+        .withColumn("deal", F.explode(F.lit(list(range(_SCOUTING_DEALS)))))
+        .withColumn("block", deal * n_blocks + F.pmod(F.xxhash64("cell", "set_id", deal), n_blocks))
+        .withColumns({"meets": F.array("block"), "root": F.col("set_id")})
+    )
+
+
+def _group(root: Column) -> Column:
+    """A group's name. As a struct it joins even where the root is null."""
+    return F.struct(root.alias("root"))
+
+
+def _with_groups(members: DataFrame, roots: DataFrame) -> DataFrame:
+    """Add each set's known ``root``, which also names its ``group`` if that fills a block."""
+    rooted = (
+        members.join(roots.withColumnRenamed("node", "set_id"), "set_id", "left")
+        .withColumn("root", F.coalesce("root", "set_id"))
+        .withColumn("part", F.struct("cell", "root"))
+    )
+    rooted = store(rooted, "rooted-members")
+    loads = salted_totals(rooted, "part", {"n": (F.sum, F.lit(1)), "load": (F.sum, F.col("size"))})
+    large = loads.where(_count_blocks() > 1).select("part", "salt", F.lit(True).alias("is_large"))
+    grouped = rooted.join(store(large, "large-groups"), ["part", "salt"], "left")
+    return grouped.withColumn("group", _group(F.when(F.col("is_large"), F.col("root"))))
+
+
+def _deal_to_blocks(members: DataFrame) -> DataFrame:
+    """Cut each group of a cell into blocks. A ``block`` ``meets`` all but those of its own root."""
+    in_cell, in_group = Window.partitionBy("cell"), Window.partitionBy("cell", "group")
+    first, n_own = F.col("first"), F.col("n_own")
+    once = F.when(F.col("salt") == F.col("least_salt"), n_own)
+    layout = (
+        members.groupBy("cell", "group", "salt")
+        .agg(F.count("*").alias("n"), F.sum("size").alias("load"))
+        .repartition("cell")
+        .withColumns({name: F.sum(name).over(in_group) for name in ("n", "load")})
+        .withColumns({"n_own": _count_blocks(), "least_salt": F.min("salt").over(in_group)})
+        .withColumn("first", F.sum(once).over(in_cell.orderBy("group")) - n_own)
+        .withColumn("n_blocks", F.sum(once).over(in_cell))
+    )
+
+    def blocks(start: Column, end: Column) -> Column:
+        return F.when(start < end, F.sequence(start, end - 1)).otherwise(F.array())
+
+    skipped = F.when(F.col("group.root").isNull(), 0).otherwise(n_own)
+    return members.join(layout, ["cell", "group", "salt"]).withColumns(
+        {
+            "block": first + F.pmod(F.xxhash64("cell", "set_id"), n_own),
+            "meets": F.concat(blocks(F.lit(0), first), blocks(first + skipped, F.col("n_blocks"))),
+        }
+    )
+
+
+def _tiles(dealt: DataFrame, ordered: DataFrame) -> DataFrame:
+    """A copy of each set in the tile ``(cell, low, high)`` of every block that its own meets."""
+    low, high = F.least("block", "other").alias("low"), F.greatest("block", "other").alias("high")
     return (
-        members.join(loads, ["cell", "salt"])
-        .join(ordered.drop("size"), "set_id")
-        .withColumn("block", F.pmod(F.xxhash64("cell", "set_id"), n_blocks))
-        .withColumn("other", F.explode(F.sequence(F.lit(0), n_blocks - 1)))
-        .withColumns({"low": F.least("block", "other"), "high": F.greatest("block", "other")})
-        .drop("salt", "size", "n", "load", "other")
+        dealt.join(ordered.drop("size"), "set_id")
+        .withColumn("other", F.explode("meets"))
+        .select("cell", low, high, "block", "set_id", "root", "copies", "signatures", "elements")
     )
 
 
@@ -203,11 +286,11 @@ class _InvertedLists:
         return np.flatnonzero(np.bincount(found))
 
 
-def _join_tile(tile: pa.Table, threshold: Threshold, boundary: int) -> pa.Table:
+def _join_tile(tile: pa.Table, threshold: Threshold, boundary: int, count_all: bool) -> pa.Table:
     """Verify the candidates within one block, or between two.
 
-    A link counts only in the cell that has the signature of its first common elements, so it is
-    counted once even if its sets meet in several cells.
+    With ``count_all`` a link counts only in the cell that has the signature of its first common
+    elements, so it is counted once even if its sets meet in several cells.
     """
     tile = tile.sort_by("block")
     ids, copies, blocks = (tile[name].to_numpy() for name in ("set_id", "copies", "block"))
@@ -216,10 +299,12 @@ def _join_tile(tile: pa.Table, threshold: Threshold, boundary: int) -> pa.Table:
     sizes, lists = np.diff(offsets), _InvertedLists(tile["signatures"])
     first_partner = np.searchsorted(blocks, tile["high"][0].as_py())
     holder = np.full(len(distinct), -1, np.int32)
-    peers, n_links = ids.copy(), np.zeros(len(ids), np.int64)
+    peers, n_links = tile["root"].to_numpy().copy(), np.zeros(len(ids), np.int64)
     for own in np.flatnonzero(blocks == tile["low"][0].as_py()):
         others = lists.scan(own)
         others = others[others >= max(own + 1, first_partner)]
+        if not count_all:
+            others = others[peers[others] != peers[own]]
         smaller = np.minimum(sizes[others], sizes[own])
         others = others[threshold.is_met(smaller, sizes[others] + sizes[own] - smaller)]
         if not len(others):
@@ -231,9 +316,10 @@ def _join_tile(tile: pa.Table, threshold: Threshold, boundary: int) -> pa.Table:
         shared = np.diff(firsts, append=len(common))
         linked = threshold.is_met(shared, sizes[own] + sizes[others] - shared)
         others, firsts = others[linked], firsts[linked]
-        both_small = np.maximum(sizes[others], sizes[own]) <= boundary
-        signatures = elements[common[firsts]] ^ elements[common[firsts + 1]] * both_small
-        others = others[np.isin(signatures, lists.signatures(own))]
+        if count_all:
+            both_small = np.maximum(sizes[others], sizes[own]) <= boundary
+            signatures = elements[common[firsts]] ^ elements[common[firsts + 1]] * both_small
+            others = others[np.isin(signatures, lists.signatures(own))]
         n_links[own] += copies[others].sum()
         n_links[others] += copies[own]
         joined = np.append(peers[others], peers[own])
