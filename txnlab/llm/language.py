@@ -14,7 +14,7 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, Row, Window
 from pyspark.sql import functions as F
 
 from txnlab.llm.arrays import bloom_slots, hash_windows, owners_of, room_of, tally
@@ -28,7 +28,11 @@ UNDETERMINED = "und"
 MAX_LANGUAGES = 1024
 GRAM_LENGTHS = (3, 5)
 PROBES = 3
+SLOTS_PER_GRAM = 8
+MIN_SLOT_BITS = 21
 
+# All probes of an n-gram fall in one block of slots, so that many tasks can fill one filter.
+_BLOCK_BITS = 16
 _BITS_OF_BYTE = np.unpackbits(np.arange(256, dtype=np.uint8)[:, None], axis=1).astype(np.int64)
 
 
@@ -63,7 +67,7 @@ class LanguageFilters:
         slot_bits, width = len(self.masks).bit_length() - 1, self.masks.shape[1]
         hits, totals = np.zeros((len(texts), width, 8)), np.zeros(len(texts))
         for grams, owners in character_grams(texts):
-            first, *others = bloom_slots(grams, slot_bits, PROBES)
+            first, *others = _slots(grams, slot_bits)
             found = self.masks.take(first, axis=0)
             for slots in others:
                 found &= self.masks.take(slots, axis=0)
@@ -89,14 +93,15 @@ class LanguageFilters:
 
 
 def learn_languages(
-    labelled: DataFrame, min_share: float = 2e-6, min_ratio: float = 0.1, slot_bits: int = 21
+    labelled: DataFrame, min_ratio: float = 0.1, slot_bits: int | None = None
 ) -> LanguageFilters:
     """Build the filters from the ``text`` of all rows that have a ``lang``.
 
-    A language contains an n-gram that makes up ``min_share`` of all its n-grams, which bounds the
-    load of a filter at any corpus size. That share must also reach ``min_ratio`` of the n-gram's
-    share in any other language, which keeps quotations and mislabelled texts out. Each filter has
-    ``2 ** slot_bits`` bits. More than ``MAX_LANGUAGES`` languages are an error.
+    A language contains each of its n-grams, however rare, whose share in it reaches ``min_ratio``
+    of the share in any other language, which keeps quotations and mislabelled texts out. The
+    filters grow with the corpus, to ``SLOTS_PER_GRAM`` bits or more for each distinct n-gram of
+    the language that has most. ``slot_bits`` fixes them at ``2 ** slot_bits`` bits instead, which
+    changes only the false positives. More than ``MAX_LANGUAGES`` languages are an error.
     """
     spark = labelled.sparkSession
     ship_library(spark)
@@ -108,27 +113,32 @@ def learn_languages(
         .agg(F.sum("n").alias("n")),
         "language-grams",
     )
-    sizes = counts.groupBy("lang").agg(F.sum("n").alias("total"))
+    sizes = counts.groupBy("lang").agg(F.sum("n").alias("total"), F.count("*").alias("n_grams"))
     totals = sizes.orderBy(F.desc("total"), "lang").take(MAX_LANGUAGES + 1)
     if len(totals) > MAX_LANGUAGES:
         raise ValueError(f"lang has more than {MAX_LANGUAGES} different values")
+    if slot_bits is None:
+        n_slots = SLOTS_PER_GRAM * max((row.n_grams for row in totals), default=1)
+        slot_bits = max((n_slots - 1).bit_length(), MIN_SLOT_BITS)
+    block_bits, start_mask = _block_layout(slot_bits)
 
-    def fill_filter(members: pa.Table) -> pa.Table:
-        bits = np.zeros(1 << slot_bits, bool)
-        bits[np.concatenate(bloom_slots(members["hash"].to_numpy(), slot_bits, PROBES))] = True
-        return pa.table({"lang": members["lang"][:1], "bits": [np.packbits(bits).tobytes()]})
+    def fill_block(members: pa.Table) -> pa.Table:
+        bits = np.zeros(1 << block_bits, bool)
+        bits[np.concatenate(bloom_slots(members["hash"].to_numpy(), block_bits, PROBES))] = True
+        packed = pa.array([np.packbits(bits).tobytes()])
+        return members.select(["lang", "start"])[:1].append_column("bits", packed)
 
     share = F.col("n") / F.col("total")
-    filters = dict(
+    blocks = (
         counts.join(F.broadcast(literal_table(spark, totals, sizes.schema)), "lang")
-        .where(share >= min_share)
         .withColumn("highest", F.max(share).over(Window.partitionBy("hash")))
         .where(share >= min_ratio * F.col("highest"))
-        .groupBy("lang")
-        .applyInArrow(fill_filter, "lang string, bits binary")
+        .select("lang", "hash", F.col("hash").bitwiseAND(start_mask).alias("start"))
+        .groupBy("lang", "start")
+        .applyInArrow(fill_block, "lang string, start long, bits binary")
         .collect()
     )
-    return _side_by_side({lang: filters[lang] for lang, _ in totals if lang in filters}, slot_bits)
+    return _side_by_side([row.lang for row in totals], blocks, slot_bits)
 
 
 def identify_languages(docs: DataFrame, filters: LanguageFilters) -> DataFrame:
@@ -164,11 +174,26 @@ def _count_grams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             yield from counts.append_column("lang", pa.repeat(lang, len(counts))).to_batches()
 
 
-def _side_by_side(filters: dict[str, bytes], slot_bits: int) -> LanguageFilters:
-    masks = np.zeros((1 << slot_bits, -(-len(filters) // 8)), np.uint8)
-    rates = np.zeros(len(filters))
-    for number, packed in enumerate(filters.values()):
-        bits = np.unpackbits(np.frombuffer(packed, np.uint8))
-        masks[:, number // 8] |= bits << (7 - number % 8)
-        rates[number] = bits.mean() ** PROBES
-    return LanguageFilters(tuple(filters), masks, rates)
+def _block_layout(slot_bits: int) -> tuple[int, int]:
+    """The bits of a slot within its block, and the mask that turns a hash into a block's start."""
+    block_bits = min(slot_bits, _BLOCK_BITS)
+    return block_bits, (1 << slot_bits) - (1 << block_bits)
+
+
+def _slots(grams: np.ndarray, slot_bits: int) -> list[np.ndarray]:
+    block_bits, start_mask = _block_layout(slot_bits)
+    starts = grams.view(np.int64) & start_mask
+    return [starts + slots for slots in bloom_slots(grams, block_bits, PROBES)]
+
+
+def _side_by_side(ranked: list[str], blocks: list[Row], slot_bits: int) -> LanguageFilters:
+    filled = {block.lang for block in blocks}
+    languages = tuple(lang for lang in ranked if lang in filled)
+    numbers = {lang: number for number, lang in enumerate(languages)}
+    masks = np.zeros((1 << slot_bits, -(-len(languages) // 8)), np.uint8)
+    n_set = np.zeros(len(languages))
+    for lang, start, packed in blocks:
+        number, bits = numbers[lang], np.unpackbits(np.frombuffer(packed, np.uint8))
+        masks[start : start + len(bits), number // 8] |= bits << (7 - number % 8)
+        n_set[number] += np.count_nonzero(bits)
+    return LanguageFilters(languages, masks, (n_set / len(masks)) ** PROBES)
