@@ -5,6 +5,7 @@ import random
 import re
 
 import pandas as pd
+import pytest
 
 from tests.llm.corpus import ODD_ROWS, prose
 from tests.support import assert_rows
@@ -73,6 +74,38 @@ def test_the_threshold_is_the_information_left_hidden(documents):
     assert_rows(disclosing_terms(docs, Policy(illness, max_hidden_bits=0.99)), [])
 
 
+def sanitized_texts(documents, texts):
+    return {row.sanitized for row in sanitize(documents(enumerate(texts))).collect()}
+
+
+@pytest.mark.parametrize("n_mentions", [1, 20])
+def test_a_name_that_is_part_of_its_own_address_goes(documents, n_mentions):
+    plain = "look at it " * 100
+    texts = ["Mirabel Zyxt at mirabel.zyxt@x.example"] * n_mentions + [plain]
+    terms = disclosing_terms(documents(enumerate(texts)))
+    assert_rows(terms, [("mirabel", 0.0, ""), ("zyxt", 0.0, "")])
+    assert sanitized_texts(documents, texts) == {"  at [EMAIL]", plain}
+
+
+def test_a_name_shared_between_an_address_and_a_phone_goes(documents):
+    texts = ["Zyxt: mz@x.example", "Zyxt: +1 202 555 0100"] * 10
+    assert sanitized_texts(documents, texts) == {": [EMAIL]", ": [PHONE]"}
+    texts += ["ask Zyxt"] * 5 + [prose(1)]
+    assert sanitized_texts(documents, texts) == {": [EMAIL]", ": [PHONE]", "ask ", prose(1)}
+
+
+def test_a_word_seen_once_near_an_entity_goes_only_from_that_entitys_documents(documents):
+    texts = [f"Zyxt: mz@x.example{' and' * 20} Zyxt", "zyxt", f"zyxt{' and' * 200} 10.0.0.1"]
+    expected = {f": [EMAIL]{' and' * 20} ", "zyxt", f"zyxt{' and' * 200} [IP]"}
+    assert sanitized_texts(documents, texts) == expected
+
+
+def test_words_inside_entities_and_runs_of_mentions_add_no_evidence(documents):
+    texts = ["mz@x.example +1 202 555 0100"] * 20 + ["host" + " 10.0.0.1" * 50]
+    texts += ["for example", "the host " * 10, prose(1)]
+    assert_rows(disclosing_terms(documents(enumerate(texts))), [])
+
+
 def test_odd_rows_overlaps_and_long_runs(documents):
     special = {
         "+4111111111111111@x.example!": "[EMAIL]!",

@@ -3,9 +3,9 @@
 Patterns find the *protected entities*: mail and IP addresses, card and phone numbers. The corpus
 then shows which terms reveal one. An entity ``c`` carries ``IC(c) = -log p(c)`` bits, of which a
 term ``t`` discloses ``PMI(c; t) = log(p(c | t) / p(c))``. That leaves ``-log p(c | t)`` bits
-hidden, where ``p(c | t)`` is the share of the term's occurrences that stand near the entity. A
-term that leaves too few is generalised to its first letters, or removed if even those leave too
-few. The corpus size cancels out, so a threshold means the same at every scale.
+hidden, where ``p(c | t)`` is the share of the term's occurrences that stand near the entity, and
+``p(c)`` that of all words. Words inside entities are replaced anyway and count nowhere. A term that
+leaves too few bits is generalised to its first letters, or removed if even those leave too few.
 """
 
 from __future__ import annotations
@@ -16,12 +16,14 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from txnlab.llm.tables import attach, let, row_key, sub_array, whole_text
+from txnlab.llm.tables import attach, broadcast_if_small, let, row_key, sub_array, whole_text
 from txnlab.runtime import store
 
 _WORD = r"[\p{L}\p{M}\p{N}]+"
 _SEPARATOR = r"[^\p{L}\p{M}\p{N}]+"
 _TERM_BUCKETS = 1 << 21
+# A term points to an entity that it narrows down to one in four, as a person may have several.
+_POINTING_BITS = 2.0
 
 
 @dataclass(frozen=True)
@@ -78,15 +80,23 @@ DETECTORS = (
 class Policy:
     """What to protect, and when a term discloses it.
 
-    A term is near a mention within ``context_words``. It discloses the entity if it is near
-    ``min_mentions`` of its mentions and leaves at most ``max_hidden_bits`` hidden. Its
-    generalisation keeps ``stem_letters`` letters.
+    A term is near an entity within ``context_words`` of a mention. It must stand there
+    ``min_mentions`` times, or once for every two mentions if that is less.
+
+    A term points to the entities that a quarter or more of its occurrences are near. It discloses
+    them if it gives away half of the information that they carry together: ``PMI >= IC / 2``.
+    ``max_hidden_bits`` replaces both rules by a fixed limit on what stays hidden of one entity.
+    A term's generalisation keeps ``stem_letters`` letters.
+
+    A rare word may stand near an entity by chance. So a term goes from the whole corpus only if it
+    is near its entities ``min_mentions`` times more than elsewhere (under a fixed limit: that often
+    near one of them), and otherwise from every document that mentions one of them.
     """
 
     detectors: Sequence[Detector] = DETECTORS
     context_words: int = 8
     min_mentions: int = 2
-    max_hidden_bits: float = 0.1
+    max_hidden_bits: float | None = None
     stem_letters: int = 3
 
 
@@ -95,37 +105,53 @@ DEFAULT_POLICY = Policy()
 
 def disclosing_terms(docs: DataFrame, policy: Policy = DEFAULT_POLICY) -> DataFrame:
     """``(term, hidden_bits, replacement)`` for every term of the corpus that reveals an entity."""
+    return _disclosures(docs, policy).drop("only_with")
+
+
+def _disclosures(docs: DataFrame, policy: Policy) -> DataFrame:
+    """``disclosing_terms`` and ``only_with``, the entities whose texts lose it; null means all."""
     term, text = F.col("term"), F.col("text")
     texts = docs.select(whole_text().alias("text"))
 
     def stem(word: Column) -> Column:
         return F.concat(F.substring(word, 1, policy.stem_letters), F.lit("*"))
 
-    words = texts.select(F.explode(F.split(text, _SEPARATOR)).alias("word"))
+    words = texts.select(F.explode(_open_words(text, policy)).alias("word"))
+    counts = store(words.groupBy(F.lower("word").alias("term")).count(), "term-counts")
     occurrences = (
-        words.groupBy(F.lower("word").alias("term"))
-        .count()
-        .select(F.explode(F.array(term, stem(term))).alias("term"), "count")
+        counts.select(F.explode(F.array(term, stem(term))).alias("term"), "count")
         .groupBy("term")
         .agg(F.sum("count").alias("n_anywhere"))
     )
-    nearby = F.array_union("context", F.transform("context", stem))
-    mentions = _all_kinds(text, policy, lambda detector: _contexts(text, detector, policy))
-    strongest = (
-        texts.select(F.inline(mentions))
-        .select("entity", F.explode(nearby).alias("term"))
+    mentions = store(texts.select(F.inline(_contexts(text, policy))), "entity-mentions")
+    entities = store(
+        mentions.groupBy("entity").agg(
+            F.count("*").alias("n_mentions"), F.sum(F.size("context")).alias("n_context")
+        ),
+        "entity-counts",
+    )
+    nearby = F.concat("context", F.transform("context", stem))
+    pairs = store(
+        mentions.select("entity", F.explode(nearby).alias("term"))
         .groupBy("entity", "term")
-        .count()
-        .where(F.col("count") >= policy.min_mentions)
-        .groupBy("term")
-        .agg(F.max("count").alias("n_near"))
+        .agg(F.count("*").alias("n_near"))
+        .join(broadcast_if_small(entities), "entity")
+        .where(F.col("n_near") >= F.least(F.lit(policy.min_mentions), F.col("n_mentions") / 2)),
+        "entity-terms",
+    )
+    # Entities with the same count share a row, so a common word brings few rows to the join.
+    evidence = (
+        pairs.groupBy("term", "n_near")
+        .agg(F.count("*").alias("n_entities"), F.sum("n_context").alias("n_context"))
+        .join(occurrences, "term")
     )
-    hidden_bits = F.greatest(F.log2(F.col("n_anywhere") / F.col("n_near")), F.lit(0.0))
-    risky = store(
-        strongest.join(occurrences, "term")
-        .select("term", hidden_bits.alias("hidden_bits"))
-        .where(F.col("hidden_bits") <= policy.max_hidden_bits),
-        "disclosing-terms",
+    n_words = counts.agg(F.sum("count")).first()[0] or 1
+    risky = store(_risky_terms(evidence, n_words, policy), "disclosing-terms")
+    confined = (
+        _join_terms(pairs, risky.where(~F.col("everywhere")))
+        .where(F.col("n_near") >= F.col("least_near"))
+        .groupBy("term")
+        .agg(F.collect_list("entity").alias("only_with"))
     )
     risky_stems = risky.select(term.alias("risky_stem"))
     replacement = F.when(F.col("risky_stem").isNull(), stem(term)).otherwise("")
@@ -133,6 +159,7 @@ def disclosing_terms(docs: DataFrame, policy: Policy = DEFAULT_POLICY) -> DataFr
         risky.where(~term.endswith("*"))
         .join(risky_stems, stem(term) == F.col("risky_stem"), "left")
         .select("term", "hidden_bits", replacement.alias("replacement"))
+        .join(confined, "term", "left")
     )
 
 
@@ -141,36 +168,85 @@ def sanitize(docs: DataFrame, policy: Policy = DEFAULT_POLICY) -> DataFrame:
 
     A span is ``(kind, start, end, replacement)``, in code points with the end exclusive. Entities
     come first, by detector and then by start, and are replaced by their kind, as in ``[EMAIL]``.
-    Disclosing words follow with the kind ``term``, wherever in the corpus they stand. Of spans
+    Disclosing words follow with the kind ``term``, in the documents ``policy`` names. Of spans
     that overlap, the text of all goes and the first one's replacement stays.
 
     A null or empty text has no spans and is sanitised to the empty text. Repeated rows all count
     as evidence, ids may be null, and input columns with the two result names are replaced.
     """
-    terms = store(disclosing_terms(docs, policy), "term-replacements")
-    bucket = F.pmod(F.xxhash64("term"), F.lit(_TERM_BUCKETS)).alias("bucket")
-    found = (
+    terms = store(_disclosures(docs, policy), "term-replacements")
+    places = (
         docs.select(row_key(), "text")
         .select("row", F.posexplode(F.split(whole_text(), _SEPARATOR)).alias("place", "word"))
         .select("row", "place", F.lower("word").alias("term"))
-        .withColumn("bucket", bucket)
-        # At most _TERM_BUCKETS numbers are broadcast; they keep other words out of the shuffle.
-        .join(F.broadcast(terms.select(bucket).distinct()), "bucket", "left_semi")
-        .join(terms, "term")
+    )
+    described = F.struct("place", "replacement", "only_with")
+    found = (
+        _join_terms(places, terms)
         .groupBy("row")
-        .agg(F.array_sort(F.collect_set(F.struct("place", "replacement"))).alias("spans"))
+        .agg(F.array_sort(F.collect_set(described)).alias("spans"))
     )
 
     def spans(text: Column) -> Column:
-        entities = _all_kinds(text, policy, lambda detector: _entity_spans(text, detector))
-        words = F.when(F.col("spans").isNotNull(), _term_spans(text, F.col("spans")))
-        return F.concat(entities, words.otherwise(F.array()))
+        entities = _all_kinds(text, policy, lambda detector: _entity_spans(text, detector, _label))
+        words = _term_spans(text, _applying(text, F.col("spans"), policy))
+        return F.concat(entities, F.when(F.col("spans").isNotNull(), words).otherwise(F.array()))
 
     marked = attach(docs, store(found, "term-places")).withColumn("spans", let(whole_text(), spans))
     replaced = F.when(F.size("spans") > 0, _replace(whole_text(), F.col("spans")))
     return marked.withColumn("sanitized", replaced.otherwise(whole_text()))
 
 
+def _risky_terms(evidence: DataFrame, n_words: int, policy: Policy) -> DataFrame:
+    """``(term, hidden_bits, least_near, everywhere)`` of terms and stems that disclose too much.
+
+    A term reveals the entities that it stands near at least ``least_near`` times.
+    """
+    hidden_bits = F.log2(F.col("n_anywhere") / F.col("n_near"))
+    measures = F.min(hidden_bits).alias("hidden_bits"), F.min("n_near").alias("least_near")
+    if policy.max_hidden_bits is not None:
+        return (
+            evidence.where(hidden_bits <= policy.max_hidden_bits)
+            .groupBy("term")
+            .agg(*measures, (F.max("n_near") >= policy.min_mentions).alias("everywhere"))
+        )
+
+    n_anywhere = F.max("n_anywhere")
+    n_near = F.least(F.sum(F.col("n_near") * F.col("n_entities")), n_anywhere)
+    carried = F.log2(n_words / F.least(F.sum("n_context"), F.lit(n_words)))
+    discloses = F.log2(n_anywhere / n_near) <= carried / 2
+    everywhere = n_near - (n_anywhere - n_near) >= policy.min_mentions
+    return (
+        evidence.where(hidden_bits <= _POINTING_BITS)
+        .groupBy("term")
+        .agg(*measures, everywhere.alias("everywhere"), discloses.alias("discloses"))
+        .where("discloses")
+        .drop("discloses")
+    )
+
+
+def _join_terms(rows: DataFrame, terms: DataFrame) -> DataFrame:
+    bucket = F.pmod(F.xxhash64("term"), F.lit(_TERM_BUCKETS)).alias("bucket")
+    return (
+        rows.withColumn("bucket", bucket)
+        # At most _TERM_BUCKETS numbers are broadcast; they keep other words out of the shuffle.
+        .join(F.broadcast(terms.select(bucket).distinct()), "bucket", "left_semi")
+        .join(terms, "term")
+    )
+
+
+def _applying(text: Column, terms: Column, policy: Policy) -> Column:
+    """Those of ``terms`` that go everywhere, or that reveal an entity of ``text``."""
+
+    def applying(entities: Column) -> Column:
+        def applies(term: Column) -> Column:
+            return term["only_with"].isNull() | F.arrays_overlap(term["only_with"], entities)
+
+        return F.filter(terms, applies)
+
+    return let(F.array_distinct(F.transform(_mentions(text, policy), _entity)), applying)
+
+
 def _all_kinds(text: Column, policy: Policy, find: Callable[[Detector], Column]) -> Column:
     return F.concat(
         *(
@@ -213,12 +289,20 @@ def _span(kind: str, start: Column, end: Column, replacement: Column) -> Column:
     )
 
 
-def _entity_spans(text: Column, detector: Detector) -> Column:
-    label = F.lit(f"[{detector.kind.upper()}]")
+def _label(detector: Detector, match: Column) -> Column:
+    return F.lit(f"[{detector.kind.upper()}]")
+
+
+def _identity(detector: Detector, match: Column) -> Column:
+    return detector.identity(match)
 
+
+def _entity_spans(
+    text: Column, detector: Detector, replacement: Callable[[Detector, Column], Column]
+) -> Column:
     def spans(cut: Column) -> Column:
         def span(match: Column, end: Column) -> Column:
-            located = _span(detector.kind, end - F.length(match), end, label)
+            located = _span(detector.kind, end - F.length(match), end, replacement(detector, match))
             return F.when(detector.is_valid(match), located)
 
         return F.array_compact(F.zip_with(cut["matches"], _match_ends(cut), span))
@@ -226,24 +310,89 @@ def _entity_spans(text: Column, detector: Detector) -> Column:
     return let(_cut(text, detector.pattern), spans)
 
 
-def _contexts(text: Column, detector: Detector, policy: Policy) -> Column:
-    """``(entity, context)`` for each valid match: its identity and the terms on both sides."""
+def _in_order(spans: Column) -> Column:
+    def by_position(span: Column) -> Column:
+        longest_first = (-span["end"]).alias("rank")
+        return F.struct(span["start"].alias("start"), longest_first, span.alias("span"))
+
+    return F.sort_array(F.transform(spans, by_position))["span"]
+
+
+def _mentions(text: Column, policy: Policy) -> Column:
+    """The spans of all entities in the order of the text, with their identity as replacement."""
+    spans = _all_kinds(text, policy, lambda detector: _entity_spans(text, detector, _identity))
+    return _in_order(spans)
+
+
+def _entity(mention: Column) -> Column:
+    return F.xxhash64(mention["kind"], mention["replacement"])
+
+
+def _words(text: Column) -> Column:
+    return F.regexp_extract_all(text, F.lit(_WORD), 0)
+
 
-    def nearest(gap: Column, order: Callable[[Column], Column]) -> Column:
-        words = order(F.regexp_extract_all(gap, F.lit(_WORD), 0))
-        return F.transform(F.slice(words, 1, policy.context_words), lambda word: F.lower(word))
+def _gap_words(text: Column, mentions: Column) -> Column:
+    """The lists of words before, between and after ``mentions``; empty where they overlap."""
 
-    def mentions(cut: Column) -> Column:
-        def mention(match: Column, i: Column) -> Column:
-            before = nearest(cut["gaps"][i], F.reverse)
-            after = nearest(cut["gaps"][i + 1], lambda words: words)
-            entity = F.concat(F.lit(f"{detector.kind}:"), detector.identity(match))
-            described = F.struct(entity.alias("entity"), F.concat(before, after).alias("context"))
-            return F.when(detector.is_valid(match), described)
+    def gaps(characters: Column, reached: Column) -> Column:
+        def gap(i: Column) -> Column:
+            start = F.coalesce(F.get(reached, i - 1), F.lit(0))
+            end = F.coalesce(F.get(mentions, i)["start"], F.size(characters))
+            return _words(F.array_join(sub_array(characters, start, end), ""))
 
-        return F.array_compact(F.transform(cut["matches"], mention))
+        return F.transform(F.sequence(F.lit(0), F.size(mentions)), gap)
 
-    return let(_cut(text, detector.pattern), mentions)
+    reached = let(mentions["end"], lambda ends: _scan(ends, F.greatest))
+    return let(
+        F.split(text, ""), lambda characters: let(reached, lambda ends: gaps(characters, ends))
+    )
+
+
+def _open_words(text: Column, policy: Policy) -> Column:
+    """The words that stand outside all entities."""
+
+    def words(mentions: Column) -> Column:
+        between = F.flatten(_gap_words(text, mentions))
+        return F.when(F.size(mentions) > 0, between).otherwise(_words(text))
+
+    return let(_mentions(text, policy), words)
+
+
+def _contexts(text: Column, policy: Policy) -> Column:
+    """``(entity, context)`` for each mention: a hash of its identity and the terms on both sides.
+
+    A word that is near several mentions of one entity goes to the first, so that it counts once.
+    """
+    reach = policy.context_words
+
+    def located(mention: Column, n_before: Column) -> Column:
+        return F.struct(_entity(mention).alias("entity"), n_before.alias("place"))
+
+    def describe(places: Column, words: Column) -> Column:
+        def context(own: Column, i: Column) -> Column:
+            previous = F.get(places, i - 1)
+            taken = F.when(previous["entity"] == own["entity"], previous["place"] + reach)
+            start = F.greatest(own["place"] - reach, taken, F.lit(0))
+            near = sub_array(words, start, F.least(own["place"] + reach, F.size(words)))
+            terms = F.transform(near, lambda word: F.lower(word))
+            return F.struct(own["entity"].alias("entity"), terms.alias("context"))
+
+        return F.transform(places, context)
+
+    def around(mentions: Column, gaps: Column) -> Column:
+        sizes = F.transform(gaps, lambda gap: F.size(gap))
+        n_before = let(sizes, lambda n: _scan(n, lambda own, earlier: own + earlier))
+        return let(
+            F.sort_array(F.zip_with(mentions, F.slice(n_before, 1, F.size(mentions)), located)),
+            lambda places: let(F.flatten(gaps), lambda words: describe(places, words)),
+        )
+
+    def contexts(mentions: Column) -> Column:
+        found = let(_gap_words(text, mentions), lambda gaps: around(mentions, gaps))
+        return F.when(F.size(mentions) > 0, found)
+
+    return let(_mentions(text, policy), contexts)
 
 
 def _term_spans(text: Column, terms: Column) -> Column:
@@ -263,10 +412,6 @@ def _term_spans(text: Column, terms: Column) -> Column:
 
 
 def _replace(text: Column, spans: Column) -> Column:
-    def by_position(span: Column) -> Column:
-        longest_first = (-span["end"]).alias("rank")
-        return F.struct(span["start"].alias("start"), longest_first, span.alias("span"))
-
     def rebuild(characters: Column, ordered: Column, reached: Column) -> Column:
         def resumes_at(i: Column) -> Column:
             return F.coalesce(F.get(reached, i - 1), F.lit(0))
@@ -285,7 +430,7 @@ def _replace(text: Column, spans: Column) -> Column:
         reached = let(ordered["end"], lambda ends: _scan(ends, F.greatest))
         return let(reached, lambda ends: rebuild(characters, ordered, ends))
 
-    in_order = F.sort_array(F.transform(spans, by_position))["span"]
+    in_order = _in_order(spans)
     return let(
         F.split(text, ""),
         lambda characters: let(in_order, lambda ordered: with_order(characters, ordered)),
