@@ -77,3 +77,10 @@ def test_stored_rates_encode_later_payments(table):
 def test_a_feature_array_holds_only_finite_numbers(table):
     df = table("a long, b double, c double, d double", [(3, NAN, -INF, None)])
     assert_rows(df.select(feature_array(df.columns)), [([3.0, None, None, None],)])
+
+
+def test_rows_are_not_sorted_to_meet_shuffled_codes(spark, configure, capsys):
+    configure("spark.sql.autoBroadcastJoinThreshold", -1)
+    df = spark.range(100).selectExpr("id", "id AS a")
+    Codebook(learn_codes(df, "a"), "a", *LIMITS["shuffle"]).encode(df).explain()
+    assert "Sort" not in capsys.readouterr().out
