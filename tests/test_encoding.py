@@ -1,5 +1,7 @@
 """Category codes, whichever way a column's codes reach its rows."""
 
+import re
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -84,3 +86,13 @@ def test_rows_are_not_sorted_to_meet_shuffled_codes(spark, configure, capsys):
     df = spark.range(100).selectExpr("id", "id AS a")
     Codebook(learn_codes(df, "a"), "a", *LIMITS["shuffle"]).encode(df).explain()
     assert "Sort" not in capsys.readouterr().out
+
+
+def test_rows_are_shuffled_before_they_take_on_other_codes(spark, configure, capsys):
+    configure("spark.sql.autoBroadcastJoinThreshold", -1)
+    df = spark.range(200).selectExpr("id", "id % 2 AS a", "id % 20 AS b", "id AS c")
+    encoded = Codebook(learn_codes(df, "abc"), "abc", 100, 1_000).encode(df)
+    encoded.explain()
+    joins = re.findall(r"(\w+)Join", capsys.readouterr().out)
+    assert joins[::-1] == ["ShuffledHash", "BroadcastHash"]
+    assert_rows(encoded, [(i, i % 2, i % 20, i) for i in range(200)])

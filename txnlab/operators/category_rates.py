@@ -46,8 +46,11 @@ class CategoryRates:
         fold = f"nvl({FOLD}, 0)" if FOLD in rows.columns else "0"
         kept = f"struct({', '.join(map(quoted, keep))}) AS _kept"
         coded = self._codebook.encode(rows.selectExpr(kept, f"2 * {fold} AS _place", *names))
-        return coded.selectExpr("*", f"array({', '.join(names)}) AS _codes").selectExpr(
+        # Each code is cut to the row's own two counts where it is looked up, and never copied.
+        own = "code -> named_struct('n', code[_place], 'n_flagged', code[_place + 1])"
+        counts = f"transform(array({', '.join(names)}), {own}) AS _counts"
+        return coded.selectExpr("_kept", counts).selectExpr(
             "_kept.*",
-            "transform(_codes, code -> nvl(code[_place], 0)) AS totals",
-            "transform(_codes, code -> try_divide(code[_place + 1], code[_place])) AS rates",
+            "transform(_counts, own -> nvl(own.n, 0)) AS totals",
+            "transform(_counts, own -> if(own.n > 0, own.n_flagged / own.n, NULL)) AS rates",
         )
